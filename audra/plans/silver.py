@@ -152,6 +152,16 @@ class Silver:
         self.payments = stage_payments(payment, contract)
         self.coverage = unify_periods(self.memberships, self.permits)
 
+    @classmethod
+    def from_stored(
+        cls, persons: DataFrame, memberships: DataFrame, permits: DataFrame, payments: DataFrame, coverage: DataFrame, contract: Contract
+    ) -> "Silver":
+        """Silver read back from stored tables, so later steps do not recompute the lineage."""
+        s = cls.__new__(cls)
+        s.contract = contract
+        s.persons, s.memberships, s.permits, s.payments, s.coverage = persons, memberships, permits, payments, coverage
+        return s
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> "Silver":
         return cls(

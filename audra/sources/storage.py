@@ -1,7 +1,8 @@
 """Table storage on plain Parquet: appends by batch, and versioned tables that switch at once.
 
 Parquet directories cannot be overwritten while they are read, and an
-overwrite deletes the old files before the new ones exist.  A
+overwrite deletes the old files before the new ones exist.  Appends go to one
+folder per load, named by its batch id.  A
 :class:`VersionedTable` therefore writes every build to its own version
 folder and then repoints a one-line ``_current`` marker; readers always see
 either the previous or the new version in full.  Retried appends reuse their
@@ -27,14 +28,15 @@ def stamp_ingestion(df: DataFrame, system: str, batch_id: str, at: dt.datetime)
     )
 
 
-def append_bronze(df: DataFrame, path: str) -> None:
-    """Append a stamped batch under its ``_batch_id``; a retry of that id replaces only it."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_batch_id")
-        .parquet(path)
-    )
+def append_bronze(df: DataFrame, path: str, load_id: str) -> None:
+    """Append one load (a batch or a micro-batch) as folder ``load=<load_id>``.
+
+    A retry with the same ``load_id`` replaces exactly that folder and no
+    other load.  One folder per append keeps the file count proportional to
+    the number of loads, whatever batch ids the rows carry (the change
+    channel has one per row).
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/load={load_id}")
 
 
 def read_bronze_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -93,13 +93,13 @@ def stream_to_bronze(stream: DataFrame, target_root: str, checkpoint: str, avail
         parsed = cdc.envelope(cdc.parse(batch)).persist()
         try:
             for table in BRONZE_TABLES:
-                append_bronze(bronze_batch(parsed, table, batch_id), f"{target_root}/{table}")
+                append_bronze(bronze_batch(parsed, table, batch_id), f"{target_root}/{table}", batch_id)
             bad = parsed.where(F.col("value").isNotNull() & F.col("_json").isNull()).select(
                 "topic", "partition", "offset", "timestamp", "value", F.lit(batch_id).alias("_batch_id")
             )
-            append_bronze(bad, f"{target_root}/cdc_quarantine")
+            append_bronze(bad, f"{target_root}/cdc_quarantine", batch_id)
             counts = bad.agg(F.count(F.lit(1)).alias("unparsable")).select(F.lit(batch_id).alias("_batch_id"), "unparsable")
-            append_bronze(counts, f"{target_root}/cdc_quarantine_counts")
+            append_bronze(counts, f"{target_root}/cdc_quarantine_counts", batch_id)
         finally:
             parsed.unpersist()
 
