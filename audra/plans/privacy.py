@@ -64,3 +64,23 @@ def append_access(spark: SparkSession, log_path: str, invocation_id: str, execut
     """Append one run to the access log at ``log_path`` and return the log as read after."""
     P.log_access(log_path, P.access_row(spark, invocation_id, executed_at, command, role, nodes, pii_roles))
     return spark.read.schema(P.ACCESS_LOG_DDL).parquet(log_path)
+
+
+# Reference SQL (DuckDB dialect) for the privacy reports.
+ERASURE_RESIDUE_CHECK_SQL = """
+WITH k AS (SELECT DISTINCT upper(trim(numero_individu, ' ')) AS key FROM erasure_requests),
+rows AS (
+  SELECT 'bronze_person' AS table_name, upper(trim(numero_individu, ' ')) AS key FROM bronze_person
+  UNION ALL SELECT 'bronze_membership', upper(trim(numero_individu, ' ')) FROM bronze_membership
+  UNION ALL SELECT 'bronze_permit', upper(trim(numero_individu, ' ')) FROM bronze_permit
+  UNION ALL SELECT 'bronze_payment', upper(trim(numero_individu, ' ')) FROM bronze_payment)
+SELECT table_name, key AS numero_individu, count(*) AS row_count FROM rows JOIN k USING (key) GROUP BY ALL
+"""
+
+RECENT_ACCESS_ENTRIES_SQL = """
+SELECT * FROM access_log ORDER BY executed_at DESC, invocation_id DESC LIMIT 5
+"""
+
+RECENT_PII_EXPOSURES_SQL = """
+SELECT * FROM access_log WHERE pii_exposees ORDER BY executed_at DESC, invocation_id DESC LIMIT 5
+"""

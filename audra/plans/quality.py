@@ -333,3 +333,75 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     checks = declared_checks(spark, bronze, read_table(spark, data_dir, "column_inventory"))
     return run_checks(spark, checks, strict=False, run_id=uuid.uuid4().hex, stop_on_error=False)
+
+
+# Reference SQL (DuckDB dialect) for checks whose result can be stated exactly.
+def _sql_ctes() -> str:
+    from audra.plans import gold as G
+    from audra.plans import silver as S
+
+    return (
+        f"sp AS ({S.SILVER_PAYMENTS_SQL}), si AS ({S.SILVER_PERSONS_SQL}), sd AS ({S.SILVER_MEMBERSHIPS_SQL}), "
+        f"sv AS ({S.SILVER_PERMITS_SQL}), f AS ({G.PAYMENT_FACT_SQL})"
+    )
+
+
+def _overlap_sql(table: str) -> str:
+    return f"""
+WITH {_sql_ctes()}
+SELECT a.numero_individu, a.date_debut AS periode_a_debut, a.date_fin_normalisee AS periode_a_fin,
+       b.date_debut AS periode_b_debut, b.date_fin_normalisee AS periode_b_fin
+FROM {table} a JOIN {table} b ON a.numero_individu = b.numero_individu
+ AND a.date_debut < b.date_debut AND a.date_fin_normalisee >= b.date_debut
+"""
+
+
+MEMBERSHIP_OVERLAPS_SQL = _overlap_sql("sd")
+PERMIT_OVERLAPS_SQL = _overlap_sql("sv")
+
+PAYMENT_ORPHANS_SQL = f"""
+WITH {_sql_ctes()}
+SELECT numero_individu, count(*) AS nb_prestations FROM sp
+WHERE numero_individu IS NULL OR numero_individu NOT IN (SELECT numero_individu FROM si)
+GROUP BY numero_individu
+"""
+
+NON_POSITIVE_AMOUNTS_SQL = f"""
+WITH {_sql_ctes()}
+SELECT id, numero_individu, type_prestation, montant_prestation, date_prestation FROM sp WHERE montant_prestation <= 0
+"""
+
+DOMAIN_VIOLATION_ROWS_SQL = f"""
+WITH {_sql_ctes()}
+SELECT 'silver_permits' AS table_name, sk_id, permis AS value FROM sv WHERE NOT is_permis_valide
+UNION ALL
+SELECT 'silver_payments', sk_id, type_prestation FROM sp WHERE NOT is_type_valide
+"""
+
+MINIMUM_ROW_COUNTS_SQL = """
+SELECT table_name, row_count, minimum, row_count < minimum AS is_failing FROM (
+  SELECT 'bronze_person' AS table_name, count(*) AS row_count, 5 AS minimum FROM bronze_person
+  UNION ALL SELECT 'bronze_membership', count(*), 5 FROM bronze_membership
+  UNION ALL SELECT 'bronze_permit', count(*), 3 FROM bronze_permit
+  UNION ALL SELECT 'bronze_payment', count(*), 10 FROM bronze_payment)
+"""
+
+MONTHLY_ALLOWANCE_REPEATS_SQL = f"""
+WITH {_sql_ctes()}
+SELECT numero_individu, CAST(date_trunc('month', date_prestation) AS DATE) AS mois, count(*) AS nb_forfaits
+FROM f WHERE type_prestation = 'FORFAIT_ENTRETIEN' GROUP BY ALL HAVING count(*) > 1
+"""
+
+BRONZE_GOLD_RECONCILIATION_SQL = f"""
+WITH {_sql_ctes()}, c AS (SELECT (SELECT count(*) FROM bronze_payment) AS nb_bronze, (SELECT count(*) FROM f) AS nb_gold)
+SELECT nb_bronze, nb_gold, nb_bronze - nb_gold AS lignes_perdues,
+       CAST(nb_bronze - nb_gold AS DOUBLE) / nb_bronze AS loss_ratio,
+       (nb_bronze - nb_gold) > 0.10 * nb_bronze AS is_failing
+FROM c
+"""
+
+FORBIDDEN_GOLD_COLUMNS_SQL = """
+SELECT run_id, min(captured_at) AS captured_at, table_name, column_name FROM column_inventory
+WHERE layer = 'gold' AND lower(column_name) IN ('nom', 'prenom', 'email', 'navs')
+GROUP BY run_id, table_name, column_name
+"""

@@ -337,3 +337,47 @@ def ghost_households(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_audit_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     s, g = _layers(spark, data_dir)
     return dashboard(s, g)
+
+
+# Reference SQL (DuckDB dialect) for reports whose result can be stated exactly.
+def _sql_ctes() -> str:
+    from audra.plans import gold as G
+    from audra.plans import silver as S
+
+    return f"sp AS ({S.SILVER_PAYMENTS_SQL}), sd AS ({S.SILVER_MEMBERSHIPS_SQL}), f AS ({G.PAYMENT_FACT_SQL})"
+
+
+UNCOVERED_PAYMENTS_BY_HOUSEHOLD_SQL = f"""
+WITH {_sql_ctes()}
+SELECT pk_prestation, numero_individu, type_prestation, montant_prestation, date_prestation, numero_dossier
+FROM f WHERE NOT is_conforme_couverture
+"""
+
+COVERAGE_COMPLIANCE_RATE_SQL = f"""
+WITH {_sql_ctes()}
+SELECT count(*) AS nb_payments, count(*) FILTER (WHERE is_conforme_couverture) AS nb_covered,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE is_conforme_couverture) AS DOUBLE) / count(*) END AS compliance_rate
+FROM f
+"""
+
+RETENTION_FLAGS_SQL = f"""
+WITH {_sql_ctes()}
+SELECT pk_prestation, date_prestation, date_prestation < DATE '2016-07-01' AS is_hors_retention FROM f
+"""
+
+LARGEST_HOUSEHOLDS_SQL = f"""
+WITH {_sql_ctes()}
+SELECT CAST(row_number() OVER (ORDER BY nb_membres DESC, numero_dossier) AS INTEGER) AS rang, numero_dossier, nb_membres
+FROM (SELECT numero_dossier, count(DISTINCT numero_individu) AS nb_membres FROM sd
+      WHERE numero_dossier IS NOT NULL GROUP BY numero_dossier)
+ORDER BY nb_membres DESC, numero_dossier LIMIT 10
+"""
+
+ADVANCE_WITHOUT_FOLLOW_UP_SQL = f"""
+WITH {_sql_ctes()}
+SELECT a.id, a.numero_individu, a.date_prestation, a.montant_prestation FROM sp a
+WHERE a.type_prestation = 'AVANCE_RENTE' AND a.numero_individu IS NOT NULL AND a.date_prestation IS NOT NULL
+  AND a.date_prestation + INTERVAL 6 MONTH <= DATE '2026-07-01'
+  AND NOT EXISTS (SELECT 1 FROM sp o WHERE o.numero_individu = a.numero_individu AND o.id <> a.id
+                  AND o.date_prestation > a.date_prestation AND o.date_prestation <= a.date_prestation + INTERVAL 6 MONTH)
+"""
