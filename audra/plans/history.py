@@ -31,14 +31,15 @@ def permit_transitions(history: DataFrame) -> DataFrame:
     return transitions(history, "id", "permis", "numero_individu")
 
 
-def permit_as_of_payment(payments: DataFrame, history: DataFrame) -> DataFrame:
+def permit_as_of_payment(payments: DataFrame, history: DataFrame, points_from: DataFrame | None = None) -> DataFrame:
     """For each payment, the permit version on record at midnight UTC of its payment day.
 
     Among matching versions of the person, the greatest ``date_debut`` (NULLs
     lowest) then the greatest id wins.  Resolved per distinct (person, day)
-    and joined back, so a heavily paid person does not land in one task.
+    and joined back, so a heavily paid person does not land in one task;
+    ``points_from`` may be any superset of the payments' (person, day) pairs.
     """
-    pts = distinct_points(payments, "numero_individu", "date_prestation").where(
+    pts = distinct_points(payments if points_from is None else points_from, "numero_individu", "date_prestation").where(
         F.col("numero_individu").isNotNull() & F.col("date_prestation").isNotNull()
     )
     h = history.select(
@@ -77,5 +78,5 @@ def permit_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permit_at_payment_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    payments = stage_payments(read_table(spark, data_dir, "bronze_payment"))
-    return permit_as_of_payment(payments, permit_history(read_table(spark, data_dir, "bronze_permit")))
+    raw = read_table(spark, data_dir, "bronze_payment")
+    return permit_as_of_payment(stage_payments(raw), permit_history(read_table(spark, data_dir, "bronze_permit")), points_from=raw)

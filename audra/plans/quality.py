@@ -147,7 +147,7 @@ class Check:
 def declared_checks(spark: SparkSession, bronze: dict[str, DataFrame], inventory: DataFrame | None, contract: Contract = DEFAULT_CONTRACT) -> list[Check]:
     """Every declared check of one build, with its severity."""
     silver = Silver(bronze["bronze_person"], bronze["bronze_membership"], bronze["bronze_permit"], bronze["bronze_payment"], contract)
-    gold = Gold(silver)
+    gold = Gold(silver, shared=True)
     calendar = build_calendar(spark, contract.calendar_start, contract.as_of)
     checks = [
         Check("rg02_source_freshness", "warn", K.freshness(bronze, "_ingested_at", contract.as_of_ts, contract.freshness_warn_hours, contract.freshness_error_hours).where(F.col("status") != "pass")),
@@ -225,9 +225,9 @@ RESULT_SCHEMA = "run_id string, check_name string, severity string, failures big
 # ---- jobs over a data folder -------------------------------------------------
 
 
-def _layers(spark: SparkSession, data_dir: str) -> tuple[Silver, Gold]:
+def _layers(spark: SparkSession, data_dir: str, shared: bool = False) -> tuple[Silver, Gold]:
     s = Silver.from_folder(spark, data_dir)
-    return s, Gold(s)
+    return s, Gold(s, shared=shared)
 
 
 def membership_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,22 +260,22 @@ def _calendar(spark: SparkSession) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    s, g = _layers(spark, data_dir)
+    s, g = _layers(spark, data_dir, shared=True)
     return null_violations(read_table(spark, data_dir, "bronze_payment"), s, g, _calendar(spark))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    s, g = _layers(spark, data_dir)
+    s, g = _layers(spark, data_dir, shared=True)
     return unique_violations(read_table(spark, data_dir, "bronze_person"), read_table(spark, data_dir, "bronze_payment"), s, g, _calendar(spark))
 
 
 def composite_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _layers(spark, data_dir)[1]
+    g = _layers(spark, data_dir, shared=True)[1]
     return composite_violations(read_table(spark, data_dir, "bronze_membership"), read_table(spark, data_dir, "bronze_permit"), g)
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    s, g = _layers(spark, data_dir)
+    s, g = _layers(spark, data_dir, shared=True)
     return accepted_value_violations_of(s, g)
 
 

@@ -265,9 +265,9 @@ def dashboard(silver: Silver, gold: Gold, contract: Contract = DEFAULT_CONTRACT)
 # ---- jobs over a data folder -------------------------------------------------
 
 
-def _layers(spark: SparkSession, data_dir: str) -> tuple[Silver, Gold]:
+def _layers(spark: SparkSession, data_dir: str, shared: bool = False) -> tuple[Silver, Gold]:
     s = Silver.from_folder(spark, data_dir)
-    return s, Gold(s)
+    return s, Gold(s, shared=shared)
 
 
 def uncovered_payments_by_household(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def coverage_compliance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _layers(spark, data_dir)[1]
+    g = _layers(spark, data_dir, shared=True)[1]
     return alerts(g.fact, g.monthly)
 
 
@@ -335,7 +335,7 @@ def ghost_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_audit_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    s, g = _layers(spark, data_dir)
+    s, g = _layers(spark, data_dir, shared=True)
     return dashboard(s, g)
 
 

@@ -150,6 +150,8 @@ class Silver:
         self.memberships = stage_memberships(membership, contract)
         self.permits = stage_permits(permit, contract)
         self.payments = stage_payments(payment, contract)
+        # Raw payment versions: a superset of the silver (person, day) pairs.
+        self.raw_payments = payment
         self.coverage = unify_periods(self.memberships, self.permits)
 
     @classmethod
@@ -160,6 +162,7 @@ class Silver:
         s = cls.__new__(cls)
         s.contract = contract
         s.persons, s.memberships, s.permits, s.payments, s.coverage = persons, memberships, permits, payments, coverage
+        s.raw_payments = payments
         return s
 
     @classmethod

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep the plans shuffle-light and skew-tolerant on large clusters:
 # AQE re-plans joins and coalesces partitions at run time, and splits skewed
@@ -33,6 +33,23 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and continue from the written files.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    it is computed once instead of once per branch, and so that a lost
+    executor does not recompute the whole lineage.  Without a checkpoint
+    folder the DataFrame is returned unchanged (recomputed per branch).
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below :func:`storage_root` for one run of ``name``."""
     return f"{storage_root(spark)}/audra/{name}/{uuid.uuid4().hex}"
