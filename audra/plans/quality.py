@@ -405,3 +405,150 @@ SELECT run_id, min(captured_at) AS captured_at, table_name, column_name FROM col
 WHERE layer = 'gold' AND lower(column_name) IN ('nom', 'prenom', 'email', 'navs')
 GROUP BY run_id, table_name, column_name
 """
+
+
+def _all_ctes() -> str:
+    from audra.plans import gold as G
+    from audra.plans import silver as S
+
+    return (
+        f"{_sql_ctes()}, sc AS ({S.COVERAGE_PERIODS_SQL}), m AS ({G.MONTHLY_PERSON_MART_SQL}), "
+        f"r AS ({G.HOUSEHOLD_RENT_MONTHLY_SQL}), "
+        "cal AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2026-07-01', INTERVAL 1 DAY)) AS DATE) AS date_jour)"
+    )
+
+
+NOT_NULL_VIOLATIONS_SQL = f"""
+WITH {_all_ctes()}
+SELECT 'bronze_payment' AS table_name, 'montant_prestation' AS column_name, count(*) FILTER (WHERE montant_prestation IS NULL) AS null_rows FROM bronze_payment
+UNION ALL SELECT 'silver_persons', 'sk_id', count(*) FILTER (WHERE sk_id IS NULL) FROM si
+UNION ALL SELECT 'silver_memberships', 'sk_id', count(*) FILTER (WHERE sk_id IS NULL) FROM sd
+UNION ALL SELECT 'silver_memberships', 'date_fin_normalisee', count(*) FILTER (WHERE date_fin_normalisee IS NULL) FROM sd
+UNION ALL SELECT 'silver_permits', 'sk_id', count(*) FILTER (WHERE sk_id IS NULL) FROM sv
+UNION ALL SELECT 'silver_payments', 'sk_id', count(*) FILTER (WHERE sk_id IS NULL) FROM sp
+UNION ALL SELECT 'coverage_periods', 'numero_individu', count(*) FILTER (WHERE numero_individu IS NULL) FROM sc
+UNION ALL SELECT 'payment_fact', 'pk_prestation', count(*) FILTER (WHERE pk_prestation IS NULL) FROM f
+UNION ALL SELECT 'calendar_dimension', 'date_jour', count(*) FILTER (WHERE date_jour IS NULL) FROM cal
+"""
+
+
+def _dup_sql(table: str, rel: str, col: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS occurrences "
+        f"FROM {rel} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    )
+
+
+UNIQUE_KEY_VIOLATIONS_SQL = f"""
+WITH {_all_ctes()}
+{_dup_sql("silver_persons", "si", "sk_id")}
+UNION ALL {_dup_sql("silver_memberships", "sd", "sk_id")}
+UNION ALL {_dup_sql("silver_permits", "sv", "sk_id")}
+UNION ALL {_dup_sql("silver_payments", "sp", "sk_id")}
+UNION ALL {_dup_sql("payment_fact", "f", "pk_prestation")}
+UNION ALL {_dup_sql("calendar_dimension", "cal", "date_jour")}
+UNION ALL {_dup_sql("bronze_person", "bronze_person", "numero_individu")}
+UNION ALL {_dup_sql("bronze_payment", "bronze_payment", "id")}
+"""
+
+
+def _combo_sql(table: str, rel: str, cols: list[str]) -> str:
+    keys = [f"CAST({c} AS VARCHAR)" for c in cols] + ["NULL"] * (3 - len(cols))
+    return (
+        f"SELECT '{table}' AS table_name, {keys[0]} AS key_1, {keys[1]} AS key_2, {keys[2]} AS key_3, count(*) AS occurrences "
+        f"FROM {rel} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+    )
+
+
+COMPOSITE_KEY_VIOLATIONS_SQL = f"""
+WITH {_all_ctes()}
+{_combo_sql("monthly_person_mart", "m", ["numero_individu", "mois"])}
+UNION ALL {_combo_sql("household_rent_monthly", "r", ["numero_dossier", "mois"])}
+UNION ALL {_combo_sql("bronze_membership", "bronze_membership", ["numero_dossier", "numero_individu", "date_debut"])}
+UNION ALL {_combo_sql("bronze_permit", "bronze_permit", ["numero_individu", "permis", "date_debut"])}
+"""
+
+
+def _accepted_sql(table: str, rel: str, col: str, accepted: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS row_count "
+        f"FROM {rel} WHERE {col} IS NOT NULL AND {col} NOT IN ({accepted}) GROUP BY {col}"
+    )
+
+
+ACCEPTED_VALUE_VIOLATIONS_SQL = f"""
+WITH {_all_ctes()}
+{_accepted_sql("silver_persons", "si", "is_dates_coherentes", "true")}
+UNION ALL {_accepted_sql("silver_persons", "si", "is_navs_valide", "true")}
+UNION ALL {_accepted_sql("coverage_periods", "sc", "source_couverture", "'dossier', 'permis'")}
+UNION ALL {_accepted_sql("payment_fact", "f", "is_conforme_couverture", "true")}
+UNION ALL {_accepted_sql("payment_fact", "f", "is_alerte_senior", "false")}
+UNION ALL {_accepted_sql("payment_fact", "f", "is_alerte_lamal_age", "false")}
+UNION ALL {_accepted_sql("payment_fact", "f", "is_verse_apres_deces", "false")}
+UNION ALL {_accepted_sql("payment_fact", "f", "is_migrant_sans_permis", "false")}
+UNION ALL {_accepted_sql("payment_fact", "f", "is_montant_suspect", "false")}
+UNION ALL {_accepted_sql("monthly_person_mart", "m", "is_plafond_mensuel_depasse", "false")}
+UNION ALL {_accepted_sql("household_rent_monthly", "r", "is_doublon_loyer", "false")}
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH t AS (
+  SELECT 'bronze_person' AS table_name, max(_ingested_at) AS max_ingested_at FROM bronze_person
+  UNION ALL SELECT 'bronze_membership', max(_ingested_at) FROM bronze_membership
+  UNION ALL SELECT 'bronze_permit', max(_ingested_at) FROM bronze_permit
+  UNION ALL SELECT 'bronze_payment', max(_ingested_at) FROM bronze_payment),
+a AS (SELECT *, (epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(max_ingested_at)) / 3600000000.0 AS age_hours FROM t)
+SELECT table_name, max_ingested_at, age_hours,
+       CASE WHEN age_hours IS NULL THEN 'error' WHEN age_hours <= 24 THEN 'pass' WHEN age_hours <= 72 THEN 'warn' ELSE 'error' END AS status
+FROM a
+"""
+
+
+def _volume_sql(dim: str | None) -> str:
+    d = f"{dim}, " if dim else ""
+    part = f"PARTITION BY {dim} " if dim else ""
+    grid_dims = f"(SELECT DISTINCT {dim} FROM daily) k, " if dim else ""
+    join_dims = f" AND d.{dim} IS NOT DISTINCT FROM k.{dim}" if dim else ""
+    sel_dims = f"k.{dim}, " if dim else ""
+    return f"""
+WITH daily AS (SELECT {d}CAST(_ingested_at AS DATE) AS day, count(*) AS n FROM bronze_payment
+               WHERE _ingested_at IS NOT NULL GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM daily), (SELECT max(day) FROM daily), INTERVAL 1 DAY)) AS DATE) AS day),
+filled AS (SELECT {sel_dims}g.day, coalesce(d.n, 0) AS row_count FROM {grid_dims}days g
+           LEFT JOIN daily d ON d.day = g.day{join_dims}),
+s AS (SELECT *, count(*) OVER w AS np, avg(row_count) OVER w AS mean_prev, stddev_samp(row_count) OVER w AS sd
+      FROM filled WINDOW w AS ({part}ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING))
+SELECT {d}day, row_count, mean_prev, sd AS stddev_prev, CASE WHEN sd > 0 THEN (row_count - mean_prev) / sd END AS z
+FROM s WHERE np = 14 AND ((sd > 0 AND abs(row_count - mean_prev) > 3 * sd) OR (sd = 0 AND row_count <> mean_prev))
+"""
+
+
+INGESTION_VOLUME_ANOMALIES_SQL = _volume_sql(None)
+PAYMENT_TYPE_VOLUME_ANOMALIES_SQL = _volume_sql("type_prestation")
+LEARNED_VOLUME_BASELINE_SQL = _volume_sql("_source_system")
+
+SCHEMA_DRIFT_SQL = """
+WITH c AS (SELECT run_id, layer, table_name, column_name, max(data_type) AS data_type FROM column_inventory GROUP BY ALL),
+runs AS (SELECT run_id, min(captured_at) AS cap_at FROM column_inventory GROUP BY run_id),
+pairs AS (SELECT * FROM (SELECT run_id, cap_at, lag(run_id) OVER (ORDER BY cap_at, run_id) AS prev FROM runs) WHERE prev IS NOT NULL),
+now AS (SELECT p.run_id, p.cap_at, c.layer, c.table_name, c.column_name, c.data_type FROM pairs p JOIN c ON c.run_id = p.run_id),
+bef AS (SELECT p.run_id, p.cap_at, c.layer, c.table_name, c.column_name, c.data_type FROM pairs p JOIN c ON c.run_id = p.prev)
+SELECT coalesce(n.run_id, b.run_id) AS run_id, coalesce(n.cap_at, b.cap_at) AS captured_at, coalesce(n.layer, b.layer) AS layer,
+       coalesce(n.table_name, b.table_name) AS table_name, coalesce(n.column_name, b.column_name) AS column_name,
+       CASE WHEN b.data_type IS NULL THEN 'added' WHEN n.data_type IS NULL THEN 'removed' ELSE 'retyped' END AS change,
+       b.data_type AS old_type, n.data_type AS new_type
+FROM now n FULL OUTER JOIN bef b ON n.run_id = b.run_id AND n.layer = b.layer AND n.table_name = b.table_name AND n.column_name = b.column_name
+WHERE b.data_type IS NULL OR n.data_type IS NULL OR n.data_type <> b.data_type
+"""
+
+GOLD_SCHEMA_CONTRACT_SQL = f"""
+WITH decl AS (SELECT * FROM (VALUES {", ".join(f"('{n}', '{t}')" for n, t in FACT_DECLARED_TYPES)}) AS t(column_name, expected_type)),
+cap AS (SELECT DISTINCT run_id, column_name, data_type FROM column_inventory WHERE layer = 'gold' AND table_name = 'payment_fact'),
+runs AS (SELECT run_id, min(captured_at) AS captured_at FROM column_inventory WHERE layer = 'gold' AND table_name = 'payment_fact' GROUP BY run_id),
+expected AS (SELECT runs.run_id, decl.column_name, decl.expected_type FROM runs CROSS JOIN decl)
+SELECT coalesce(e.run_id, c.run_id) AS run_id, runs.captured_at, coalesce(e.column_name, c.column_name) AS column_name,
+       e.expected_type, c.data_type AS actual_type
+FROM expected e FULL OUTER JOIN cap c ON e.run_id = c.run_id AND e.column_name = c.column_name
+JOIN runs ON runs.run_id = coalesce(e.run_id, c.run_id)
+WHERE e.expected_type IS DISTINCT FROM c.data_type
+"""

@@ -381,3 +381,104 @@ WHERE a.type_prestation = 'AVANCE_RENTE' AND a.numero_individu IS NOT NULL AND a
   AND NOT EXISTS (SELECT 1 FROM sp o WHERE o.numero_individu = a.numero_individu AND o.id <> a.id
                   AND o.date_prestation > a.date_prestation AND o.date_prestation <= a.date_prestation + INTERVAL 6 MONTH)
 """
+
+
+def _gold_ctes() -> str:
+    from audra.plans import gold as G
+    from audra.plans import silver as S
+
+    return (
+        f"sp AS ({S.SILVER_PAYMENTS_SQL}), si AS ({S.SILVER_PERSONS_SQL}), sd AS ({S.SILVER_MEMBERSHIPS_SQL}), "
+        f"sv AS ({S.SILVER_PERMITS_SQL}), f AS ({G.PAYMENT_FACT_SQL}), m AS ({G.MONTHLY_PERSON_MART_SQL}), "
+        f"r AS ({G.HOUSEHOLD_RENT_MONTHLY_SQL})"
+    )
+
+
+FLAGGED_PAYMENTS_SQL = f"""
+WITH {_gold_ctes()}
+SELECT pk_prestation, numero_individu, type_prestation, montant_prestation, date_prestation, is_conforme_couverture,
+       is_alerte_senior, is_alerte_lamal_age, is_verse_apres_deces, is_migrant_sans_permis
+FROM f WHERE NOT is_conforme_couverture OR is_alerte_senior OR is_alerte_lamal_age OR is_verse_apres_deces
+          OR coalesce(is_migrant_sans_permis, false)
+"""
+
+MONTHLY_KPIS_SQL = f"""
+WITH {_gold_ctes()}
+SELECT mois, CAST(sum(total_mensuel) AS DECIMAL(32, 2)) AS total_verse,
+  {", ".join(f"CAST(sum(mnt_{t}) AS DECIMAL(32, 2)) AS mnt_{t}" for t in DEFAULT_CONTRACT.payment_types)}
+FROM m GROUP BY mois
+"""
+
+ALERT_BOARD_SQL = f"""
+WITH {_gold_ctes()}
+{" UNION ALL ".join(
+    f"SELECT '{code}' AS rule, pk_prestation, numero_individu, CAST(date_trunc('month', date_prestation) AS DATE) AS mois, "
+    f"CAST(montant_prestation AS DECIMAL(22, 2)) AS montant FROM f WHERE {flag}"
+    for code, flag in PAYMENT_ALERTS)}
+UNION ALL
+SELECT 'RG_19', NULL, numero_individu, mois, total_mensuel FROM m WHERE is_plafond_mensuel_depasse
+"""
+
+DUPLICATE_RENTS_SQL = f"""
+WITH {_gold_ctes()}
+SELECT numero_dossier, mois, nb_loyers_du_mois, total_loyer FROM r WHERE nb_loyers_du_mois > 1
+"""
+
+SPEND_HEATMAP_SQL = f"""
+WITH {_gold_ctes()}
+SELECT numero_individu, CAST(year(mois) AS INTEGER) AS annee,
+  {", ".join(f"sum(total_mensuel) FILTER (WHERE month(mois) = {k}) AS m{k:02d}" for k in range(1, 13))}
+FROM m WHERE mois IS NOT NULL GROUP BY ALL
+"""
+
+POST_DEATH_OVERPAYMENTS_SQL = f"""
+WITH {_gold_ctes()}
+SELECT f.numero_individu, i.date_deces, count(*) AS nb_payments, CAST(sum(f.montant_prestation) AS DECIMAL(22, 2)) AS total_after_death,
+       min(f.date_prestation) AS first_payment, max(f.date_prestation) AS last_payment
+FROM f LEFT JOIN si i ON i.numero_individu = f.numero_individu
+WHERE f.is_verse_apres_deces GROUP BY f.numero_individu, i.date_deces
+"""
+
+CAP_BREACHES_BY_TYPE_SQL = f"""
+WITH {_gold_ctes()},
+c AS (SELECT * FROM (VALUES {", ".join(f"('{t}', {v})" for t, v in DEFAULT_CONTRACT.payment_caps)}) AS t(type_prestation, cap))
+SELECT sp.type_prestation, CAST(c.cap AS DECIMAL(12, 2)) AS cap, count(*) AS nb_over,
+       CAST(sum(montant_prestation) AS DECIMAL(22, 2)) AS total_amount, CAST(sum(montant_prestation - c.cap) AS DECIMAL(22, 2)) AS total_excess
+FROM sp JOIN c ON c.type_prestation = sp.type_prestation WHERE montant_prestation > c.cap GROUP BY ALL
+"""
+
+GHOST_HOUSEHOLDS_SQL = f"""
+WITH {_gold_ctes()},
+rent AS (SELECT * FROM sp WHERE type_prestation = 'LOYER' AND numero_individu IS NOT NULL AND date_prestation IS NOT NULL),
+last AS (SELECT rent.id, d.numero_dossier,
+                row_number() OVER (PARTITION BY rent.id ORDER BY d.date_debut DESC, d.numero_dossier DESC) AS rn
+         FROM rent JOIN sd d ON d.numero_individu = rent.numero_individu AND d.date_debut <= rent.date_prestation),
+ends AS (SELECT numero_dossier, max(date_fin_normalisee) AS household_end FROM sd GROUP BY numero_dossier)
+SELECT rent.id, rent.numero_individu, rent.date_prestation, last.numero_dossier, ends.household_end
+FROM rent JOIN last ON last.id = rent.id AND last.rn = 1 JOIN ends ON ends.numero_dossier = last.numero_dossier
+WHERE ends.household_end < rent.date_prestation
+"""
+
+RULE_AUDIT_DASHBOARD_SQL = f"""
+WITH {_gold_ctes()},
+counts AS (
+  SELECT 'RG_06' AS code, (SELECT count(*) FROM si WHERE is_dates_coherentes = false) AS n
+  UNION ALL SELECT 'RG_09', (SELECT count(*) FROM sv WHERE is_permis_valide = false)
+  UNION ALL SELECT 'RG_10', (SELECT count(*) FROM sp WHERE is_type_valide = false)
+  UNION ALL SELECT 'RG_14', (SELECT count(*) FROM sp WHERE montant_prestation <= 0)
+  UNION ALL SELECT 'RG_15', (SELECT count(*) FROM sp WHERE is_montant_suspect)
+  UNION ALL SELECT 'RG_16', (SELECT count(*) FROM (SELECT 1 FROM f WHERE type_prestation = 'FORFAIT_ENTRETIEN'
+                             GROUP BY numero_individu, date_trunc('month', date_prestation) HAVING count(*) > 1))
+  UNION ALL SELECT 'RG_17', (SELECT count(*) FROM r WHERE is_doublon_loyer)
+  UNION ALL SELECT 'RG_18', (SELECT count(*) FROM f WHERE NOT is_conforme_couverture)
+  UNION ALL SELECT 'RG_19', (SELECT count(*) FROM m WHERE is_plafond_mensuel_depasse)
+  UNION ALL SELECT 'RG_20', (SELECT count(*) FROM f WHERE is_alerte_senior)
+  UNION ALL SELECT 'RG_25', (SELECT count(*) FROM f WHERE is_alerte_lamal_age)
+  UNION ALL SELECT 'RG_26', (SELECT count(*) FROM f WHERE is_verse_apres_deces)
+  UNION ALL SELECT 'RG_27', (SELECT count(*) FROM f WHERE is_migrant_sans_permis)
+  UNION ALL SELECT 'RG_28', (SELECT count(*) FROM si WHERE is_navs_valide = false)
+  UNION ALL SELECT 'RG_29', (SELECT count(*) FROM sv a JOIN sv b ON a.numero_individu = b.numero_individu
+                             AND a.date_debut < b.date_debut AND a.date_fin_normalisee >= b.date_debut)),
+labels AS (SELECT * FROM (VALUES {", ".join(f"('{c}', '{label.replace(chr(39), chr(39) * 2)}')" for c, label in DASHBOARD_RULES)}) AS t(code, regle))
+SELECT counts.code, labels.regle, counts.n AS nb_anomalies FROM counts JOIN labels USING (code)
+"""
