@@ -11,6 +11,7 @@ recomputing the lineage.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ from audra.operators.privacy import access_row, log_access
 from audra.plans.gold import FACT_SCHEMA, Gold, build_household_rent, build_monthly_mart, enforce_schema
 from audra.plans.history import permit_history
 from audra.plans.quality import declared_checks, run_checks
-from audra.plans.silver import Silver
+from audra.plans.silver import DESCRIPTIONS, Silver
 from audra.session import run_folder
-from audra.sources.storage import VersionedTable
+from audra.sources.storage import VersionedTable, with_comments
 from audra.sources.tables import BRONZE_TABLES, read_table
 
 
@@ -77,7 +78,7 @@ def run_build(
     strict: bool = False,
     invocation_id: str | None = None,
 ) -> DataFrame:
-    """Run the pipeline in dependency order; returns one row per step with its status.
+    """Run the pipeline in dependency order; returns one row per step with its status, rows and seconds.
 
     Steps: freshness, silver (written once), coverage table, gold fact
     (write-audit-publish) and aggregates, permit history, the check suite
@@ -86,23 +87,33 @@ def run_build(
     """
     invocation_id = invocation_id or uuid.uuid4().hex
     role = role or contract.default_role
-    steps: list[tuple[str, str, int]] = []
+    steps: list[tuple[str, str, int, float]] = []
+    clock = [time.perf_counter()]
+
+    def done(step: str, status: str, rows: int) -> None:
+        now = time.perf_counter()
+        steps.append((step, status, rows, round(now - clock[0], 3)))
+        clock[0] = now
+
     bronze = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     try:
         fresh = K.freshness(bronze, "_ingested_at", contract.as_of_ts, contract.freshness_warn_hours, contract.freshness_error_hours)
         stale = fresh.where(F.col("status") == "error").count()
-        steps.append(("source_freshness", "warn" if stale else "pass", stale))
+        done("source_freshness", "warn" if stale else "pass", stale)
 
         silver = Silver(bronze["bronze_person"], bronze["bronze_membership"], bronze["bronze_permit"], bronze["bronze_payment"], contract)
         stored = {}
         for name, df in (("silver_persons", silver.persons), ("silver_memberships", silver.memberships), ("silver_permits", silver.permits), ("silver_payments", silver.payments)):
             t = VersionedTable(spark, f"{root}/silver/{name}")
-            t.replace(df)
+            text, comments = DESCRIPTIONS[name]
+            t.replace(with_comments(df, comments))
+            t.describe(text)
             stored[name] = t.read()
-            steps.append((name, "pass", stored[name].count()))
+            done(name, "pass", stored[name].count())
         coverage = VersionedTable(spark, f"{root}/silver/coverage_periods")
-        coverage.replace(silver.coverage)
-        steps.append(("coverage_periods", "pass", coverage.read().count()))
+        coverage.replace(with_comments(silver.coverage, DESCRIPTIONS["coverage_periods"][1]))
+        coverage.describe(DESCRIPTIONS["coverage_periods"][0])
+        done("coverage_periods", "pass", coverage.read().count())
 
         gold_silver = Silver.from_stored(
             stored["silver_persons"], stored["silver_memberships"], stored["silver_permits"], stored["silver_payments"], coverage.read(), contract
@@ -110,27 +121,32 @@ def run_build(
         gold = Gold(gold_silver)
         fact_table = VersionedTable(spark, f"{root}/gold/payment_fact")
         fact = publish_audited(spark, gold.fact, fact_table, bronze, contract)
-        steps.append(("payment_fact", "pass", fact.count()))
+        done("payment_fact", "pass", fact.count())
+        aggregates = {}
         for name, df in (("monthly_person_mart", build_monthly_mart(fact, contract)), ("household_rent_monthly", build_household_rent(fact, contract))):
             t = VersionedTable(spark, f"{root}/gold/{name}")
             t.replace(df)
-            steps.append((name, "pass", t.read().count()))
+            aggregates[name] = t.read()
+            done(name, "pass", aggregates[name].count())
+        stored_gold = Gold.from_stored(fact, aggregates["monthly_person_mart"], aggregates["household_rent_monthly"], contract)
 
         hist = VersionedTable(spark, f"{root}/history/permit_history")
         hist.replace(permit_history(bronze["bronze_permit"]))
-        steps.append(("permit_history", "pass", hist.read().count()))
+        done("permit_history", "pass", hist.read().count())
 
-        checks = declared_checks(spark, bronze, None, contract)
+        checks = declared_checks(spark, bronze, None, contract, silver=gold_silver, gold=stored_gold)
         results = run_checks(spark, checks, strict=strict, run_id=invocation_id, store=f"{root}/checks", stop_on_error=False)
         worst = {r["status"] for r in results.collect()}
         status = "error" if "error" in worst else ("warn" if "warn" in worst else "pass")
-        steps.append(("checks", status, results.where(F.col("status") != "pass").count()))
+        done("checks", status, results.where(F.col("status") != "pass").count())
     except Exception as exc:
-        steps.append(("failed", "error", 0))
+        done("failed", "error", 0)
         raise exc
     finally:
         log_access(f"{root}/access_log", access_row(spark, invocation_id, dt.datetime.now(dt.timezone.utc), "build", role, len(steps), contract.pii_roles))
-    return spark.createDataFrame([(invocation_id, s, st, n) for s, st, n in steps], "invocation_id string, step string, status string, rows bigint")
+    return spark.createDataFrame(
+        [(invocation_id, s, st, n, sec) for s, st, n, sec in steps], "invocation_id string, step string, status string, rows bigint, seconds double"
+    )
 
 
 # ---- jobs over a data folder -------------------------------------------------

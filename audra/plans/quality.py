@@ -144,10 +144,23 @@ class Check:
     flag: str | None = None
 
 
-def declared_checks(spark: SparkSession, bronze: dict[str, DataFrame], inventory: DataFrame | None, contract: Contract = DEFAULT_CONTRACT) -> list[Check]:
-    """Every declared check of one build, with its severity."""
-    silver = Silver(bronze["bronze_person"], bronze["bronze_membership"], bronze["bronze_permit"], bronze["bronze_payment"], contract)
-    gold = Gold(silver, shared=True)
+def declared_checks(
+    spark: SparkSession,
+    bronze: dict[str, DataFrame],
+    inventory: DataFrame | None,
+    contract: Contract = DEFAULT_CONTRACT,
+    silver: Silver | None = None,
+    gold: Gold | None = None,
+) -> list[Check]:
+    """Every declared check of one build, with its severity.
+
+    Pass the ``silver`` and ``gold`` layers a build has stored so the checks
+    read them instead of deriving them again from bronze.
+    """
+    if silver is None:
+        silver = Silver(bronze["bronze_person"], bronze["bronze_membership"], bronze["bronze_permit"], bronze["bronze_payment"], contract)
+    if gold is None:
+        gold = Gold(silver, shared=True)
     calendar = build_calendar(spark, contract.calendar_start, contract.as_of)
     checks = [
         Check("rg02_source_freshness", "warn", K.freshness(bronze, "_ingested_at", contract.as_of_ts, contract.freshness_warn_hours, contract.freshness_error_hours).where(F.col("status") != "pass")),

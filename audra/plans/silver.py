@@ -21,13 +21,46 @@ PERMIT_KEY = ("numero_individu", "permis", "date_debut")
 PAYMENT_KEY = ("id",)
 
 # Table and column descriptions stored with the silver layer.
-PERSON_COMMENTS = {
-    "_table": "Silver person: latest version per person key, personal columns masked for the default role.",
-    "sk_id": "MD5 surrogate key of numero_individu",
-    "sexe_normalise": "Sex label recoded from the raw code",
-    "age_calcule": "Completed years at the build date",
-    "is_dates_coherentes": "False when death precedes birth, birth is in the future or before the floor",
-    "is_navs_valide": "National id matches the contract pattern (checked before masking)",
+DESCRIPTIONS = {
+    "silver_persons": (
+        "Silver person: latest version per person key, personal columns masked for the default role.",
+        {
+            "sk_id": "MD5 surrogate key of numero_individu",
+            "sexe_normalise": "Sex label recoded from the raw code",
+            "age_calcule": "Completed years at the build date",
+            "is_dates_coherentes": "False when death precedes birth, birth is in the future or before the floor",
+            "is_navs_valide": "National id matches the contract pattern (checked before masking)",
+        },
+    ),
+    "silver_memberships": (
+        "Silver membership: latest version per (household, person, start).",
+        {
+            "sk_id": "MD5 surrogate key of the household, person and start",
+            "date_fin_normalisee": "End date, open periods closed at the far-future sentinel",
+            "is_actif": "No end, or an end on or after the build date",
+        },
+    ),
+    "silver_permits": (
+        "Silver permit: latest version per (person, permit, start); invalid permits are kept and flagged.",
+        {
+            "sk_id": "MD5 surrogate key of the person, permit and start",
+            "date_fin_normalisee": "End date, open periods closed at the far-future sentinel",
+            "is_actif": "No end, or an end on or after the build date",
+            "is_permis_valide": "Permit type in the contract domain (exact case)",
+        },
+    ),
+    "silver_payments": (
+        "Silver payment: latest version per payment id with type-domain and cap flags.",
+        {
+            "sk_id": "MD5 surrogate key of the payment id",
+            "is_type_valide": "Payment type in the contract domain (exact case)",
+            "is_montant_suspect": "Amount strictly above the cap of its type",
+        },
+    ),
+    "coverage_periods": (
+        "Coverage: every membership period plus every valid permit period.",
+        {"source_couverture": "dossier or permis", "reference_couverture": "Household number or permit type"},
+    ),
 }
 
 

@@ -45,6 +45,14 @@ def read_bronze_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path).select(*names)
 
 
+def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
+    """Attach column descriptions as column metadata; Parquet keeps them with the schema."""
+    for name, text in comments.items():
+        if name in df.columns:
+            df = df.withMetadata(name, {**df.schema[name].metadata, "comment": text})
+    return df
+
+
 class VersionedTable:
     """A table whose readers switch from one complete version to the next at once."""
 
@@ -80,6 +88,17 @@ class VersionedTable:
         """Make ``version`` the one readers see."""
         self.spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(self._marker)
 
+    def describe(self, text: str) -> None:
+        """Store the table's description beside its versions."""
+        self.spark.createDataFrame([(text,)], "d string").coalesce(1).write.mode("overwrite").text(f"{self.path}/_description")
+
+    def description(self) -> str | None:
+        try:
+            rows = self.spark.read.text(f"{self.path}/_description").collect()
+        except Exception:
+            return None
+        return rows[0][0] if rows else None
+
     def replace(self, df: DataFrame) -> str:
         """Write a complete new version, then switch readers to it."""
         v = self.stage(df)

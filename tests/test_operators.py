@@ -81,3 +81,36 @@ def test_freshness_boundaries(spark):
     empty = spark.createDataFrame([], "_ingested_at timestamp")
     out = K.freshness({"a": t(24), "b": t(24.01), "c": t(72), "d": t(72.01), "e": empty}, "_ingested_at", as_of, 24, 72)
     assert {r["table_name"]: r["status"] for r in out.collect()} == {"a": "pass", "b": "warn", "c": "warn", "d": "error", "e": "error"}
+
+
+def test_versioned_table_switches_whole_versions_and_keeps_descriptions(spark, tmp_path):
+    from audra.sources.storage import VersionedTable, with_comments
+
+    t = VersionedTable(spark, str(tmp_path / "t"))
+    assert t.read() is None
+    t.replace(with_comments(spark.range(3), {"id": "row number"}))
+    staged = t.stage(spark.range(10))
+    assert t.read().count() == 3  # staged, not yet published
+    t.publish(staged)
+    assert t.read().count() == 10
+    t.replace(with_comments(spark.range(2), {"id": "row number"}))
+    assert t.read().schema["id"].metadata.get("comment") == "row number"
+    t.describe("numbers")
+    assert t.description() == "numbers"
+
+
+def test_strict_mode_turns_switchable_failures_into_errors(spark):
+    from audra.plans.quality import Check, QualityGateError, run_checks
+
+    failing = spark.range(2)
+    passing = spark.range(0)
+    checks = [Check("switchable", "switch", failing), Check("warning", "warn", failing), Check("ok", "error", passing)]
+    relaxed = {r["check_name"]: r["status"] for r in run_checks(spark, checks, strict=False, run_id="r1").collect()}
+    assert relaxed == {"switchable": "warn", "warning": "warn", "ok": "pass"}
+    import pytest
+
+    with pytest.raises(QualityGateError, match="switchable"):
+        run_checks(spark, checks, strict=True, run_id="r2")
+    checks.append(Check("blocking", "error", failing))
+    with pytest.raises(QualityGateError, match="blocking"):
+        run_checks(spark, checks, strict=False, run_id="r3")
