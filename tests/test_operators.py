@@ -114,3 +114,63 @@ def test_strict_mode_turns_switchable_failures_into_errors(spark):
     checks.append(Check("blocking", "error", failing))
     with pytest.raises(QualityGateError, match="blocking"):
         run_checks(spark, checks, strict=False, run_id="r3")
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_hot_key_split_gives_the_same_pairs(spark):
+    import random
+
+    rnd = random.Random(5)
+    d0 = dt.date(2015, 1, 1)
+    rows = []
+    for _ in range(400):
+        person = "HOT" if rnd.random() < 0.6 else f"P{rnd.randint(1, 20)}"
+        s = d0 + dt.timedelta(days=rnd.randint(0, 3000))
+        e = rnd.choice([None, s + dt.timedelta(days=rnd.randint(-30, 900)), s])
+        rows.append((person, s if rnd.random() > 0.02 else None, e))
+    df = spark.createDataFrame(rows, "numero_individu string, s date, e date").withColumn(
+        "e", F.coalesce(F.col("e"), F.lit(dt.date(9999, 12, 31)))
+    )
+    plain = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=10**9)
+    split = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=50)
+    assert _rows(plain) == _rows(split)
+    assert plain.count() > 0
+
+
+def test_hot_key_split_gives_the_same_day_profile(spark):
+    import random
+
+    from audra.operators.temporal import day_profile
+
+    rnd = random.Random(9)
+    d0 = dt.date(2015, 1, 1)
+    periods = []
+    for i in range(300):
+        person = "HOT" if rnd.random() < 0.7 else f"P{rnd.randint(1, 10)}"
+        s = d0 + dt.timedelta(days=rnd.randint(0, 3000))
+        e = rnd.choice([dt.date(9999, 12, 31), s + dt.timedelta(days=rnd.randint(-5, 600))])
+        periods.append((person, f"R{i}", s, e))
+    points = [(p, d0 + dt.timedelta(days=rnd.randint(-100, 3200))) for p in ["HOT"] * 80 + [f"P{k}" for k in range(1, 12)] * 5 + [None]]
+    points += [("HOT", None)]
+    pts = spark.createDataFrame(points, "numero_individu string, d date").distinct()
+    per = spark.createDataFrame(periods, "numero_individu string, ref string, s date, e date")
+    aggs = [F.count("p_ref").alias("n"), F.max(F.struct("p_s", "p_ref"))["p_ref"].alias("latest")]
+    plain = day_profile(pts, per, "numero_individu", "d", "s", "e", aggs, hot_threshold=10**9)
+    split = day_profile(pts, per, "numero_individu", "d", "s", "e", aggs, hot_threshold=20)
+    assert _rows(plain) == _rows(split)
+    assert pts.count() == plain.count()
+
+
+def test_many_hot_keys_use_a_join_and_give_the_same_pairs(spark, monkeypatch):
+    from audra.operators import temporal
+
+    monkeypatch.setattr(temporal, "HOT_KEY_LIST", 0)
+    d0 = dt.date(2018, 1, 1)
+    rows = [(f"P{i % 3}", d0 + dt.timedelta(days=37 * i), d0 + dt.timedelta(days=37 * i + 250)) for i in range(60)]
+    df = spark.createDataFrame(rows, "numero_individu string, s date, e date")
+    plain = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=10**9)
+    split = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=5)
+    assert _rows(plain) == _rows(split) and len(_rows(plain)) > 0
