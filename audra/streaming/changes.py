@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions import columns as C
+from audra.operators.privacy import without_subjects
 from audra.plans.ingest import PAYMENT_COLUMNS, PAYMENT_VALUES, payment_versions
 from audra.sources import cdc
 from audra.session import run_folder
@@ -79,21 +80,34 @@ def bronze_batch(parsed: DataFrame, table: str, batch_id: str) -> DataFrame:
     )
 
 
-def stream_to_bronze(stream: DataFrame, target_root: str, checkpoint: str, available_now: bool = False):
+def stream_to_bronze(
+    stream: DataFrame,
+    target_root: str,
+    checkpoint: str,
+    available_now: bool = False,
+    erasure_log: str | None = None,
+):
     """Continuously append row images to ``<target_root>/<bronze table>``.
 
     Deletes and tombstones append nothing; unreadable messages go to
     ``<target_root>/cdc_quarantine`` with their count per batch in
-    ``<target_root>/cdc_quarantine_counts``.  Returns the started query.
+    ``<target_root>/cdc_quarantine_counts``.  With ``erasure_log`` (a table
+    of erased subject keys, read at every micro-batch), rows of erased
+    persons are kept out of bronze.  Returns the started query.
     """
     tag = _run_tag(checkpoint)
+    spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"cdc-{tag}-{epoch_id:010d}"
         parsed = cdc.envelope(cdc.parse(batch)).persist()
+        erased = _erased_keys(spark, erasure_log)
         try:
             for table in BRONZE_TABLES:
-                append_bronze(bronze_batch(parsed, table, batch_id), f"{target_root}/{table}", batch_id)
+                rows = bronze_batch(parsed, table, batch_id)
+                if erased is not None:
+                    rows = without_subjects(rows, erased)
+                append_bronze(rows, f"{target_root}/{table}", batch_id)
             bad = parsed.where(F.col("value").isNotNull() & F.col("_json").isNull()).select(
                 "topic", "partition", "offset", "timestamp", "value", F.lit(batch_id).alias("_batch_id")
             )
@@ -108,6 +122,15 @@ def stream_to_bronze(stream: DataFrame, target_root: str, checkpoint: str, avail
     return writer.start()
 
 
+def _erased_keys(spark: SparkSession, erasure_log: str | None) -> DataFrame | None:
+    if not erasure_log:
+        return None
+    try:
+        return spark.read.parquet(erasure_log).select("numero_individu").distinct()
+    except Exception:
+        return None
+
+
 def payment_flags(changes: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Type-domain, per-type cap and positivity flags of decoded payment changes."""
     amount = F.col("montant_prestation")

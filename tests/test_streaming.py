@@ -54,3 +54,43 @@ def test_read_changes_accepts_a_single_file(spark):
     q = read_changes(spark, one).writeStream.format("memory").queryName("one_file").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("one_file").count() == 4
+
+
+def test_erased_subjects_are_kept_out_of_bronze(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    write_files(spark, f"{base}/topic", 0, 2)
+    # made-up erasure log: the subject of every test image
+    spark.createDataFrame([("IND-1", None, 0)], "numero_individu string, requested_at timestamp, rows_removed bigint").write.parquet(f"{base}/log")
+    stream = spark.readStream.schema(cdc.MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base}/topic")
+    stream_to_bronze(stream, f"{base}/out", f"{base}/ck", available_now=True, erasure_log=f"{base}/log").awaitTermination()
+    assert read_bronze_table(spark, f"{base}/out/bronze_payment", bronze_ddl("bronze_payment")).count() == 0
+
+
+def test_stream_upsert_equals_batch_merge_after_restart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from audra.plans.ingest import merge_current_state
+    from audra.sources.storage import VersionedTable
+    from audra.sources.tables import read_table
+    from audra.streaming.changes import initial_state, upsert_current_state
+
+    base = tempfile.mkdtemp(prefix="run-")
+    messages = read_table(spark, sf001, "cdc_messages")
+    bronze = read_table(spark, sf001, "bronze_payment")
+    state = VersionedTable(spark, f"{base}/state")
+    state.replace(initial_state(bronze))
+
+    def run():
+        stream = spark.readStream.schema(cdc.MESSAGE_SCHEMA).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1)
+        upsert_current_state(stream.parquet(f"{base}/topic"), state, f"{base}/ck", available_now=True).awaitTermination()
+
+    messages.where(F.col("partition") == 0).write.parquet(f"{base}/topic/p0")
+    run()
+    for part in (1, 2):
+        messages.where(F.col("partition") == part).write.parquet(f"{base}/topic/p{part}")
+    run()  # restart from the checkpoint: only the new files are read
+    messages.where(F.col("partition") == 0).write.parquet(f"{base}/topic/p0-again")
+    run()  # a replay of already applied messages changes nothing
+    got = sorted(map(tuple, state.read().drop("_rank").collect()), key=repr)
+    want = sorted(map(tuple, merge_current_state(bronze, messages).collect()), key=repr)
+    assert got == want
