@@ -186,11 +186,14 @@ def ghost_household_rents(payments: DataFrame, memberships: DataFrame, contract:
         (F.col("type_prestation") == F.lit(contract.rent_type)) & F.col("numero_individu").isNotNull() & F.col("date_prestation").isNotNull()
     )
     pts = distinct_points(rents, "numero_individu", "date_prestation")
+    # "Latest start on or before the day" is a range join against periods
+    # that never end, so the hot-key split of day_profile applies.
     starts = memberships.where(F.col("date_debut").isNotNull()).select(
-        F.col("numero_individu").alias("_p"), F.col("date_debut").alias("_s"), F.col("numero_dossier").alias("_d")
+        "numero_individu", "numero_dossier", "date_debut", F.lit(contract.open_end).alias("_open")
     )
-    cond = (F.col("numero_individu") == F.col("_p")) & (F.col("_s") <= F.col("date_prestation"))
-    last = pts.join(starts, cond, "inner").groupBy("numero_individu", "date_prestation").agg(F.max(F.struct("_s", "_d"))["_d"].alias("numero_dossier"))
+    latest = F.max(F.struct("p_date_debut", "p_numero_dossier"))["p_numero_dossier"]
+    last = day_profile(pts, starts, "numero_individu", "date_prestation", "date_debut", "_open", [latest.alias("numero_dossier")])
+    last = last.where(F.col("numero_dossier").isNotNull())
     ends = memberships.where(F.col("numero_dossier").isNotNull()).groupBy("numero_dossier").agg(F.max("date_fin_normalisee").alias("household_end"))
     ghosts = last.join(ends, "numero_dossier").where(F.col("household_end") < F.col("date_prestation"))
     out = attach_profile(rents, ghosts, "numero_individu", "date_prestation")

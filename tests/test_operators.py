@@ -174,3 +174,17 @@ def test_many_hot_keys_use_a_join_and_give_the_same_pairs(spark, monkeypatch):
     plain = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=10**9)
     split = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=5)
     assert _rows(plain) == _rows(split) and len(_rows(plain)) > 0
+
+
+def test_fact_does_not_depend_on_partitioning(spark, sf001):
+    from audra.plans.gold import payment_fact
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = _rows(payment_fact(spark, sf001))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = _rows(payment_fact(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
