@@ -264,7 +264,10 @@ def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_allowance_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return allowance_repeats(_layers(spark, data_dir)[1])
+    """Reads only columns the fact copies from the silver payments, so it groups the payments directly."""
+    payments = Silver.from_folder(spark, data_dir).payments
+    allowances = payments.where(F.col("type_prestation") == F.lit(DEFAULT_CONTRACT.allowance_type))
+    return repeated_in_month(allowances, "numero_individu", "date_prestation", "nb_forfaits")
 
 
 def _calendar(spark: SparkSession) -> DataFrame:

@@ -13,7 +13,7 @@ from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions.columns import first_of_month
 from audra.operators.aggregate import largest_groups, next_point, repeated_in_month
 from audra.operators.temporal import attach_profile, day_profile, distinct_points, overlapping_periods
-from audra.plans.gold import Gold
+from audra.plans.gold import Gold, build_monthly_mart
 from audra.plans.silver import Silver, stage_memberships, stage_payments
 from audra.sources.tables import read_table
 
@@ -282,7 +282,7 @@ def flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis(_layers(spark, data_dir)[1].monthly)
+    return kpis(build_monthly_mart(Silver.from_folder(spark, data_dir).payments))
 
 
 def coverage_compliance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +299,7 @@ def duplicate_rents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heatmap(_layers(spark, data_dir)[1].monthly)
+    return heatmap(build_monthly_mart(Silver.from_folder(spark, data_dir).payments))
 
 
 def largest_households(spark: SparkSession, data_dir: str) -> DataFrame:
