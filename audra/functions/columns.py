@@ -102,6 +102,18 @@ def daily_rate(amount: ColumnOrName, start: ColumnOrName, end: ColumnOrName) ->
     return F.round(_col(amount) / days.cast("decimal(10,0)"), 2).cast("decimal(12,2)")
 
 
+def exact_sum(c: ColumnOrName, scale: int = 2, precision: int = 22) -> Column:
+    """Exact sum of a DECIMAL(p, ``scale``) column as DECIMAL(``precision``, ``scale``).
+
+    Sums the unscaled values as 64-bit integers (cents for scale 2), which
+    stays in the fast fixed-width aggregation buffer, then rescales; NULLs
+    are ignored and an all-NULL group gives NULL.  An overflow of the 64-bit
+    sum raises under ANSI mode instead of wrapping.
+    """
+    unscaled = (_col(c) * F.lit(10**scale)).cast("long")
+    return (F.sum(unscaled).cast(f"decimal({precision},0)") / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
+
+
 def first_of_month(d: ColumnOrName) -> Column:
     return F.trunc(_col(d), "month")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audra.contract import DEFAULT_CONTRACT, Contract
-from audra.functions.columns import first_of_month
+from audra.functions.columns import exact_sum, first_of_month
 from audra.operators.aggregate import largest_groups, next_point, repeated_in_month
 from audra.operators.temporal import attach_profile, day_profile, distinct_points, overlapping_periods
 from audra.plans.gold import Gold, build_monthly_mart
@@ -102,7 +102,7 @@ def after_death(fact: DataFrame, persons: DataFrame) -> DataFrame:
     """Per deceased person paid after death: count, total and first and last such payment."""
     paid = fact.where(F.col("is_verse_apres_deces")).groupBy("numero_individu").agg(
         F.count(F.lit(1)).alias("nb_payments"),
-        F.sum("montant_prestation").alias("total_after_death"),
+        exact_sum("montant_prestation").alias("total_after_death"),
         F.min("date_prestation").alias("first_payment"),
         F.max("date_prestation").alias("last_payment"),
     )
@@ -121,8 +121,8 @@ def cap_breaches(payments: DataFrame, contract: Contract = DEFAULT_CONTRACT) ->
     over = payments.where(F.col("is_montant_suspect")).withColumn("cap", cap.cast("decimal(12,2)"))
     return over.groupBy("type_prestation", "cap").agg(
         F.count(F.lit(1)).alias("nb_over"),
-        F.sum("montant_prestation").alias("total_amount"),
-        F.sum(F.col("montant_prestation") - F.col("cap")).cast("decimal(22,2)").alias("total_excess"),
+        exact_sum("montant_prestation").alias("total_amount"),
+        exact_sum(F.col("montant_prestation") - F.col("cap")).alias("total_excess"),
     )
 
 

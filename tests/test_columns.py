@@ -60,3 +60,11 @@ def test_surrogate_key_null_marker(spark):
 
 def test_domain_is_three_valued(spark):
     assert one(spark, "p string", [("B",), ("b",), (" C",), (None,)], X.in_domain("p", C.permit_types)) == [True, False, False, None]
+
+
+def test_exact_sum_matches_decimal_sum(spark):
+    rows = [("a", Decimal("0.01")), ("a", Decimal("-0.02")), ("a", None), ("b", None), ("c", Decimal("9999999999.99")), ("c", Decimal("9999999999.99"))]
+    df = spark.createDataFrame(rows, "k string, a decimal(12,2)")
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(X.exact_sum("a").alias("s")).collect()}
+    assert got == {"a": Decimal("-0.01"), "b": None, "c": Decimal("19999999999.98")}
+    assert df.groupBy("k").agg(X.exact_sum("a").alias("s")).schema["s"].dataType.simpleString() == "decimal(22,2)"
