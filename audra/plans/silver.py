@@ -7,6 +7,8 @@ of a data folder first.  Invalid values are flagged, never dropped.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,17 +177,47 @@ def unify_periods(memberships: DataFrame, permits: DataFrame) -> DataFrame:
 
 
 class Silver:
-    """The silver DataFrames of one build, derived lazily from bronze."""
+    """The silver DataFrames of one build, derived lazily from bronze.
+
+    Each layer is built on first use, so a job that needs only payments
+    neither reads nor plans the other tables.
+    """
 
-    def __init__(self, person: DataFrame, membership: DataFrame, permit: DataFrame, payment: DataFrame, contract: Contract):
+    def __init__(self, person, membership, permit, payment, contract: Contract):
         self.contract = contract
-        self.persons = stage_persons(person, contract)
-        self.memberships = stage_memberships(membership, contract)
-        self.permits = stage_permits(permit, contract)
-        self.payments = stage_payments(payment, contract)
-        # Raw payment versions: a superset of the silver (person, day) pairs.
-        self.raw_payments = payment
-        self.coverage = unify_periods(self.memberships, self.permits)
+        self._bronze = {"person": person, "membership": membership, "permit": permit, "payment": payment}
+
+    def _raw(self, name: str) -> DataFrame:
+        value = self._bronze[name]
+        if callable(value):
+            value = value()
+            self._bronze[name] = value
+        return value
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        return stage_persons(self._raw("person"), self.contract)
+
+    @cached_property
+    def memberships(self) -> DataFrame:
+        return stage_memberships(self._raw("membership"), self.contract)
+
+    @cached_property
+    def permits(self) -> DataFrame:
+        return stage_permits(self._raw("permit"), self.contract)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return stage_payments(self._raw("payment"), self.contract)
+
+    @cached_property
+    def raw_payments(self) -> DataFrame:
+        """Raw payment versions: a superset of the silver (person, day) pairs."""
+        return self._raw("payment")
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        return unify_periods(self.memberships, self.permits)
 
     @classmethod
     def from_stored(
@@ -194,19 +226,17 @@ class Silver:
         """Silver read back from stored tables, so later steps do not recompute the lineage."""
         s = cls.__new__(cls)
         s.contract = contract
-        s.persons, s.memberships, s.permits, s.payments, s.coverage = persons, memberships, permits, payments, coverage
-        s.raw_payments = payments
+        s.__dict__.update(persons=persons, memberships=memberships, permits=permits, payments=payments, coverage=coverage, raw_payments=payments)
         return s
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> "Silver":
-        return cls(
-            read_table(spark, data_dir, "bronze_person"),
-            read_table(spark, data_dir, "bronze_membership"),
-            read_table(spark, data_dir, "bronze_permit"),
-            read_table(spark, data_dir, "bronze_payment"),
-            contract,
-        )
+        """Silver over the bronze tables of a folder; each table is read when first needed."""
+
+        def reader(name: str):
+            return lambda: read_table(spark, data_dir, name)
+
+        return cls(reader("bronze_person"), reader("bronze_membership"), reader("bronze_permit"), reader("bronze_payment"), contract)
 
 
 def silver_persons(spark: SparkSession, data_dir: str) -> DataFrame:
