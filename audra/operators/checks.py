@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audra.functions.columns import utc_date, utc_timestamp
+from audra.functions.columns import utc_date
 
 
 def _as_text(c: Column) -> Column:
@@ -227,7 +227,3 @@ def reconcile_counts(source: DataFrame, target: DataFrame, tolerance: float) ->
         F.when(F.col("nb_bronze") > 0, lost / F.col("nb_bronze")).cast("double").alias("loss_ratio"),
         (lost > F.lit(tolerance) * F.col("nb_bronze")).alias("is_failing"),
     )
-
-
-def as_of_timestamp(as_of: dt.date) -> Column:
-    return utc_timestamp(as_of)

@@ -16,7 +16,7 @@ from audra.functions.columns import utc_timestamp
 from audra.operators.dedup import dedup_latest
 from audra.sources import cdc
 from audra.sources.storage import VersionedTable
-from audra.sources.tables import BRONZE_DDL, SOURCE_COLUMNS, read_table
+from audra.sources.tables import SOURCE_COLUMNS, read_table
 
 PAYMENT_COLUMNS = SOURCE_COLUMNS["bronze_payment"]
 PAYMENT_VALUES = PAYMENT_COLUMNS[1:]

@@ -7,7 +7,6 @@ the failing rows and one history row per check, and raises on an error.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.operators import checks as K
 from audra.operators.aggregate import repeated_in_month
 from audra.operators.temporal import overlapping_periods
-from audra.plans.gold import FACT_SCHEMA, Gold, build_calendar
+from audra.plans.gold import Gold, build_calendar
 from audra.plans.silver import Silver, stage_memberships, stage_payments, stage_permits
 from audra.sources.tables import BRONZE_TABLES, read_table
 

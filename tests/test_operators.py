@@ -188,3 +188,21 @@ def test_fact_does_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_attribute_period_and_flag_covered(spark):
+    from audra.operators.temporal import attribute_period, flag_covered
+
+    d = dt.date
+    facts = spark.createDataFrame(
+        [("f1", "A", d(2024, 1, 5)), ("f2", "A", d(2024, 1, 5)), ("f3", "A", d(2023, 1, 1)), ("f4", None, d(2024, 1, 5)), ("f5", "B", None)],
+        "fid string, k string, at date",
+    )
+    periods = spark.createDataFrame(
+        [("A", d(2020, 1, 1), d(9999, 12, 31), "H1"), ("A", d(2024, 1, 1), d(2024, 1, 31), "H2"), ("A", d(2024, 1, 1), d(2024, 1, 31), "H0")],
+        "k string, s date, e date, h string",
+    )
+    got = {r["fid"]: r["h"] for r in attribute_period(facts, periods, "k", "at", "s", "e", "h", "h").collect()}
+    assert got == {"f1": "H2", "f2": "H2", "f3": "H1", "f4": None, "f5": None}
+    cov = {r["fid"]: r["covered"] for r in flag_covered(facts, periods, "k", "at", "s", "e", "covered").collect()}
+    assert cov == {"f1": True, "f2": True, "f3": True, "f4": False, "f5": False}
