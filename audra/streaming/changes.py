@@ -172,10 +172,12 @@ def upsert_current_state(stream: DataFrame, state: VersionedTable, checkpoint: s
     A change replaces a row only when it ranks higher (timestamp, partition,
     offset); the merge is a max per id, so replays and duplicates leave the
     state unchanged and late messages never overwrite newer ones.  Each
-    micro-batch publishes a complete new state version.
+    micro-batch with payment changes publishes a complete new state version.
     """
     def merge(batch: DataFrame, epoch_id: int) -> None:
         images = cdc.row_images(batch, "bronze_payment").where(F.col("id").isNotNull())
+        if images.isEmpty():
+            return  # nothing to merge: the published state stays as it is
         changes = images.select(
             *PAYMENT_COLUMNS,
             F.struct(
