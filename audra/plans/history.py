@@ -70,13 +70,16 @@ def permit_as_of_payment(payments: DataFrame, history: DataFrame, points_from: D
 
 
 def permit_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 permit history replayed over every 4-hourly snapshot run of the ingestion period."""
     return permit_history(read_table(spark, data_dir, "bronze_permit"))
 
 
 def permit_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of permit type between consecutive versions of the replayed history."""
     return permit_transitions(permit_history(read_table(spark, data_dir, "bronze_permit")))
 
 
 def permit_at_payment_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each silver payment, the permit version on record at midnight UTC of its payment day."""
     raw = read_table(spark, data_dir, "bronze_payment")
     return permit_as_of_payment(stage_payments(raw), permit_history(read_table(spark, data_dir, "bronze_permit")), points_from=raw)

@@ -150,12 +150,15 @@ def replace_load(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
 
 
 def change_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed change rows (operation, source commit time, row image) of every readable payment message."""
     return cdc.decode_payment_changes(read_table(spark, data_dir, "cdc_messages"))
 
 
 def unparsable_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change messages whose value is not one complete JSON object, kept apart for inspection."""
     return cdc.unparsable(read_table(spark, data_dir, "cdc_messages"))
 
 
 def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per payment id: the newest version across batch-loaded bronze rows and change messages."""
     return merge_current_state(read_table(spark, data_dir, "bronze_payment"), read_table(spark, data_dir, "cdc_messages"))

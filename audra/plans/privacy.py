@@ -44,19 +44,23 @@ def forget_subjects(
 
 
 def erasure_residue_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each bronze table that still refer to a requested person (empty after erasure)."""
     tables = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     return P.residue(tables, read_table(spark, data_dir, "erasure_requests"))
 
 
 def erased_subject_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change messages that would bring an erased person back after the request."""
     return P.replays_of_erased(read_table(spark, data_dir, "cdc_messages"), read_table(spark, data_dir, "erasure_requests"))
 
 
 def recent_access_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five latest entries of the build access log."""
     return P.recent(read_table(spark, data_dir, "access_log"), 5)
 
 
 def recent_pii_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five latest build runs that exposed personal data."""
     return P.recent(read_table(spark, data_dir, "access_log"), 5, only_exposed=True)
 
 

@@ -243,21 +243,25 @@ def _layers(spark: SparkSession, data_dir: str, shared: bool = False) -> tuple[S
 
 
 def membership_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of overlapping membership periods of one person (a shared day overlaps)."""
     m = stage_memberships(read_table(spark, data_dir, "bronze_membership"))
     return overlapping_periods(m, "numero_individu", "date_debut", "date_fin_normalisee")
 
 
 def permit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of overlapping permit periods of one person, valid or not."""
     p = stage_permits(read_table(spark, data_dir, "bronze_permit"))
     return overlapping_periods(p, "numero_individu", "date_debut", "date_fin_normalisee")
 
 
 def payment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per beneficiary key unknown to the silver persons; a NULL key counts as unknown."""
     s = Silver.from_folder(spark, data_dir)
     return K.orphans(s.payments, s.persons, "numero_individu")
 
 
 def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bronze payment rows against fact rows; fails when more than the tolerated share is lost."""
     g = _layers(spark, data_dir)[1]
     return K.reconcile_counts(read_table(spark, data_dir, "bronze_payment"), g.fact, DEFAULT_CONTRACT.reconciliation_tolerance)
 
@@ -275,50 +279,60 @@ def _calendar(spark: SparkSession) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every column declared not null across bronze, silver and gold."""
     s, g = _layers(spark, data_dir, shared=True)
     return null_violations(read_table(spark, data_dir, "bronze_payment"), s, g, _calendar(spark))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values seen more than once in columns declared unique."""
     s, g = _layers(spark, data_dir, shared=True)
     return unique_violations(read_table(spark, data_dir, "bronze_person"), read_table(spark, data_dir, "bronze_payment"), s, g, _calendar(spark))
 
 
 def composite_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated combinations of columns declared unique together."""
     g = _layers(spark, data_dir, shared=True)[1]
     return composite_violations(read_table(spark, data_dir, "bronze_membership"), read_table(spark, data_dir, "bronze_permit"), g)
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside each flag's or category's accepted set, with their row counts."""
     s, g = _layers(spark, data_dir, shared=True)
     return accepted_value_violations_of(s, g)
 
 
 def domain_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver permits and payments whose type lies outside the contract domain."""
     return domain_rows(stage_permits(read_table(spark, data_dir, "bronze_permit")), stage_payments(read_table(spark, data_dir, "bronze_payment")))
 
 
 def non_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver payments whose amount is zero or negative."""
     return non_positive(stage_payments(read_table(spark, data_dir, "bronze_payment")))
 
 
 def minimum_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each bronze table against its contractual minimum."""
     tables = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     return K.row_count_check(tables, DEFAULT_CONTRACT.minimums)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of each bronze table's newest ingestion stamp, graded pass, warn or error."""
     c = DEFAULT_CONTRACT
     tables = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     return K.freshness(tables, "_ingested_at", c.as_of_ts, c.freshness_warn_hours, c.freshness_error_hours)
 
 
 def ingestion_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose ingested payment rows depart from the two previous weeks."""
     c = DEFAULT_CONTRACT
     return K.volume_anomalies(read_table(spark, data_dir, "bronze_payment"), "_ingested_at", (), c.volume_history_days, c.volume_z)
 
 
 def payment_type_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume anomalies of ingested payment rows per payment type."""
     c = DEFAULT_CONTRACT
     return K.volume_anomalies(read_table(spark, data_dir, "bronze_payment"), "_ingested_at", ("type_prestation",), c.volume_history_days, c.volume_z)
 
@@ -330,14 +344,17 @@ def learned_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns added, removed or retyped between consecutive schema captures."""
     return K.schema_drift(read_table(spark, data_dir, "column_inventory"))
 
 
 def gold_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between each captured schema of the gold fact and its declaration."""
     return K.schema_contract(read_table(spark, data_dir, "column_inventory"), "gold", "payment_fact", FACT_DECLARED_TYPES)
 
 
 def forbidden_gold_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal-data column names found in gold tables, ignoring case."""
     return K.forbidden_columns(read_table(spark, data_dir, "column_inventory"), "gold", DEFAULT_CONTRACT.forbidden_gold_columns)
 
 

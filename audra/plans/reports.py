@@ -274,70 +274,86 @@ def _layers(spark: SparkSession, data_dir: str, shared: bool = False) -> tuple[S
 
 
 def uncovered_payments_by_household(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments made without coverage on the payment day, with the household attributed."""
     return uncovered_payments(_layers(spark, data_dir)[1].fact)
 
 
 def flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review list of payments that are uncovered or carry a senior, age-band, after-death or permit alert."""
     return flagged(_layers(spark, data_dir)[1].fact)
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total paid per month, overall and per contract payment type."""
     return kpis(build_monthly_mart(Silver.from_folder(spark, data_dir).payments))
 
 
 def coverage_compliance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of payments made while the beneficiary had coverage."""
     return compliance(_layers(spark, data_dir)[1].fact)
 
 
 def alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raised alert of six families, per payment or per person-month over the cap."""
     g = _layers(spark, data_dir, shared=True)[1]
     return alerts(g.fact, g.monthly)
 
 
 def duplicate_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households paid rent more than once in the same month."""
     return duplicate_rent_months(_layers(spark, data_dir)[1].rents)
 
 
 def spend_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per person and year, one column per month."""
     return heatmap(build_monthly_mart(Silver.from_folder(spark, data_dir).payments))
 
 
 def largest_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten households with the most distinct members."""
     return largest_groups(stage_memberships(read_table(spark, data_dir, "bronze_membership")), "numero_dossier", "numero_individu", 10)
 
 
 def post_death_overpayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts paid after death, per deceased beneficiary."""
     s, g = _layers(spark, data_dir)
     return after_death(g.fact, s.persons)
 
 
 def cap_breaches_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capped payment type, the payments above the cap and the total excess."""
     return cap_breaches(stage_payments(read_table(spark, data_dir, "bronze_payment")))
 
 
 def retention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags payments older than the legal retention period; no row is removed."""
     return retention(_layers(spark, data_dir)[1].fact)
 
 
 def approx_monthly_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact payments and an approximate count of distinct beneficiaries per month."""
     return monthly_beneficiaries(stage_payments(read_table(spark, data_dir, "bronze_payment")))
 
 
 def amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per valid payment type."""
     return amount_quantiles(stage_payments(read_table(spark, data_dir, "bronze_payment")))
 
 
 def advance_without_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pension advances not followed by another payment to the person within six months."""
     return advances_without_follow_up(stage_payments(read_table(spark, data_dir, "bronze_payment")))
 
 
 def ghost_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent paid while every membership of the payer's last household had ended."""
     return ghost_household_rents(
         stage_payments(read_table(spark, data_dir, "bronze_payment")), stage_memberships(read_table(spark, data_dir, "bronze_membership"))
     )
 
 
 def rule_audit_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One anomaly count per audited business rule, fifteen rows, zeros included."""
     s, g = _layers(spark, data_dir, shared=True)
     return dashboard(s, g)
 

@@ -240,22 +240,27 @@ class Silver:
 
 
 def silver_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver person: latest version per person key, recoded, flagged and masked for the default role."""
     return stage_persons(read_table(spark, data_dir, "bronze_person"))
 
 
 def silver_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver membership: latest version per (household, person, start) with normalised end and activity."""
     return stage_memberships(read_table(spark, data_dir, "bronze_membership"))
 
 
 def silver_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver permit: latest version per (person, permit, start) with activity and validity flags."""
     return stage_permits(read_table(spark, data_dir, "bronze_permit"))
 
 
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver payment: latest version per payment id with type-domain and cap flags."""
     return stage_payments(read_table(spark, data_dir, "bronze_payment"))
 
 
 def coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every membership period plus every valid permit period, the periods that entitle a person to aid."""
     return unify_periods(
         stage_memberships(read_table(spark, data_dir, "bronze_membership")),
         stage_permits(read_table(spark, data_dir, "bronze_permit")),

@@ -65,4 +65,5 @@ class Bronze:
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> Bronze:
+    """The four bronze tables of a folder."""
     return Bronze(*(read_table(spark, data_dir, t) for t in BRONZE_TABLES))
