@@ -124,13 +124,15 @@ def attribute_period(
     end: str,
     value: str,
     out: str,
+    points_from: DataFrame | None = None,
 ) -> DataFrame:
     """As-of attribution: the ``value`` of the period containing ``at`` with the latest start.
 
     Ties on the start go to the greatest ``value``; no period gives NULL, and a
-    fact never fans out.
+    fact never fans out.  ``points_from`` may be any cheaper superset of the
+    facts' (key, day) pairs.
     """
-    pts = distinct_points(facts, key, at)
+    pts = distinct_points(facts if points_from is None else points_from, key, at)
     # Unmatched points carry a struct of NULLs, which every real match outranks.
     best = F.max(F.struct(F.col(f"p_{start}"), F.col(f"p_{value}")))
     prof = day_profile(pts, periods.select(key, start, end, value), key, at, start, end, [best.getField(f"p_{value}").alias(out)])

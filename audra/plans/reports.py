@@ -13,7 +13,7 @@ from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions.columns import exact_sum, first_of_month
 from audra.operators.aggregate import largest_groups, next_point, repeated_in_month
 from audra.operators.temporal import attach_profile, day_profile, distinct_points, overlapping_periods
-from audra.plans.gold import Gold, build_monthly_mart
+from audra.plans.gold import Gold, build_household_rent, build_monthly_mart, rent_payments
 from audra.plans.silver import Silver, stage_memberships, stage_payments
 from audra.sources.tables import read_table
 
@@ -301,7 +301,7 @@ def alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households paid rent more than once in the same month."""
-    return duplicate_rent_months(_layers(spark, data_dir)[1].rents)
+    return duplicate_rent_months(build_household_rent(rent_payments(Silver.from_folder(spark, data_dir))))
 
 
 def spend_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
