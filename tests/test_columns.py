@@ -68,3 +68,9 @@ def test_exact_sum_matches_decimal_sum(spark):
     got = {r["k"]: r["s"] for r in df.groupBy("k").agg(X.exact_sum("a").alias("s")).collect()}
     assert got == {"a": Decimal("-0.01"), "b": None, "c": Decimal("19999999999.98")}
     assert df.groupBy("k").agg(X.exact_sum("a").alias("s")).schema["s"].dataType.simpleString() == "decimal(22,2)"
+
+
+def test_age_band_birthdays(spark):
+    rows = [(dt.date(2000, 5, 10), dt.date(2018, 5, 9)), (dt.date(2000, 5, 10), dt.date(2018, 5, 10)), (dt.date(2000, 5, 10), dt.date(2026, 5, 9)),
+            (dt.date(2000, 5, 10), dt.date(2026, 5, 10)), (dt.date(1960, 5, 10), dt.date(2025, 5, 9)), (dt.date(1960, 5, 10), dt.date(2025, 5, 10))]
+    assert one(spark, "b date, a date", rows, X.age_in_years("b", F.col("a"))) == [17, 18, 25, 26, 64, 65]
