@@ -17,7 +17,8 @@ from audra.operators import checks as K
 from audra.operators.aggregate import repeated_in_month
 from audra.operators.temporal import overlapping_periods
 from audra.plans.gold import Gold, build_calendar
-from audra.plans.silver import Silver, stage_memberships, stage_payments, stage_permits
+from audra.plans.silver import Silver, stage_memberships, stage_payments, stage_permits, unify_periods
+from audra.session import cut_lineage
 from audra.sources.tables import BRONZE_TABLES, read_table
 
 # Declared column types of the gold fact, as the catalog names them.
@@ -157,7 +158,12 @@ def declared_checks(
     read them instead of deriving them again from bronze.
     """
     if silver is None:
-        silver = Silver(bronze["bronze_person"], bronze["bronze_membership"], bronze["bronze_permit"], bronze["bronze_payment"], contract)
+        # Each silver layer feeds several checks: write each once and read it back.
+        derived = Silver(bronze["bronze_person"], bronze["bronze_membership"], bronze["bronze_permit"], bronze["bronze_payment"], contract)
+        memberships, permits = cut_lineage(derived.memberships), cut_lineage(derived.permits)
+        silver = Silver.from_stored(
+            cut_lineage(derived.persons), memberships, permits, cut_lineage(derived.payments), unify_periods(memberships, permits), contract
+        ).with_raw_payments(bronze["bronze_payment"])
     if gold is None:
         gold = Gold(silver, shared=True)
     calendar = build_calendar(spark, contract.calendar_start, contract.as_of)

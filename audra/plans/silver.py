@@ -229,6 +229,11 @@ class Silver:
         s.__dict__.update(persons=persons, memberships=memberships, permits=permits, payments=payments, coverage=coverage, raw_payments=payments)
         return s
 
+    def with_raw_payments(self, raw: DataFrame) -> "Silver":
+        """Use ``raw`` (a superset of the payments' person-day pairs) as the cheap source of fact points."""
+        self.__dict__["raw_payments"] = raw
+        return self
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, contract: Contract = DEFAULT_CONTRACT) -> "Silver":
         """Silver over the bronze tables of a folder; each table is read when first needed."""

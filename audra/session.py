@@ -34,20 +34,21 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and continue from the written files.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan, so
-    it is computed once instead of once per branch, and so that a lost
-    executor does not recompute the whole lineage.  Without a checkpoint
-    folder the DataFrame is returned unchanged (recomputed per branch).
+    it is computed once instead of once per branch, and a lost executor does
+    not recompute the whole lineage.  A columnar write computes the plan once
+    (a reliable RDD checkpoint would compute it twice and serialise rows).
+    Without a shared folder the DataFrame is returned unchanged.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    try:
+        folder = run_folder(spark, "intermediate")
+    except RuntimeError:
+        return df
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
