@@ -125,8 +125,8 @@ def run_build(
         aggregates = {}
         for name, df in (("monthly_person_mart", build_monthly_mart(fact, contract)), ("household_rent_monthly", build_household_rent(fact, contract))):
             t = VersionedTable(spark, f"{root}/gold/{name}")
-            t.replace(df)
-            aggregates[name] = t.read()
+            t.replace(df, partition_by=("mois",))
+            aggregates[name] = t.read().select(*df.columns)
             done(name, "pass", aggregates[name].count())
         stored_gold = Gold.from_stored(fact, aggregates["monthly_person_mart"], aggregates["household_rent_monthly"], contract)
 

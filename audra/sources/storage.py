@@ -78,10 +78,17 @@ class VersionedTable:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.path}/versions/{v}")
 
-    def stage(self, df: DataFrame, version: str | None = None) -> str:
-        """Write ``df`` as a new, not yet visible version; returns its name."""
+    def stage(self, df: DataFrame, version: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
+        """Write ``df`` as a new, not yet visible version; returns its name.
+
+        ``partition_by`` columns become folders, so readers filtering on them
+        prune whole partitions.
+        """
         version = version or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("overwrite").parquet(f"{self.path}/versions/{version}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/versions/{version}")
         return version
 
     def publish(self, version: str) -> None:
@@ -99,8 +106,8 @@ class VersionedTable:
             return None
         return rows[0][0] if rows else None
 
-    def replace(self, df: DataFrame) -> str:
+    def replace(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Write a complete new version, then switch readers to it."""
-        v = self.stage(df)
+        v = self.stage(df, partition_by=partition_by)
         self.publish(v)
         return v

@@ -48,3 +48,17 @@ def test_build_logs_access_even_when_a_step_fails(spark, sf0001, monkeypatch):
         build.run_build(spark, sf0001, f"{root}/failed", invocation_id="run-failed", role="dpo")
     log = spark.read.parquet(f"{root}/failed/access_log").where(F.col("invocation_id") == "run-failed").collect()
     assert len(log) == 1 and log[0]["pii_exposees"] is True
+
+
+def test_monthly_aggregates_are_stored_by_month(spark, sf0001):
+    import os
+
+    root = tempfile.mkdtemp(prefix="run-")
+    build.run_build(spark, sf0001, root, invocation_id="run-months")
+    table = VersionedTable(spark, f"{root}/gold/monthly_person_mart")
+    folder = f"{root}/gold/monthly_person_mart/versions/{table.current_version()}"
+    assert any(name.startswith("mois=") for name in os.listdir(folder))
+    expected = sorted(map(tuple, build.build_monthly_mart(Gold(Silver.from_folder(spark, sf0001)).fact).collect()), key=repr)
+    stored = table.read()
+    cols = [c for c in build.build_monthly_mart(Gold(Silver.from_folder(spark, sf0001)).fact).columns]
+    assert sorted(map(tuple, stored.select(*cols).collect()), key=repr) == expected
