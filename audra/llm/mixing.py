@@ -127,12 +127,12 @@ def _join_source(left: DataFrame, right: DataFrame, also: Column | None = None,
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """The mixed corpus: every copy that the mix takes, with the columns of ``docs``, shuffled within its shard."""
-    sized = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != "size"), word_count("text").alias("size"))
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"))
     drawn = draw_counts(sized, weights, shards, seed)
-    copies = drawn.select("document", F.posexplode("shards").alias("copy", "shard"))
-    order = F.xxhash64(F.lit(seed + 1), F.col("document.doc_id").cast("string"), "copy")
+    copies = drawn.select(F.col("document.row").alias("row"), F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64(F.lit(seed + 1), F.col("row.doc_id").cast("string"), "copy")
     mixed = copies.withColumn("order", order).repartition("shard").sortWithinPartitions("shard", "order")
-    return mixed.select(*(F.col(f"document.`{c}`") for c in docs.columns if c != "size"))
+    return mixed.select("row.*")
 
 
 def word_count(text: str) -> Column:
