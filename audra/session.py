@@ -40,13 +40,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     it is computed once instead of once per branch, and a lost executor does
     not recompute the whole lineage.  A columnar write computes the plan once
     (a reliable RDD checkpoint would compute it twice and serialise rows).
-    Without a shared folder the DataFrame is returned unchanged.
+    Raises RuntimeError where the session names no shared folder.
     """
     spark = df.sparkSession
-    try:
-        folder = run_folder(spark, "intermediate")
-    except RuntimeError:
-        return df
+    folder = run_folder(spark, "intermediate")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
