@@ -3,13 +3,14 @@
 Each document's shingles are ordered from rare to common.  If two documents are
 similar, the first ``n - t + 1`` shingles of both share one, where ``t`` is the
 least overlap a document of ``n`` shingles needs; with a prefix that is ``k - 1``
-longer they share ``k``.  A document whose prefix would meet many others takes a
-larger ``k``: it sends a few more shingles and is only verified against documents
-that share ``k`` of them (the smaller ``k`` of a pair counts).
+longer they share ``k``.  ``k`` follows the number of shingles that a prefix is
+expected to share with other documents by chance.  Requiring ``k`` matches lets a
+document leave out its ``k - 1`` commonest shingles when it looks for others, so
+chance matches rarely lead to a candidate, and no similar pair is lost.
 
 Groups of copies are not expanded into pairs.  In each group of documents that
-share a shingle, all are first verified against its most central document;
-afterwards only pairs that are not connected yet are looked at.
+share a shingle, all are verified against one central document at a time, in a
+few rounds; afterwards only pairs that are still not connected are looked at.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from audra.sources.tables import read_table
 
 WORDS = 4
 PERCENT = 85
-MOST_SHARED = 8
+# Share of a prefix expected to recur elsewhere by chance, per doubling of the corpus.
+CHANCE = 1 / 128
+# Rounds in which groups are compared with one of their documents.
+ROUNDS = 2
 # Counters of the frequency sketch, which orders shingles; its size does not depend on the corpus.
 SKETCH_BITS = 22
 SKETCH_PARTS = 64
@@ -45,8 +49,11 @@ def shingle_sets(texts: Texts, words: int = WORDS) -> Iterator[np.ndarray]:
         yield np.unique(runs[a : b - words + 1]) if b - a >= words else hash_runs(hashes[a:b], b - a) if b > a else runs[:0]
 
 
-def shingle_grades(texts: DataFrame, words: int = WORDS) -> np.ndarray:
-    """For each leading SKETCH_BITS of a shingle hash, the bit length of how far its count exceeds the usual load."""
+def shingle_grades(texts: DataFrame, words: int = WORDS) -> tuple[np.ndarray, float]:
+    """For each leading SKETCH_BITS of a shingle hash, the bit length of how far its count exceeds the usual load.
+
+    Also the share of a prefix that is expected to recur by chance.
+    """
     part_size = (1 << SKETCH_BITS) // SKETCH_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,21 +77,26 @@ def shingle_grades(texts: DataFrame, words: int = WORDS) -> np.ndarray:
     for row in texts.mapInArrow(count, schema).repartition(SKETCH_PARTS, "part").mapInArrow(add, schema).toLocalIterator():
         sums[row.part] = np.frombuffer(row.counts, np.uint64)
     over = np.maximum(sums.ravel().astype(np.int64) - int(2 * sums.mean()), 0)
-    return np.ceil(np.log2(over + 1)).astype(np.uint8)
+    return np.ceil(np.log2(over + 1)).astype(np.uint8), CHANCE * float(np.log2(sums.sum() + 1))
+
+
+def required(n: int, chance: float, percent: int = PERCENT) -> int:
+    """How many prefix shingles a similar document must share; never falls as ``n`` grows."""
+    return min(1 + int(chance * (n - least_overlap(n, percent) + 1)), least_overlap(n, percent))
 
 
-def prefix(shingles: np.ndarray, grades: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
-    """The shingles by which a document looks for others, and how many of them a similar one must share."""
+def least_overlap(n: int, percent: int = PERCENT) -> int:
+    return -(-percent * n // 100)
+
+
+def prefix(shingles: np.ndarray, grades: np.ndarray, chance: float, percent: int = PERCENT) -> np.ndarray:
+    """The shingles by which a document looks for others, rare ones first."""
     n = len(shingles)
     if not n:
-        return shingles, 0
-    least = -(-percent * n // 100)
+        return shingles
     grade = grades[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
     order = np.sort((grade.astype(np.uint64) << np.uint64(58)) | (shingles >> np.uint64(6)))
-    first = (order[: n - least + 1] >> np.uint64(58)).astype(np.int64)
-    cost = int(len(first) // 4 + (2.0 ** first[first > 0]).sum())
-    shared = min(1 + cost.bit_length() // 2, MOST_SHARED, least)
-    return order[: n - least + shared], shared
+    return order[: n - least_overlap(n, percent) + required(n, chance, percent)]
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
@@ -148,21 +160,21 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     Rows that share an id are one node; a null id has no links and component null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary").alias("text"))
-    grades = shingle_grades(texts.select("text"), words)
+    grades, chance = shingle_grades(texts.select("text"), words)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in slices(batches):
-            sizes, shared, sent = [], [], []
-            for shingles in shingle_sets(part, words):
-                first, k = prefix(shingles, grades, percent)
-                sizes.append(len(shingles))
-                shared.append(k)
-                sent.append(first)
+            sets = list(shingle_sets(part, words))
+            sizes = [len(x) for x in sets]
+            sent = [prefix(x, grades, chance, percent) for x in sets]
+            shared = [required(n, chance, percent) for n in sizes]
+            # Similar documents may be smaller and then require fewer matches.
+            spare = [max(0, required(least_overlap(n, percent), chance, percent) - 1) for n in sizes]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in sent])]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sent).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(sizes, pa.int64()), pa.array(shared, pa.int32()), keys], ["doc", "n", "shared", "keys"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(sizes, pa.int64()), pa.array(shared, pa.int32()), pa.array(spare, pa.int32()), keys], ["doc", "n", "shared", "spare", "keys"])
 
-    sent = cut_lineage(texts.mapInArrow(send, "doc long, n long, shared int, keys array<long>"))
+    sent = cut_lineage(texts.mapInArrow(send, "doc long, n long, shared int, spare int, keys array<long>"))
     edges = find_links(sent.filter("doc IS NOT NULL"), texts, words, percent)
     found = components(edges)
     return sent.join(found, F.col("doc") == F.col("node"), "left").select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
@@ -170,33 +182,44 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 def find_links(sent: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links (a, b) to connect every two documents that links connect."""
+    spark = sent.sparkSession
     close = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     by_key = Window.partitionBy("key")
-    met = sent.select(F.explode("keys").alias("key"), "doc", "n", "shared")
-    met = cut_lineage(met.withColumn("others", F.min("doc").over(by_key) != F.max("doc").over(by_key)).filter("others").drop("others"))
-    # The document with most shared keys is the likeliest original of a group of copies.
-    met = met.join(met.groupBy("doc").agg(F.count("*").alias("hits")), "doc")
-    center = F.max(F.struct("hits", (-F.col("doc")).alias("minus"), "n", "shared")).over(by_key)
-    met = cut_lineage(met.withColumn("center", center).select("key", "doc", "n", "shared", (-F.col("center.minus")).alias("center"), F.col("center.n").alias("center_n"), F.col("center.shared").alias("center_shared")))
-    enough = F.count("*") >= F.min("least")
-    stars = met.filter((F.col("doc") != F.col("center")) & close(F.col("n"), F.col("center_n"))).withColumn("least", F.least("shared", "center_shared"))
-    stars = stars.groupBy("center", "doc").agg(enough.alias("enough")).filter("enough").drop("enough")
-    stars = cut_lineage(stars)
-
-    first = cut_lineage(verify(stars, texts, words, percent).select(F.col("center").alias("a"), F.col("doc").alias("b")))
-    connected = components(first)
-    placed = met.join(connected, F.col("doc") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc")).drop("node")
-    middle = connected.select(F.col("node").alias("center"), F.col("component").alias("center_component"))
-    placed = placed.join(middle, "center", "left").withColumn("center_component", F.coalesce("center_component", "center"))
-    placed = cut_lineage(placed.select("key", "doc", "n", "shared", "component", (F.col("component") != F.col("center_component")).alias("apart")))
-    left, right = placed.filter("apart"), placed.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc", "n", "shared", "component", "apart")))
-    pairs = left.join(right, "key").filter((F.col("component") != F.col("other_component")) & close(F.col("n"), F.col("other_n")))
-    pairs = pairs.filter(~F.col("other_apart") | (F.col("doc") < F.col("other_doc")))
-    pairs = pairs.select(F.greatest("doc", "other_doc").alias("doc"), F.least("doc", "other_doc").alias("center"), F.least("shared", "other_shared").alias("least"))
-    pairs = pairs.groupBy("center", "doc").agg(enough.alias("enough")).filter("enough").drop("enough")
-    pairs = pairs.join(stars, ["center", "doc"], "left_anti")
-    rest = verify(pairs, texts, words, percent).select(F.col("center").alias("a"), F.col("doc").alias("b"))
-    return first.union(rest)
+    met = sent.select(F.explode("keys").alias("key"), "doc", "n", "shared", "spare").withColumn("times", F.count("*").over(by_key)).filter("times > 1")
+    commonest = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("times"), "key"))
+    met = cut_lineage(met.withColumn("rank", commonest))
+    lists = cut_lineage(met.groupBy("doc").agg(F.collect_list("key").alias("keys"), F.max("n").alias("n"), F.max("shared").alias("shared")))
+    used = met.filter("rank > spare").select("key", "doc", F.count("*").over(Window.partitionBy("doc")).alias("hits"))
+    used = cut_lineage(used.withColumn("times", F.count("*").over(by_key)).filter("times > 1").drop("times"))
+    held = cut_lineage(texts.join(used.select("doc").distinct(), "doc", "left_semi"))
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        """Of ``pairs`` (center, doc), those of like size that share as many prefix shingles as they must."""
+        of = lists.select(F.col("doc").alias("center"), F.col("keys").alias("keys2"), F.col("n").alias("n2"), F.col("shared").alias("shared2"))
+        both = pairs.distinct().join(lists, "doc").join(of, "center").filter(close(F.col("n"), F.col("n2")))
+        return both.filter(F.size(F.array_intersect("keys", "keys2")) >= F.least("shared", "shared2")).select("center", "doc")
+
+    links = spark.createDataFrame([], "a long, b long")
+    component = spark.createDataFrame([], "node long, component long")
+    for number in range(ROUNDS + 1):
+        placed = used.join(component, F.col("doc") == F.col("node"), "left").select("key", "doc", "hits", F.coalesce("component", "doc").alias("component"))
+        # First the document with most matches, likely the original of its copies; then one at random.
+        rank = F.struct("hits", (-F.col("doc")).alias("tie")) if number == 0 else F.struct(F.xxhash64("key", "doc", F.lit(number)).alias("hits"), F.col("doc").alias("tie"))
+        center = F.max(F.struct(rank.alias("rank"), "doc", "component")).over(by_key)
+        placed = placed.withColumn("center", center).withColumn("apart", F.col("center.component") != F.col("component"))
+        if number < ROUNDS:
+            pairs = placed.filter("apart").select(F.col("center.doc").alias("center"), "doc")
+        else:
+            placed = cut_lineage(placed.select("key", "doc", "component", "apart"))
+            other = placed.select("key", F.col("doc").alias("center"), F.col("component").alias("component2"), F.col("apart").alias("apart2"))
+            met_apart = placed.filter("apart").join(other, "key").filter("component <> component2 AND (NOT apart2 OR doc < center)")
+            pairs = met_apart.select(F.greatest("doc", "center").alias("doc"), F.least("doc", "center").alias("center"))
+        found = cut_lineage(verify(candidates(pairs), held, words, percent).select(F.col("center").alias("a"), F.col("doc").alias("b")))
+        if not found.isEmpty():
+            links = links.union(found)
+            if number < ROUNDS:
+                component = components(links)
+    return links
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,9 +46,9 @@ def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Window minima of every text: hash, place (number of the group's first line) and the hashes of the lines around the group."""
+    """Window minima of every text: hash, words before and in the group, and words and hashes of the lines around it."""
     for rows, texts in slices(batches):
-        begins, ends, _, row = wrapped_lines(texts)
+        begins, ends, words, row = wrapped_lines(texts)
         if len(begins) < GROUP:
             continue
         lines = hash_spans(texts.data, begins, ends)
@@ -62,108 +62,83 @@ def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = np.lib.stride_tricks.sliding_window_view(ranks, WINDOW)
             kept[np.argmin(windows, axis=1) + np.arange(len(windows))] = True
         firsts = np.searchsorted(row, np.arange(len(texts.offsets) - 1))
-        alone = firsts[(firsts < n)]
+        alone = firsts[firsts < n]
         kept[alone] |= ~own[np.minimum(alone + 1, n - 1)] | (alone + 1 >= n)  # texts with one group only
         at = np.flatnonzero(kept & own)
-        padded = np.concatenate([[0], lines & np.uint64(0xFFFFFFFF), [0]]).astype(np.uint64)
-        around = (padded[at] << np.uint64(32)) | padded[at + GROUP + 1]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(groups[at].view(np.int64)),
-                rows.column("doc_id").take(pa.array(row[at])),
-                pa.array((at - firsts[row[at]]).astype(np.int32)),
-                pa.array(around.view(np.int64)),
-            ],
-            ["print", "doc_id", "place", "around"],
-        )
-
-
-def repeats(docs: DataFrame) -> DataFrame:
-    """Per document, its fingerprints that occur earlier in the corpus, with that first place and whether the lines around match."""
+        total = np.concatenate([[0], np.cumsum(words)])
+        start = total[at] - total[firsts[row[at]]]
+        # Lines around the group, as far as they belong to the same text.
+        before, after = np.maximum(at - 1, 0), np.minimum(at + GROUP, len(lines) - 1)
+        has_before, has_after = (at > 0) & (row[before] == row[at]), (at + GROUP < len(lines)) & (row[after] == row[at])
+        fields = {
+            "print": groups[at].view(np.int64),
+            "start": start.astype(np.int32),
+            "n": (total[at + GROUP] - total[at]).astype(np.int32),
+            "n_before": np.where(has_before, words[before], 0).astype(np.int32),
+            "n_after": np.where(has_after, words[after], 0).astype(np.int32),
+            "before": (lines[before] >> np.uint64(48)).astype(np.int16),
+            "after": (lines[after] >> np.uint64(48)).astype(np.int16),
+        }
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row[at])), *map(pa.array, fields.values())], ["doc_id", *fields])
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of at least MIN_WORDS words that occur earlier in the corpus: doc_id, first_id, start_word, n_words.
+
+    "Earlier" is by doc_id (null first) and place in the text.  Null and empty texts
+    have no runs.  Rows that share an id count as one document, so neither copy is the later one.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(fingerprints, "print long, doc_id long, place int, around long")
-    first = F.first_value(F.struct("doc_id", "place", "around")).over(Window.partitionBy("print").orderBy("doc_id", "place"))
-    same = lambda bits: bits(F.col("around")) == bits(F.col("first.around"))
-    later = found.withColumn("first", first).filter(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place") == F.col("first.place"))))
-    match = F.struct(
+    found = texts.mapInArrow(fingerprints, "doc_id long, print long, start int, n int, n_before int, n_after int, before short, after short")
+    # One column of details: the shuffle of all fingerprints is what this job spends most on.
+    details = F.struct("doc_id", "start", "n_before", "n_after", "before", "after")
+    first = F.first_value(details).over(Window.partitionBy("print").orderBy("doc_id", "start"))
+    later = found.withColumn("first", first).filter(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))))
+    extended = lambda side: F.when((F.col(side) == F.col(f"first.{side}")) & (F.col(f"n_{side}") == F.col(f"first.n_{side}")), F.col(f"n_{side}")).otherwise(0)
+    matches = later.select(
+        "doc_id",
         F.col("first.doc_id").alias("first_id"),
-        F.col("first.place").alias("first_place"),
-        "place",
-        same(lambda x: F.shiftrightunsigned(x, 32)).cast("int").alias("before"),
-        same(lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF))).cast("int").alias("after"),
+        (F.col("start") - F.col("first.start")).alias("shift"),
+        (F.col("start") - extended("before")).alias("begin"),
+        (F.col("start") + F.col("n") + extended("after")).alias("end"),
     )
-    return later.groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
-
-
-def runs(matches: dict[str, np.ndarray], words: np.ndarray) -> list[tuple[int, int, int]]:
-    """Long enough runs (first line, next line, number of the match) of one document's matches.
-
-    Matches with the same earlier document and the same distance lie on one run where their extended lines meet.
-    """
-    order = np.lexsort((matches["place"], matches["place"] - matches["first_place"], matches["first_id"]))
-    first_id, shift = matches["first_id"][order], (matches["place"] - matches["first_place"])[order]
-    begins = np.maximum(matches["place"][order] - matches["before"][order], 0)
-    ends = np.minimum(matches["place"][order] + GROUP + matches["after"][order], len(words))
-    new = np.ones(len(order), bool)
-    new[1:] = (first_id[1:] != first_id[:-1]) | (shift[1:] != shift[:-1]) | (begins[1:] > ends[:-1])
-    at = np.flatnonzero(new)
-    begins, ends = begins[at], np.maximum.reduceat(ends, at)
-    total = np.concatenate([[0], np.cumsum(words)])
-    return [(int(a), int(b), int(order[k])) for a, b, k in zip(begins, ends, at, strict=True) if total[b] - total[a] >= MIN_WORDS]
+    # Matches with one earlier document, at one distance, form a run where they touch.
+    along = Window.partitionBy("doc_id", "first_id", "shift").orderBy("begin", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    parts = matches.withColumn("new", F.coalesce((F.col("begin") > reached).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(along))
+    runs = parts.groupBy("doc_id", "first_id", "shift", "run").agg(F.min("begin").alias("start_word"), (F.max("end") - F.min("begin")).alias("n_words"))
+    return runs.filter(F.col("n_words") >= MIN_WORDS).select("doc_id", "first_id", F.col("start_word").cast("long"), F.col("n_words").cast("long"))
 
 
 def delete_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their repeated runs, and the runs."""
+    """Texts without the words of their runs."""
     for rows, texts in slices(batches):
-        begins, ends, words, row = wrapped_lines(texts)
-        firsts = np.searchsorted(row, np.arange(rows.num_rows + 1))
-        total = np.concatenate([[0], np.cumsum(words)])
+        begins, _, offsets = split_words(texts)
         kept = np.ones(len(texts.data), bool)
-        removed: list[list[dict] | None] = []
-        column = rows.column("matches")
-        for k in range(rows.num_rows):
-            if not column[k].is_valid:
-                removed.append([])
-                continue
-            listed = column[k].values
-            matches = {name: listed.field(name).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("first_id", "first_place", "place", "before", "after")}
-            lo, hi = firsts[k], firsts[k + 1]
-            found = []
-            for a, b, match in runs(matches, words[lo:hi]):
-                stop = begins[lo + b] if lo + b < hi else texts.offsets[k + 1]
-                kept[begins[lo + a] : stop] = False
-                found.append({"first_id": listed.field("first_id")[match].as_py(), "start_word": int(total[lo + a] - total[lo]), "n_words": int(total[lo + b] - total[lo + a])})
-            removed.append(found)
+        runs = rows.column("runs").to_pylist()
+        for k, found in enumerate(runs):
+            stops = np.append(begins[offsets[k] : offsets[k + 1]], texts.offsets[k + 1])
+            for run in found or ():
+                kept[stops[run["start_word"]] : stops[min(run["start_word"] + run["n_words"], len(stops) - 1)]] = False
         left = np.concatenate([[0], np.cumsum(kept)])[texts.offsets]
         data = texts.data[kept].tobytes()
-        out = [data[a:b] for a, b in zip(left[:-1], left[1:], strict=True)]
-        kind = pa.list_(pa.struct([("first_id", pa.int64()), ("start_word", pa.int64()), ("n_words", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(out, pa.binary()), pa.array(removed, kind)], ["document", "left", "removed"])
+        out = [data[a:b] if found else None for a, b, found in zip(left[:-1], left[1:], runs, strict=True)]
+        yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(out, pa.binary())], ["document", "left"])
 
 
-def remove_repeated_runs(docs: DataFrame) -> DataFrame:
-    """``docs`` as a struct ``document``, each text without runs that occur earlier (``left``), and those runs (``removed``).
+def deduplicate_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without the runs that :func:`repeated_runs` finds.
 
-    "Earlier" is by doc_id (null first) and place in the text.  A null text stays
-    without runs and gives an empty ``left``.  Rows that share an id count as one document, so neither copy is "later".
+    Documents that lose all their words to earlier ones are dropped; texts without runs stay as they are.
     """
-    matches = repeats(docs).withColumnRenamed("doc_id", "of")
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    joined = rows.join(matches, F.col("doc_id").eqNullSafe(F.col("of")), "left").select("document", "text", "matches")
-    schema = "document {}, left binary, removed array<struct<first_id:long,start_word:long,n_words:long>>"
-    return joined.mapInArrow(delete_runs, schema.format(rows.schema["document"].dataType.simpleString())).withColumn("left", F.col("left").cast("string"))
-
-
-def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with shortened texts; documents that lose all their words to earlier ones are dropped."""
-    done = remove_repeated_runs(docs)
-    kept = done.filter((F.size("removed") == 0) | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
-    text = F.when(F.size("removed") == 0, F.col("document.text")).otherwise(F.col("left")).alias("text")
-    return kept.select(*(text if c == "text" else F.col(f"document.`{c}`") for c in docs.columns))
+    runs = repeated_runs(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("runs"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"))
+    joined = rows.join(runs, F.col("id").eqNullSafe(F.col("of")), "left").select("document", F.when(F.col("runs").isNotNull(), F.col("document.text")).cast("binary").alias("text"), "runs")
+    done = joined.mapInArrow(delete_runs, f"document {rows.schema['document'].dataType.simpleString()}, left binary").withColumn("left", F.col("left").cast("string"))
+    kept = done.filter(F.col("left").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*(F.coalesce("left", "document.text").alias("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage removed from a document, with the document that keeps it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    runs_found = remove_repeated_runs(docs).select("document.doc_id", F.explode("removed").alias("run"))
-    return runs_found.select("doc_id", F.col("run.first_id").alias("kept_doc_id"), "run.start_word", "run.n_words")
+    """Every passage to be removed from a document, with the document that keeps it."""
+    return repeated_runs(read_table(spark, data_dir, "documents")).withColumnRenamed("first_id", "kept_doc_id")

@@ -21,7 +21,7 @@ from audra.llm.words import SOLID, Texts
 OTHER_SPACES = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8b\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 OTHER_FIRST = np.zeros(256, bool)
 OTHER_FIRST[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 900_000
 
 
 class Encoder:
