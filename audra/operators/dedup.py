@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audra.functions.columns import surrogate_key
@@ -22,17 +22,13 @@ TRACE_ORDER = ("_ingested_at", "_batch_id")
 def dedup_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = TRACE_ORDER) -> DataFrame:
     """One row per ``keys`` (NULLs equal each other): the greatest version.
 
-    Implemented as a single ``max(struct(...))`` aggregation.  Struct ordering
-    compares fields left to right with NULL lowest, which is exactly the
-    version order, and the aggregation is combined map-side, so a key that
-    holds a large share of the rows is reduced before the shuffle instead of
-    landing whole in one task.
+    A ranked window keeps the first row per key; Spark drops lower ranks before
+    the shuffle as well, so a key with many versions shrinks on the map side.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    ranked = list(order_by) + rest
-    latest = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in ranked])).alias("_v"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in df.columns])
+    ranked = [*order_by, *(c for c in df.columns if c not in keys and c not in order_by)]
+    newest = Window.partitionBy(*keys).orderBy(*(F.desc_nulls_last(c) for c in ranked))
+    return df.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").select(*df.columns)
 
 
 def standardize_entity(

@@ -22,47 +22,6 @@ def distinct_points(facts: DataFrame, key: str, at: str) -> DataFrame:
     return facts.select(key, at).distinct()
 
 
-# Keys with more period rows than this are split by year before a range join.
-HOT_KEY_ROWS = 10_000
-# Up to this many hot keys are inlined as a literal list; more are joined.
-HOT_KEY_LIST = 1_000
-
-
-def hot_keys(df: DataFrame, key: str, threshold: int, *extra: Column) -> DataFrame:
-    """Keys holding more than ``threshold`` rows, with optional extra aggregates.
-
-    At most ``rows / threshold`` keys qualify, so the result stays small
-    whatever the data size; it is combined map-side while counting.
-    """
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *extra)
-    return counted.where(F.col("_rows") > threshold).drop("_rows")
-
-
-def hot_key_set(df: DataFrame, key: str, threshold: int) -> tuple[list | None, DataFrame | None]:
-    """The hot keys of ``df``: ``([], None)`` when there is none.
-
-    Counting is one job over the key column only.  Up to ``HOT_KEY_LIST``
-    keys come back as a list (inlined as a literal predicate); more (still
-    at most rows / threshold) come back as a DataFrame to join.
-    """
-    hot = hot_keys(df.select(key).where(F.col(key).isNotNull()), key, threshold)
-    n = hot.count()
-    if n == 0:
-        return [], None
-    if n <= HOT_KEY_LIST:
-        return [r[0] for r in hot.collect()], None
-    return None, hot
-
-
-def flag_hot(df: DataFrame, col: str, keys: list | None, keys_df: DataFrame | None, name: str) -> DataFrame:
-    """Adds boolean ``name``: the row's ``col`` is one of the hot keys."""
-    if keys is not None:
-        return df.withColumn(name, F.coalesce(F.col(col).isin(keys), F.lit(False)))
-    marks = keys_df.select(F.col(keys_df.columns[0]).alias("_hk"), F.lit(True).alias(name))
-    out = df.join(marks, F.col(col) == F.col("_hk"), "left").drop("_hk")
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
 def day_profile(
     points: DataFrame,
     periods: DataFrame,
@@ -72,7 +31,6 @@ def day_profile(
     end: str,
     aggs: Sequence[Column],
     point_cols: Sequence[str] = (),
-    hot_threshold: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """For each (key, day) point, aggregates over the periods of that key containing the day.
 
@@ -80,31 +38,11 @@ def day_profile(
     ``key`` are prefixed with ``p_`` for the aggregates.  Points without any
     containing period keep one row whose aggregates see only NULL period
     columns (``count`` gives 0).  A NULL key or day contains nothing.
-
-    Keys with more than ``hot_threshold`` periods are joined on (key, year):
-    each of their periods is copied to the years it covers (clipped to the
-    years of the points) and a point meets only the periods of its own year,
-    while other keys use bucket 0 on both sides.  One join serves both, and a
-    key holding a large share of the periods is spread over many tasks
-    instead of comparing every point with every period in one.
     """
     renamed = periods.select(F.col(key).alias("_p_key"), *[F.col(c).alias(f"p_{c}") for c in periods.columns if c != key])
     ps, pe = F.col(f"p_{start}"), F.col(f"p_{end}")
     in_period = F.col(at).between(ps, pe)
-    keys, keys_df = hot_key_set(periods, key, hot_threshold)
-    if keys == []:
-        joined = points.join(renamed, (F.col(key) == F.col("_p_key")) & in_period, "left")
-        return joined.groupBy(key, at, *point_cols).agg(*aggs)
-
-    bounds = points.agg(F.min(at).alias("lo"), F.max(at).alias("hi")).first()
-    lo_year = bounds["lo"].year if bounds["lo"] is not None else 1
-    hi_year = bounds["hi"].year if bounds["hi"] is not None else 1
-    first = F.greatest(F.year(ps), F.lit(lo_year))
-    last = F.least(F.year(pe), F.lit(hi_year))
-    years = F.when(F.col("_hot"), F.sequence(first, F.greatest(first, last))).otherwise(F.array(F.lit(0)))
-    spread = flag_hot(renamed, "_p_key", keys, keys_df, "_hot").select("*", F.explode(years).alias("_b")).drop("_hot")
-    pts = flag_hot(points, key, keys, keys_df, "_hot").withColumn("_pb", F.when(F.col("_hot"), F.year(at)).otherwise(F.lit(0))).drop("_hot")
-    joined = pts.join(spread, (F.col(key) == F.col("_p_key")) & (F.col("_pb") == F.col("_b")) & in_period, "left")
+    joined = points.join(renamed, (F.col(key) == F.col("_p_key")) & in_period, "left")
     return joined.groupBy(key, at, *point_cols).agg(*aggs)
 
 
@@ -146,44 +84,16 @@ def flag_covered(facts: DataFrame, periods: DataFrame, key: str, at: str, start:
     return attach_profile(facts, prof, key, at).withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
 
-def overlapping_periods(df: DataFrame, key: str, start: str, end: str, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
+def overlapping_periods(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Ordered pairs of rows with one key whose periods overlap.
 
     Pairs (a, b) with ``a.start < b.start <= a.end``: a shared day overlaps,
     equal starts are never paired, nested periods pair, and identical-looking
     pairs are all returned.  Output columns: key, periode_a_debut,
     periode_a_fin, periode_b_debut, periode_b_fin.
-
-    Plans as an equi-join on (key, bucket) with a range residual.  Ordinary
-    keys use bucket 0.  For keys with more than ``hot_threshold`` rows, ``b``
-    sits in the year of its start and ``a`` is copied to every year from its
-    start to its end (clipped to the last start in the data), so each pair is
-    found exactly once and a key holding a large share of the rows is spread
-    over many tasks.
     """
-    rows = df.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(start).alias("_s"), F.col(end).alias("_e")
-    )
-    keys, keys_df = hot_key_set(rows, "_k", hot_threshold)
-    if keys == []:
-        rows = rows.withColumn("_hot", F.lit(False))
-        last_year = 1
-    else:
-        rows = flag_hot(rows, "_k", keys, keys_df, "_hot")
-        last = rows.agg(F.max("_s")).first()[0]
-        last_year = last.year
-    a_years = F.when(F.col("_hot") & (F.col("_e") > F.col("_s")), F.sequence(F.year("_s"), F.least(F.year("_e"), F.lit(last_year)))).otherwise(
-        F.array(F.lit(0))
-    )
-    a = rows.select(
-        F.col("_k").alias("_ka"), F.col("_s").alias("periode_a_debut"), F.col("_e").alias("periode_a_fin"), F.explode(a_years).alias("_ya")
-    )
-    b = rows.select(
-        F.col("_k").alias("_kb"),
-        F.col("_s").alias("periode_b_debut"),
-        F.col("_e").alias("periode_b_fin"),
-        F.when(F.col("_hot"), F.year("_s")).otherwise(F.lit(0)).alias("_yb"),
-    )
+    rows = df.where(F.col(key).isNotNull() & F.col(start).isNotNull())
+    a = rows.select(key, F.col(start).alias("periode_a_debut"), F.col(end).alias("periode_a_fin"))
+    b = rows.select(F.col(key).alias("_k"), F.col(start).alias("periode_b_debut"), F.col(end).alias("periode_b_fin"))
     overlap = (F.col("periode_a_debut") < F.col("periode_b_debut")) & (F.col("periode_a_fin") >= F.col("periode_b_debut"))
-    pairs = a.join(b, (F.col("_ka") == F.col("_kb")) & (F.col("_ya") == F.col("_yb")) & overlap, "inner")
-    return pairs.select(F.col("_ka").alias(key), "periode_a_debut", "periode_a_fin", "periode_b_debut", "periode_b_fin")
+    return a.join(b, (F.col(key) == F.col("_k")) & overlap).drop("_k")

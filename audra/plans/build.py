@@ -64,6 +64,7 @@ def publish_audited(spark: SparkSession, fact: DataFrame, table: VersionedTable,
     staged = spark.read.schema(FACT_SCHEMA).parquet(f"{table.path}/versions/{version}")
     failed = [r["check_name"] for r in blocking_checks(staged, bronze, contract).where(F.col("failures") > 0).collect()]
     if failed:
+        table.discard(version)
         raise PublishRejected(f"blocking checks failed on the staged build: {failed}")
     table.publish(version)
     return table.read(FACT_SCHEMA)
@@ -80,10 +81,11 @@ def run_build(
 ) -> DataFrame:
     """Run the pipeline in dependency order; returns one row per step with its status, rows and seconds.
 
-    Steps: freshness, silver (written once), coverage table, gold fact
-    (write-audit-publish) and aggregates, permit history, the check suite
-    with severities (failing rows and history stored), then an access-log
-    row, appended also when a step fails.
+    Steps: freshness, silver (written once), coverage table, staged gold fact and
+    aggregates, the blocking checks and the check suite with severities (failing
+    rows and history stored), publication of gold, permit history, then an
+    access-log row, appended also when a step fails.  A failed blocking check,
+    or any error in strict mode, stops the run and leaves published gold as it was.
     """
     invocation_id = invocation_id or uuid.uuid4().hex
     role = role or contract.default_role
@@ -119,26 +121,38 @@ def run_build(
             stored["silver_persons"], stored["silver_memberships"], stored["silver_permits"], stored["silver_payments"], coverage.read(), contract
         )
         gold = Gold(gold_silver)
-        fact_table = VersionedTable(spark, f"{root}/gold/payment_fact")
-        fact = publish_audited(spark, gold.fact, fact_table, bronze, contract)
-        done("payment_fact", "pass", fact.count())
-        aggregates = {}
-        for name, df in (("monthly_person_mart", build_monthly_mart(fact, contract)), ("household_rent_monthly", build_household_rent(fact, contract))):
-            t = VersionedTable(spark, f"{root}/gold/{name}")
-            t.replace(df, partition_by=("mois",))
-            aggregates[name] = t.read().select(*df.columns)
-            done(name, "pass", aggregates[name].count())
-        stored_gold = Gold.from_stored(fact, aggregates["monthly_person_mart"], aggregates["household_rent_monthly"], contract)
-
-        hist = VersionedTable(spark, f"{root}/history/permit_history")
-        hist.replace(permit_history(bronze["bronze_permit"]))
-        done("permit_history", "pass", hist.read().count())
-
-        checks = declared_checks(spark, bronze, None, contract, silver=gold_silver, gold=stored_gold)
-        results = run_checks(spark, checks, strict=strict, run_id=invocation_id, store=f"{root}/checks", stop_on_error=False)
+        tables = {name: VersionedTable(spark, f"{root}/gold/{name}") for name in ("payment_fact", "monthly_person_mart", "household_rent_monthly")}
+        versions: dict[str, str] = {}
+
+        def stage(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+            versions[name] = tables[name].stage(df, partition_by=partition_by)
+            staged = spark.read.parquet(f"{tables[name].path}/versions/{versions[name]}").select(*df.columns)
+            done(name, "pass", staged.count())
+            return staged
+
+        try:
+            fact = stage("payment_fact", enforce_schema(gold.fact, FACT_SCHEMA))
+            monthly = stage("monthly_person_mart", build_monthly_mart(fact, contract), ("mois",))
+            rents = stage("household_rent_monthly", build_household_rent(fact, contract), ("mois",))
+            failed = [r["check_name"] for r in blocking_checks(fact, bronze, contract).where(F.col("failures") > 0).collect()]
+            if failed:
+                raise PublishRejected(f"blocking checks failed on the staged build: {failed}")
+            checks = declared_checks(spark, bronze, None, contract, silver=gold_silver, gold=Gold.from_stored(fact, monthly, rents, contract))
+            results = run_checks(spark, checks, strict=strict, run_id=invocation_id, store=f"{root}/checks", stop_on_error=strict)
+        except Exception:
+            for name, version in versions.items():
+                tables[name].discard(version)
+            raise
         worst = {r["status"] for r in results.collect()}
         status = "error" if "error" in worst else ("warn" if "warn" in worst else "pass")
         done("checks", status, results.where(F.col("status") != "pass").count())
+        for name, version in versions.items():
+            tables[name].publish(version)
+        done("publication", "pass", len(versions))
+
+        hist = VersionedTable(spark, f"{root}/history/permit_history")
+        hist.replace(permit_history(bronze["bronze_permit"], last_run=contract.as_of_ts))
+        done("permit_history", "pass", hist.read().count())
     except Exception as exc:
         done("failed", "error", 0)
         raise exc

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audra.contract import UTC
+from audra.contract import DEFAULT_CONTRACT, UTC
 from audra.functions.columns import utc_midnight
 from audra.operators.history import replay_history, transitions
 from audra.operators.temporal import attach_profile, distinct_points
@@ -16,12 +16,11 @@ from audra.sources.tables import read_table
 
 PERMIT_TRACKED = ("permis", "date_debut", "date_fin")
 PERMIT_CARRIED = ("numero_individu",)
-# Snapshot schedule: every four hours over the whole ingestion period.
+# Snapshot schedule: every four hours from here to the contract's ``as_of``.
 FIRST_RUN = dt.datetime(2025, 1, 1, 4, 0, tzinfo=UTC)
-LAST_RUN = dt.datetime(2026, 7, 1, 0, 0, tzinfo=UTC)
 
 
-def permit_history(bronze_permit: DataFrame, first_run: dt.datetime = FIRST_RUN, last_run: dt.datetime = LAST_RUN) -> DataFrame:
+def permit_history(bronze_permit: DataFrame, first_run: dt.datetime = FIRST_RUN, last_run: dt.datetime = DEFAULT_CONTRACT.as_of_ts) -> DataFrame:
     """Full type-2 permit history (id, numero_individu, permis, date_debut, date_fin, valid_from, valid_to)."""
     return replay_history(bronze_permit, "id", PERMIT_TRACKED, PERMIT_CARRIED, first_run, last_run, 4)
 

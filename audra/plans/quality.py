@@ -7,6 +7,7 @@ the failing rows and one history row per check, and raises on an error.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from audra.operators.aggregate import repeated_in_month
 from audra.operators.temporal import overlapping_periods
 from audra.plans.gold import Gold, build_calendar
 from audra.plans.silver import Silver, stage_memberships, stage_payments, stage_permits, unify_periods
-from audra.session import cut_lineage
+from audra.session import cut_lineage, run_folder
 from audra.sources.tables import BRONZE_TABLES, read_table
 
 # Declared column types of the gold fact, as the catalog names them.
@@ -365,12 +366,14 @@ def forbidden_gold_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared suite in warn mode and return one result row per check."""
-    import uuid
+    """Run the declared suite in warn mode and return one result row per check.
 
+    Failing rows and the run's history are stored below the checkpoint folder.
+    """
+    run_id = uuid.uuid4().hex
     bronze = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     checks = declared_checks(spark, bronze, read_table(spark, data_dir, "column_inventory"))
-    return run_checks(spark, checks, strict=False, run_id=uuid.uuid4().hex, stop_on_error=False)
+    return run_checks(spark, checks, strict=False, run_id=run_id, store=run_folder(spark, "quality_gate"), stop_on_error=False)
 
 
 # Reference SQL (DuckDB dialect) for checks whose result can be stated exactly.

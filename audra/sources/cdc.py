@@ -46,9 +46,10 @@ def _json_null_to_null(v: Column) -> Column:
 def parse(messages: DataFrame) -> DataFrame:
     """Adds ``_json`` (the value as VARIANT when it is one complete JSON object, else NULL)."""
     text = F.col("value").cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT") & F.rtrim(text).endswith("}")
-    return messages.withColumn("_json", F.when(is_object, parsed))
+    # The parser ignores what follows a complete value; inside brackets and inside an object it cannot.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    is_object = text.rlike(r"^\s*\{") & alone
+    return messages.withColumn("_json", F.when(is_object, F.try_parse_json(text)))
 
 
 def unparsable(messages: DataFrame) -> DataFrame:
@@ -84,8 +85,12 @@ def envelope(parsed: DataFrame) -> DataFrame:
 
 
 def decode_decimal(b64: Column, scale: int = 2, precision: int = 12) -> Column:
-    """Base64 big-endian two's-complement unscaled bytes to DECIMAL(precision, scale)."""
+    """Base64 big-endian two's-complement unscaled bytes to DECIMAL(precision, scale).
+
+    Values of more than eight bytes fit no such column and give NULL.
+    """
     raw = F.try_to_binary(b64, F.lit("base64"))
+    raw = F.when(F.octet_length(raw) <= 8, raw)
     hexs = F.hex(raw)
     unsigned = F.conv(hexs, 16, 10).try_cast("decimal(38,0)")
     negative = F.conv(F.substring(hexs, 1, 2), 16, 10).cast("int") >= 128

@@ -4,14 +4,15 @@ Parquet directories cannot be overwritten while they are read, and an
 overwrite deletes the old files before the new ones exist.  Appends go to one
 folder per load, named by its batch id.  A
 :class:`VersionedTable` therefore writes every build to its own version
-folder and then repoints a one-line ``_current`` marker; readers always see
-either the previous or the new version in full.  Retried appends reuse their
+folder and then creates an empty file that names it; readers take the newest
+such file, so they see either the previous or the new version in full.  Retried appends reuse their
 batch id, and dynamic partition overwrite replaces only that batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,17 +60,20 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._staged: set[str] = set()
 
-    @property
-    def _marker(self) -> str:
-        return f"{self.path}/_current"
+    def _folder(self, name: str):
+        """Hadoop file system and path of a folder of this table."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def current_version(self) -> str | None:
-        try:
-            rows = self.spark.read.text(self._marker).collect()
-        except Exception:
+        """The published version; None only where nothing was published yet."""
+        fs, folder = self._folder("_published")
+        if not fs.exists(folder):
             return None
-        return rows[0][0] if rows else None
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return max(names).split("_", 1)[1] if names else None
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         v = self.current_version()
@@ -88,12 +92,21 @@ class VersionedTable:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._staged.add(version)
         writer.parquet(f"{self.path}/versions/{version}")
         return version
 
     def publish(self, version: str) -> None:
-        """Make ``version`` the one readers see."""
-        self.spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(self._marker)
+        """Make ``version`` the one readers see, by creating one empty file."""
+        fs, marker = self._folder(f"_published/{time.time_ns():020d}_{version}")
+        if not fs.createNewFile(marker):
+            raise RuntimeError(f"version {version} could not be published")
+
+    def discard(self, version: str) -> None:
+        """Delete a version that this object staged and never published."""
+        if version in self._staged and version != self.current_version():
+            fs, folder = self._folder(f"versions/{version}")
+            fs.delete(folder, True)
 
     def describe(self, text: str) -> None:
         """Store the table's description beside its versions."""

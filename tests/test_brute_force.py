@@ -9,6 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from audra.contract import DEFAULT_CONTRACT
 from audra.plans import history as H
 from audra.plans import ingest as I
 from audra.plans import privacy as P
@@ -159,7 +160,7 @@ def replay(rows, first, last, step=dt.timedelta(hours=4)):
 
 @pytest.fixture(scope="module")
 def replayed(folder):
-    return replay(table(folder, "bronze_permit"), H.FIRST_RUN, H.LAST_RUN)
+    return replay(table(folder, "bronze_permit"), H.FIRST_RUN, DEFAULT_CONTRACT.as_of_ts)
 
 
 def test_permit_history_replay(spark, folder, replayed):

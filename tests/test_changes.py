@@ -67,3 +67,16 @@ def test_merge_latest_message_wins_and_deletes_never_remove(spark):
     )
     got = {r["id"]: r["montant_prestation"] for r in merge_current_state(bronze, messages(spark)).collect()}
     assert got == {"P-1": Decimal("1.00"), "P-2": Decimal("-50.00"), "P-9": Decimal("2.00")}
+
+
+def test_only_complete_objects_are_read_and_oversized_amounts_are_null(spark):
+    from audra.sources import cdc
+
+    # Made-up message values, several of them damaged on purpose.
+    good = ['{"op":"c"}', ' {"op":"c"}', '{"op":"c"}\n', '{"op":"c"}\t ', '{"a":{"b":[1,2]}}']
+    bad = ['{"op":"c"} {"x":1}', '{"op":"c"} junk}', '{"op":"c"', "[1]", "7", '"{}"', "", '{"a":1},{"b":2}', '{"a":1}]']
+    rows = [(None, bytearray(v.encode()), "t", 0, k, None, 0) for k, v in enumerate(good + bad)]
+    read = cdc.parse(spark.createDataFrame(rows, cdc.MESSAGE_SCHEMA)).selectExpr("offset", "_json is not null as ok").collect()
+    assert [r.ok for r in sorted(read, key=lambda r: r.offset)] == [True] * len(good) + [False] * len(bad)
+    amounts = spark.createDataFrame([("AQID",), ("AQIDBAUGBwgJ",)], "v string").select(cdc.decode_decimal("v")).collect()
+    assert [str(r[0]) for r in amounts] == ["660.51", "None"]

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from audra.operators import checks as K
@@ -99,6 +101,23 @@ def test_versioned_table_switches_whole_versions_and_keeps_descriptions(spark, t
     assert t.description() == "numbers"
 
 
+def test_interrupted_publication_leaves_the_old_version(spark, tmp_path, monkeypatch):
+    from audra.sources.storage import VersionedTable
+
+    t = VersionedTable(spark, str(tmp_path / "t"))
+    t.replace(spark.range(4))
+    staged = t.stage(spark.range(9))
+    with monkeypatch.context() as broken:
+        broken.setattr("audra.sources.storage.time.time_ns", lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            t.publish(staged)
+    assert VersionedTable(spark, t.path).read().count() == 4
+    t.discard(staged)
+    assert not (tmp_path / "t" / "versions" / staged).exists()
+    t.discard(t.current_version())  # published versions stay
+    assert t.read().count() == 4
+
+
 def test_strict_mode_turns_switchable_failures_into_errors(spark):
     from audra.plans.quality import Check, QualityGateError, run_checks
 
@@ -120,7 +139,7 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_hot_key_split_gives_the_same_pairs(spark):
+def test_overlapping_pairs_equal_a_plain_loop(spark):
     import random
 
     rnd = random.Random(5)
@@ -134,13 +153,12 @@ def test_hot_key_split_gives_the_same_pairs(spark):
     df = spark.createDataFrame(rows, "numero_individu string, s date, e date").withColumn(
         "e", F.coalesce(F.col("e"), F.lit(dt.date(9999, 12, 31)))
     )
-    plain = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=10**9)
-    split = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=50)
-    assert _rows(plain) == _rows(split)
-    assert plain.count() > 0
+    listed = [tuple(r) for r in df.collect() if r["s"] is not None]
+    expected = [(k, s, e, s2, e2) for k, s, e in listed for k2, s2, e2 in listed if k == k2 and s < s2 <= e]
+    assert expected and sorted(map(tuple, overlapping_periods(df, "numero_individu", "s", "e").collect())) == sorted(expected)
 
 
-def test_hot_key_split_gives_the_same_day_profile(spark):
+def test_day_profile_equals_a_plain_loop(spark):
     import random
 
     from audra.operators.temporal import day_profile
@@ -158,22 +176,12 @@ def test_hot_key_split_gives_the_same_day_profile(spark):
     pts = spark.createDataFrame(points, "numero_individu string, d date").distinct()
     per = spark.createDataFrame(periods, "numero_individu string, ref string, s date, e date")
     aggs = [F.count("p_ref").alias("n"), F.max(F.struct("p_s", "p_ref"))["p_ref"].alias("latest")]
-    plain = day_profile(pts, per, "numero_individu", "d", "s", "e", aggs, hot_threshold=10**9)
-    split = day_profile(pts, per, "numero_individu", "d", "s", "e", aggs, hot_threshold=20)
-    assert _rows(plain) == _rows(split)
-    assert pts.count() == plain.count()
-
-
-def test_many_hot_keys_use_a_join_and_give_the_same_pairs(spark, monkeypatch):
-    from audra.operators import temporal
-
-    monkeypatch.setattr(temporal, "HOT_KEY_LIST", 0)
-    d0 = dt.date(2018, 1, 1)
-    rows = [(f"P{i % 3}", d0 + dt.timedelta(days=37 * i), d0 + dt.timedelta(days=37 * i + 250)) for i in range(60)]
-    df = spark.createDataFrame(rows, "numero_individu string, s date, e date")
-    plain = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=10**9)
-    split = overlapping_periods(df, "numero_individu", "s", "e", hot_threshold=5)
-    assert _rows(plain) == _rows(split) and len(_rows(plain)) > 0
+    got = {(r[0], r[1]): (r["n"], r["latest"]) for r in day_profile(pts, per, "numero_individu", "d", "s", "e", aggs).collect()}
+    expected = {}
+    for key, day in {tuple(r) for r in points}:
+        inside = [(s, ref) for k, ref, s, e in periods if k == key and day is not None and s <= day <= e]
+        expected[(key, day)] = (len(inside), max(inside)[1] if inside else None)
+    assert got == expected
 
 
 def test_fact_does_not_depend_on_partitioning(spark, sf001):
