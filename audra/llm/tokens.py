@@ -8,8 +8,10 @@ holding white space outside ASCII are encoded in one piece.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +23,8 @@ from audra.llm.words import SOLID, Texts
 OTHER_SPACES = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8b\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 OTHER_FIRST = np.zeros(256, bool)
 OTHER_FIRST[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
+# How byte-level vocabularies write a space.
+SPACE_SIGN = "\u0120"
 CACHED_CHUNKS = 900_000
 
 
@@ -34,6 +38,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        kind = json.loads(self.tokenizer.to_str())
+        pre = kind["pre_tokenizer"] or {}
+        self.byte_level = not kind["normalizer"] and pre.get("type") == "ByteLevel" and pre.get("use_regex") and not pre.get("add_prefix_space")
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids begin (one more entry at the end)."""
@@ -64,15 +71,38 @@ class Encoder:
     def _encode_distinct(self, chunks: list[bytes]) -> list[bytes]:
         parts = [self.known.get(chunk) for chunk in chunks]
         missing = [k for k, part in enumerate(parts) if part is None]
-        found = self.tokenizer.encode_batch_fast([chunks[k].decode("utf-8", "replace") for k in missing], add_special_tokens=False)
         if len(self.known) + len(missing) > CACHED_CHUNKS:
             self.known.clear()
-        for k, encoding in zip(missing, found, strict=True):
-            parts[k] = np.array(encoding.ids, np.uint32).tobytes()
+        others = []
+        for k in missing:
+            ids = self._encode_word(chunks[k]) if self.byte_level else None
+            if ids is None:
+                others.append(k)
+            else:
+                self.known[chunks[k]] = parts[k] = array("I", ids).tobytes()
+        found = self.tokenizer.encode_batch_fast([chunks[k].decode("utf-8", "replace") for k in others], add_special_tokens=False)
+        for k, encoding in zip(others, found, strict=True):
+            parts[k] = array("I", encoding.ids).tobytes()
             if len(chunks[k]) < 64:
                 self.known[chunks[k]] = parts[k]
         return parts
 
+    def _encode_word(self, chunk: bytes) -> list[int] | None:
+        """Ids of a plain ASCII word with a space before and marks after it, or None.
+
+        Byte-level pre-tokenisation splits it into the word and the marks, which go straight to the tokenizer's model.
+        """
+        if not chunk.isascii() or len(chunk) > 64:
+            return None
+        text = chunk.decode()
+        word = text.rstrip(".,;:!?|")
+        if not word[word[:1] == " " :].isalpha():
+            return None
+        ids = [token.id for token in self.tokenizer.model.tokenize(word.replace(" ", SPACE_SIGN))]
+        if len(word) < len(text):
+            ids += [token.id for token in self.tokenizer.model.tokenize(text[len(word) :])]
+        return ids
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
