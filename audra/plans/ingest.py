@@ -118,7 +118,7 @@ def record_withdrawal(spark: SparkSession, log_path: str, table: str, batch_id:
 
 
 def load_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a headed, comma-separated file with a declared schema; malformed values fail the load.
+    """Read a headed, comma-separated file with a declared schema; malformed values and other column names or orders fail the load.
 
     Quoted fields may hold commas, doubled quotes and line breaks; empty
     unquoted fields are NULL; text is kept byte for byte.
@@ -126,6 +126,7 @@ def load_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return (
         spark.read.schema(ddl)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("quote", '"')

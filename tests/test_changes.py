@@ -9,6 +9,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from audra.sources import cdc
 from audra.plans.ingest import merge_current_state
 
@@ -80,3 +82,11 @@ def test_only_complete_objects_are_read_and_oversized_amounts_are_null(spark):
     assert [r.ok for r in sorted(read, key=lambda r: r.offset)] == [True] * len(good) + [False] * len(bad)
     amounts = spark.createDataFrame([("AQID",), ("AQIDBAUGBwgJ",)], "v string").select(cdc.decode_decimal("v")).collect()
     assert [str(r[0]) for r in amounts] == ["660.51", "None"]
+
+
+def test_reordered_csv_header_fails_the_load(spark, tmp_path):
+    from audra.plans.ingest import load_typed_csv
+
+    (tmp_path / "a.csv").write_text("name,id\nMarie,1\n")  # made up
+    with pytest.raises(Exception, match="header"):
+        load_typed_csv(spark, str(tmp_path / "a.csv"), "id string, name string").collect()
