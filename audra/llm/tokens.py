@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -23,8 +24,13 @@ from audra.llm.words import SOLID, Texts
 OTHER_SPACES = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8b\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 OTHER_FIRST = np.zeros(256, bool)
 OTHER_FIRST[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
-# How byte-level vocabularies write a space.
-SPACE_SIGN = "\u0120"
+# How byte-level vocabularies write each byte: visible Latin-1 characters as themselves, the others from U+0100 on.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SIGNS = {byte: chr(0x100 + k) for k, byte in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
+# Letters below this one have been letters in every Unicode version.
+LAST_LATIN = "\u0220"
+SPACE = ord(" ")
+MARKS = string.punctuation.encode()
 CACHED_CHUNKS = 900_000
 
 
@@ -37,7 +43,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.marks: dict[bytes, list[int]] = {}
         kind = json.loads(self.tokenizer.to_str())
         pre = kind["pre_tokenizer"] or {}
         self.byte_level = not kind["normalizer"] and pre.get("type") == "ByteLevel" and pre.get("use_regex") and not pre.get("add_prefix_space")
@@ -88,21 +96,36 @@ class Encoder:
         return parts
 
     def _encode_word(self, chunk: bytes) -> list[int] | None:
-        """Ids of a plain ASCII word with a space before and marks after it, or None.
+        """Ids of a Latin word with at most a space before it and ASCII marks after it, or None.
 
         Byte-level pre-tokenisation splits it into the word and the marks, which go straight to the tokenizer's model.
         """
-        if not chunk.isascii() or len(chunk) > 64:
+        word = chunk.rstrip(MARKS)
+        if len(chunk) > 64 or not word:
             return None
-        text = chunk.decode()
-        word = text.rstrip(".,;:!?|")
-        if not word[word[:1] == " " :].isalpha():
-            return None
-        ids = [token.id for token in self.tokenizer.model.tokenize(word.replace(" ", SPACE_SIGN))]
-        if len(word) < len(text):
-            ids += [token.id for token in self.tokenizer.model.tokenize(text[len(word) :])]
+        if word.isascii():
+            signs = word.decode()
+            if not signs[word[0] == SPACE :].isalpha():
+                return None
+            signs = signs.replace(" ", BYTE_SIGNS[SPACE])
+        else:
+            letters = word[word[0] == SPACE :].decode("utf-8", "replace")
+            if not letters.isalpha() or max(letters) >= LAST_LATIN:
+                return None
+            signs = word.decode("latin-1").translate(BYTE_SIGNS)
+        ids = [token.id for token in self.model.tokenize(signs)]
+        if len(word) < len(chunk):
+            ids += self._encode_marks(chunk[len(word) :])
         return ids
 
+    def _encode_marks(self, marks: bytes) -> list[int]:
+        if marks not in self.marks:
+            ids = [token.id for token in self.model.tokenize(marks.decode())]
+            if len(marks) > 4:
+                return ids
+            self.marks[marks] = ids
+        return self.marks[marks]
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from audra.llm import chat, exact, jaccard, lines, mixing, packing, pii, quality, suffix_tree, token_files
+from audra.llm.tokens import encoder, tokenizer_path
+from audra.llm.words import Texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CLASHING = ("size", "document", "row", "key", "text_sha256", "copies", "shard", "left", "runs", "n", "kept", "copy", "block", "draw")
@@ -148,6 +150,15 @@ def encoded(docs):
     return [(r.doc_id, tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()]
 
 
+def test_words_get_the_ids_of_whole_texts():
+    # Made up for the test: contractions, accents, marks and rare white space.
+    texts = ["it's word's a' ''s née's", "İstanbul ǅ ª º µ x̀y", "  two  spaces ", "__init__ a_b c!?'", "²³ ½ 12ab", "soft\xadhyphen\xa0no break", "end'S 'll' $$$", ""]
+    data = "".join(texts).encode()
+    ids, offsets = encoder(tokenizer_path(None)).encode(Texts(np.frombuffer(data, np.uint8), np.cumsum([0] + [len(t.encode()) for t in texts])))
+    whole = Tokenizer.from_file(tokenizer_path(None))
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, encoded, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "ids"))
     got = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
