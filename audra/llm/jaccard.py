@@ -8,13 +8,15 @@ expected to share with other documents by chance.  Requiring ``k`` matches lets
 document leave out its ``k - 1`` commonest shingles when it looks for others, so
 chance matches rarely lead to a candidate, and no similar pair is lost.
 
-Groups of copies are not expanded into pairs.  In each group of documents that
+Groups of copies are not expanded into pairs.  Of documents with the same set of
+shingles, only the first takes part in the search.  In each group of documents that
 share a shingle, all are verified against one central document at a time, in a
 few rounds; afterwards only pairs that are still not connected are looked at.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -171,26 +173,38 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             # Similar documents may be smaller and then require fewer matches.
             spare = [max(0, required(least_overlap(n, percent), chance, percent) - 1) for n in sizes]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in sent])]).astype(np.int32)
+            same = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sent).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(sizes, pa.int64()), pa.array(shared, pa.int32()), pa.array(spare, pa.int32()), keys], ["doc", "n", "shared", "spare", "keys"])
-
-    sent = cut_lineage(texts.mapInArrow(send, "doc long, n long, shared int, spare int, keys array<long>"))
-    edges = find_links(sent.filter("doc IS NOT NULL"), texts, words, percent)
-    found = components(edges)
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(sizes, pa.int64()), pa.array(shared, pa.int32()), pa.array(spare, pa.int32()), pa.array(same, pa.binary()), keys], ["doc", "n", "shared", "spare", "same", "keys"])
+
+    sent = cut_lineage(texts.mapInArrow(send, "doc long, n long, shared int, spare int, same binary, keys array<long>"))
+    filled = sent.filter("doc IS NOT NULL AND n > 0")
+    # One row per set that several documents have; a set's size does not depend on how many do.
+    copied = cut_lineage(filled.groupBy("same").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).filter("original < last").drop("last"))
+    copies = filled.select("doc", "same").join(copied, "same").filter("doc > original").select(F.col("original").alias("a"), F.col("doc").alias("b"))
+    originals = filled.join(copied, "same", "left").filter("original IS NULL OR original = doc").drop("same", "original")
+    found = components(find_links(originals, texts, words, percent).union(copies))
     return sent.join(found, F.col("doc") == F.col("node"), "left").select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
 def find_links(sent: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links (a, b) to connect every two documents that links connect."""
     spark = sent.sparkSession
-    close = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    close = lambda a, b: (100 * a >= percent * b) & (100 * b >= percent * a)
     by_key = Window.partitionBy("key")
-    met = sent.select(F.explode("keys").alias("key"), "doc", "n", "shared", "spare").withColumn("times", F.count("*").over(by_key)).filter("times > 1")
+
+    def met_by_like_size(rows: DataFrame) -> DataFrame:
+        """Rows whose shingle another document of like size has too; if any has, so does a neighbour in order of size."""
+        by_size = by_key.orderBy("n", "doc")
+        rows = rows.withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
+        return rows.withColumn("times", F.count("*").over(by_key)).filter(close(F.col("n"), F.col("smaller")) | close(F.col("n"), F.col("larger"))).drop("smaller", "larger")
+
+    met = met_by_like_size(sent.select(F.explode("keys").alias("key"), "doc", "n", "shared", "spare"))
     commonest = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("times"), "key"))
     met = cut_lineage(met.withColumn("rank", commonest))
     lists = cut_lineage(met.groupBy("doc").agg(F.collect_list("key").alias("keys"), F.max("n").alias("n"), F.max("shared").alias("shared")))
-    used = met.filter("rank > spare").select("key", "doc", F.count("*").over(Window.partitionBy("doc")).alias("hits"))
-    used = cut_lineage(used.withColumn("times", F.count("*").over(by_key)).filter("times > 1").drop("times"))
+    used = met.filter("rank > spare").select("key", "doc", "n", F.count("*").over(Window.partitionBy("doc")).alias("hits"))
+    used = cut_lineage(met_by_like_size(used).drop("times"))
     held = cut_lineage(texts.join(used.select("doc").distinct(), "doc", "left_semi"))
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -202,17 +216,17 @@ def find_links(sent: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     links = spark.createDataFrame([], "a long, b long")
     component = spark.createDataFrame([], "node long, component long")
     for number in range(ROUNDS + 1):
-        placed = used.join(component, F.col("doc") == F.col("node"), "left").select("key", "doc", "hits", F.coalesce("component", "doc").alias("component"))
+        placed = used.join(component, F.col("doc") == F.col("node"), "left").select("key", "doc", "n", "hits", F.coalesce("component", "doc").alias("component"))
         # First the document with most matches, likely the original of its copies; then one at random.
         rank = F.struct("hits", (-F.col("doc")).alias("tie")) if number == 0 else F.struct(F.xxhash64("key", "doc", F.lit(number)).alias("hits"), F.col("doc").alias("tie"))
-        center = F.max(F.struct(rank.alias("rank"), "doc", "component")).over(by_key)
+        center = F.max(F.struct(rank.alias("rank"), "doc", "component", "n")).over(by_key)
         placed = placed.withColumn("center", center).withColumn("apart", F.col("center.component") != F.col("component"))
         if number < ROUNDS:
-            pairs = placed.filter("apart").select(F.col("center.doc").alias("center"), "doc")
+            pairs = placed.filter("apart").filter(close(F.col("n"), F.col("center.n"))).select(F.col("center.doc").alias("center"), "doc")
         else:
-            placed = cut_lineage(placed.select("key", "doc", "component", "apart"))
-            other = placed.select("key", F.col("doc").alias("center"), F.col("component").alias("component2"), F.col("apart").alias("apart2"))
-            met_apart = placed.filter("apart").join(other, "key").filter("component <> component2 AND (NOT apart2 OR doc < center)")
+            placed = cut_lineage(placed.select("key", "doc", "n", "component", "apart"))
+            other = placed.select("key", F.col("doc").alias("center"), F.col("n").alias("n2"), F.col("component").alias("component2"), F.col("apart").alias("apart2"))
+            met_apart = placed.filter("apart").join(other, "key").filter("component <> component2 AND (NOT apart2 OR doc < center)").filter(close(F.col("n"), F.col("n2")))
             pairs = met_apart.select(F.greatest("doc", "center").alias("doc"), F.least("doc", "center").alias("center"))
         found = cut_lineage(verify(candidates(pairs), held, words, percent).select(F.col("center").alias("a"), F.col("doc").alias("b")))
         if not found.isEmpty():
