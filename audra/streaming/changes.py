@@ -9,15 +9,14 @@ Three continuous jobs share the decoding of :mod:`audra.sources.cdc`:
 * :func:`upsert_current_state` keeps a one-row-per-id payment table current.
 
 Restarts resume from the checkpoint.  Writes are idempotent per micro-batch
-(the batch id is derived from the checkpoint and the epoch, and a retried
-epoch replaces its own partition), so a replayed epoch neither loses nor
-repeats rows.
+(the batch id is made of the query's id, which the checkpoint keeps, and the
+epoch, and a retried epoch replaces its own partition), so a replayed epoch
+neither loses nor repeats rows.  A fresh checkpoint begins a query with a new
+id, whose batches never replace earlier ones.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +64,6 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _run_tag(checkpoint: str) -> str:
-    return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
-
-
 def bronze_batch(parsed: DataFrame, table: str, batch_id: str) -> DataFrame:
     """Row images of ``table``'s topic, typed and stamped as change-stream rows."""
     rows = parsed.where((F.col("topic") == cdc.topic_of(table)) & F.col("_after").isNotNull())
@@ -95,11 +90,13 @@ def stream_to_bronze(
     of erased subject keys, read at every micro-batch), rows of erased
     persons are kept out of bronze.  Returns the started query.
     """
-    tag = _run_tag(checkpoint)
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"cdc-{tag}-{epoch_id:010d}"
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query_id:
+            raise RuntimeError("the micro-batch names no streaming query")
+        batch_id = f"cdc-{query_id}-{epoch_id:010d}"
         parsed = cdc.envelope(cdc.parse(batch)).persist()
         erased = _erased_keys(spark, erasure_log)
         try:

@@ -3,6 +3,7 @@
 Messages are made up for the test and written as several Parquet files.
 """
 
+import os
 import tempfile
 
 from audra.sources import cdc
@@ -45,6 +46,16 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert quarantined == 4
 
 
+def test_fresh_checkpoint_keeps_earlier_batches(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    write_files(spark, f"{base}/first", 0, 2)
+    run(spark, f"{base}/first", f"{base}/out", f"{base}/ck")
+    os.rename(f"{base}/ck", f"{base}/old_ck")  # the next stream begins anew at the same path
+    write_files(spark, f"{base}/second", 2, 1)
+    run(spark, f"{base}/second", f"{base}/out", f"{base}/ck")
+    assert len(rows_of(spark, f"{base}/out")) == 9
+
+
 def test_read_changes_accepts_a_single_file(spark):
     base = tempfile.mkdtemp(prefix="run-")
     write_files(spark, f"{base}/topic", 0, 1)
