@@ -246,6 +246,22 @@ def test_base_scores_and_held_out_gain(spark):
     assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
 
 
+def test_rare_contexts_are_states_too(spark, monkeypatch):
+    # Made up for the test: "k7 of" is one context in thousands, and only both words together tell what follows.
+    rng = random.Random(6)
+    rows = [(k, f"{prose(rng, 40)} k{k % 500} of v{k % 500} {prose(rng, 40)}") for k in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    tree, weights = suffix_tree.learn(table.select(F.col("text").cast("binary").alias("text")))
+    asked = spark.createDataFrame([(1, False, "k7 of v7"), (2, False, "k7 of v8")], "doc_id long, held_out boolean, text string")
+    score = {r.doc_id: r.score for r in suffix_tree.score_texts(asked, tree, weights).collect()}
+    assert score[1] > score[2] + 2
+    # What tasks hold does not change the scores.
+    monkeypatch.setattr(suffix_tree, "HELD_SHARE", 2.0**-7)
+    tree, weights = suffix_tree.learn(table.select(F.col("text").cast("binary").alias("text")))
+    again = {r.doc_id: r.score for r in suffix_tree.score_texts(asked, tree, weights).collect()}
+    assert len(tree.keys) < 200 and all(math.isclose(score[k], again[k], abs_tol=1e-6) for k in score)
+
+
 def test_pseudonyms_are_a_permutation_without_fixed_points():
     keyed = pii.Permutation(b"key of this test")
     every = list(itertools.product(range(7), range(9)))
