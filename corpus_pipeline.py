@@ -27,8 +27,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = jaccard.near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
+    """The document with the smallest id of each group whose sets of 5-word shingles are at least 80 % alike."""
+    found = jaccard.near_duplicates(docs, words=5, percent=80).filter("component_id < doc_id").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -298,6 +298,15 @@ def test_chat_layouts_give_the_same_turns(spark):
         chat.canonical_turns(spark.range(1))
 
 
+def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    text, more, other = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (200, 40, 200))
+    table = spark.createDataFrame([(1, text), (2, f"{text} {more}"), (3, other)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()) == [1, 3]
+
+
 def test_pipeline_runs_in_order(spark, data_root):
     import corpus_pipeline
 
