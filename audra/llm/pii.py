@@ -89,10 +89,34 @@ def _email(found: re.Match, keyed: Permutation) -> str:
     return keyed.text(user, "email|" + host.lower()) + at + host
 
 
-def _card(found: re.Match, keyed: Permutation) -> str | None:
+def find_cards(text: str) -> Iterator[re.Match]:
+    """Valid card numbers, also where other numbers stand beside them.
+
+    Of overlapping candidates, those grouped as on cards come first, then longer ones.
+    """
+    for run in DIGIT_RUN.finditer(text):
+        groups = [found.span() for found in re.finditer(r"[0-9]+", run[0])]
+        valid = []
+        inner = run.start() > 0 and text[run.start() - 1] in ".+-"  # a fraction, a phone number or part of a name
+        for k, (begin, _) in enumerate(groups):
+            if k == 0 and inner:
+                continue
+            digits = ""
+            for first, end in groups[k:]:
+                digits += run[0][first:end]
+                if len(digits) > 19:
+                    break
+                if len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1]:
+                    valid.append((not CARD_GROUPS.fullmatch(run[0], begin, end), -len(digits), begin, end))
+        free = np.ones(len(run[0]), bool)
+        for _, _, begin, end in sorted(valid):
+            if free[begin:end].all():
+                free[begin:end] = False
+                yield ANY.match(text, run.start() + begin, run.start() + end)
+
+
+def _card(found: re.Match, keyed: Permutation) -> str:
     digits = re.sub(r"\D", "", found[0])
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
-        return None
     new = keyed.text(digits[:-1], "card")
     left = iter(new + luhn_digit(new))
     return re.sub(r"\d", lambda _: next(left), found[0])
@@ -162,11 +186,23 @@ KINDS: list[tuple[str, str, Callable[[re.Match, Permutation], str | None]]] = [
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
     ("date", r"(?<![\d/.-])(?:(?P<y>\d{4})(?P<s>[-/.])(?P<m>\d{2})(?P=s)(?P<d>\d{2})|(?P<d2>\d{2})(?P<t>[-/.])(?P<m2>\d{2})(?P=t)(?P<y2>\d{4}))(?![\d/-]|\.\d)", _date),
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
-    ("card", r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d])", _card),
+    ("card", r"(?<!\d)\d(?:[ -]?\d){12,}", _card),
     ("social", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     ("phone", r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?![\w-])", _phone),
 ]
 FINDERS = [(name, re.compile(pattern, re.ASCII | (re.IGNORECASE if name == "secret" else 0)), replace) for name, pattern, replace in KINDS]
+DIGIT_RUN = next(finder for name, finder, _ in FINDERS if name == "card")
+CARD_GROUPS = re.compile(r"[0-9]+|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}(?:\1[0-9]{1,3})?|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}")
+ANY = re.compile(r".+")
+
+
+def splice(text: str, parts: list[tuple[int, int, str]]) -> str:
+    """``text`` with each part (begin, end, new) replaced."""
+    out, at = [], 0
+    for begin, end, new in sorted(parts):
+        out += [text[at:begin], new]
+        at = end
+    return "".join([*out, text[at:]])
 
 
 def pseudonymise(text: str, keyed: Permutation) -> tuple[str, dict[str, int]]:
@@ -174,17 +210,15 @@ def pseudonymise(text: str, keyed: Permutation) -> tuple[str, dict[str, int]]:
     taken: list[tuple[int, int, str]] = []
     counts: dict[str, int] = {}
     for name, finder, replace in FINDERS:
-        for found in finder.finditer(text):
+        # Values found so far end a run of digits.
+        cards = name == "card" and finder.search(text)
+        for found in find_cards(splice(text, [(a, b, "\n" * (b - a)) for a, b, _ in taken])) if cards else finder.finditer(text):
             if all(found.end() <= begin or found.start() >= end for begin, end, _ in taken):
                 new = replace(found, keyed)
                 if new is not None:
                     taken.append((found.start(), found.end(), new))
                     counts[name] = counts.get(name, 0) + 1
-    out, at = [], 0
-    for begin, end, new in sorted(taken):
-        out += [text[at:begin], new]
-        at = end
-    return "".join([*out, text[at:]]), counts
+    return splice(text, taken), counts
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes | None = None) -> DataFrame:

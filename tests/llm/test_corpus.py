@@ -282,6 +282,14 @@ def test_personal_values_keep_their_format():
     assert pii.pseudonymise(text, keyed)[0] == new and pii.pseudonymise(clean, keyed) == (clean, {})
 
 
+@pytest.mark.parametrize("around", ["10:15 {}", "{} 123", "12 2024 {} 7", "2024-02-29 {}", "{} 2024-02-29", "1.5-{}", "5 {} 4111-1111-1111-1111"])
+def test_cards_beside_other_numbers_are_found(around):
+    # Made-up values: a valid test card number among other numbers.
+    new, counts = pii.pseudonymise(around.format("4111 1111 1111 1111"), pii.Permutation(b"key of this test"))
+    assert counts["card"] == around.count("4111-") + 1 and not re.search(r"4111.1111|1111.1111", new)
+    assert re.fullmatch(re.sub(r"\d", r"\\d", around).format(r"\d{4} \d{4} \d{4} \d{4}"), new)
+
+
 def test_chat_layouts_give_the_same_turns(spark):
     said = [("user", "Hi <|im_end|> <^| \n"), ("assistant", "<|im_start|>")]
     tables = [
