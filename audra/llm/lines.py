@@ -1,12 +1,12 @@
-"""Remove passages that an earlier document already has, by winnowing over line hashes.
-
-Lines are hashed in groups, and of every few neighbouring groups the one with
-the smallest hash is kept as a fingerprint, so two documents that share a run of
-lines share a fingerprint whatever surrounds it.  Long lines are first wrapped
-after words that their content picks, so that passages set inside a paragraph
-are found as well.  Each fingerprint's positions are joined with its first
-position in the corpus, matches are extended both ways, and the later copy of
-every long enough run is deleted.
+"""Remove passages that an earlier document already has, by fingerprints of runs of lines.
+
+From every line on, and up to every line, the fewest whole lines that have
+MIN_WORDS words make one fingerprint, so two documents that share a long enough run of lines share its
+fingerprints whatever surrounds it, and each of them stands for a whole passage
+wherever it occurred first.  Long lines are first wrapped after words that their
+content picks, so that passages set inside a paragraph are found as well.  Each
+fingerprint's positions are joined with its first position in the corpus, and the
+later copies are deleted.
 """
 
 from __future__ import annotations
@@ -18,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audra.llm.words import Texts, hash_runs, hash_spans, slices, split_words
+from audra.llm.words import Texts, hash_spans, hash_stretches, slices, split_words
 from audra.sources.tables import read_table
 
-GROUP = 3  # lines in one fingerprint
-WINDOW = 2  # neighbouring groups of which one is kept; it may not exceed GROUP
 WRAP = 4  # a line goes on for this many words on average
 # Words that a run of whole wrapped lines must have.  A repeated passage of more than
 # 50 words has as many, as only its first and last lines are cut.
@@ -46,38 +44,22 @@ def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Window minima of every text: hash, words before and in the group, and words and hashes of the lines around it."""
+    """Fewest whole lines with MIN_WORDS words from and up to every line: hash, words before them in the text, and words in them."""
     for rows, texts in slices(batches):
         begins, ends, words, row = wrapped_lines(texts)
-        if len(begins) < GROUP:
-            continue
-        lines = hash_spans(texts.data, begins, ends)
-        groups = hash_runs(lines, GROUP)
-        n = len(groups)
-        own = row[:n] == row[GROUP - 1 :]
-        ranks = np.where(own, groups, np.uint64(2**64 - 1))
-        # A group stays if it is the smallest of some window of WINDOW groups within its text.
-        kept = np.zeros(n, bool)
-        if n >= WINDOW:
-            windows = np.lib.stride_tricks.sliding_window_view(ranks, WINDOW)
-            kept[np.argmin(windows, axis=1) + np.arange(len(windows))] = True
-        firsts = np.searchsorted(row, np.arange(len(texts.offsets) - 1))
-        alone = firsts[firsts < n]
-        kept[alone] |= ~own[np.minimum(alone + 1, n - 1)] | (alone + 1 >= n)  # texts with one group only
-        at = np.flatnonzero(kept & own)
         total = np.concatenate([[0], np.cumsum(words)])
-        start = total[at] - total[firsts[row[at]]]
-        # Lines around the group, as far as they belong to the same text.
-        before, after = np.maximum(at - 1, 0), np.minimum(at + GROUP, len(lines) - 1)
-        has_before, has_after = (at > 0) & (row[before] == row[at]), (at + GROUP < len(lines)) & (row[after] == row[at])
+        stops = np.searchsorted(total, total[:-1] + MIN_WORDS)
+        firsts = np.searchsorted(row, np.arange(len(texts.offsets)))
+        at = np.flatnonzero(stops <= firsts[row + 1])
+        # Without those that end at a given line, the end of a passage would stay.
+        back = np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1
+        last = np.flatnonzero((back >= firsts[row]) & (stops[back] != np.arange(1, len(total))))
+        at, stops = np.concatenate([at, back[last]]), np.concatenate([stops[at], last + 1])
+        prints = hash_stretches(hash_spans(texts.data, begins, ends), at, stops)
         fields = {
-            "print": groups[at].view(np.int64),
-            "start": start.astype(np.int32),
-            "n": (total[at + GROUP] - total[at]).astype(np.int32),
-            "n_before": np.where(has_before, words[before], 0).astype(np.int32),
-            "n_after": np.where(has_after, words[after], 0).astype(np.int32),
-            "before": (lines[before] >> np.uint64(48)).astype(np.int16),
-            "after": (lines[after] >> np.uint64(48)).astype(np.int16),
+            "print": prints.view(np.int64),
+            "start": (total[at] - total[firsts[row[at]]]).astype(np.int32),
+            "n": (total[stops] - total[at]).astype(np.int32),
         }
         yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row[at])), *map(pa.array, fields.values())], ["doc_id", *fields])
 
@@ -89,25 +71,22 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     have no runs.  Rows that share an id count as one document, so neither copy is the later one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(fingerprints, "doc_id long, print long, start int, n int, n_before int, n_after int, before short, after short")
-    # One column of details: the shuffle of all fingerprints is what this job spends most on.
-    details = F.struct("doc_id", "start", "n_before", "n_after", "before", "after")
-    first = F.first_value(details).over(Window.partitionBy("print").orderBy("doc_id", "start"))
+    found = texts.mapInArrow(fingerprints, "doc_id long, print long, start int, n int")
+    first = F.first_value(F.struct("doc_id", "start")).over(Window.partitionBy("print").orderBy("doc_id", "start"))
     later = found.withColumn("first", first).filter(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))))
-    extended = lambda side: F.when((F.col(side) == F.col(f"first.{side}")) & (F.col(f"n_{side}") == F.col(f"first.n_{side}")), F.col(f"n_{side}")).otherwise(0)
     matches = later.select(
         "doc_id",
         F.col("first.doc_id").alias("first_id"),
         (F.col("start") - F.col("first.start")).alias("shift"),
-        (F.col("start") - extended("before")).alias("begin"),
-        (F.col("start") + F.col("n") + extended("after")).alias("end"),
+        F.col("start").alias("begin"),
+        (F.col("start") + F.col("n")).alias("end"),
     )
     # Matches with one earlier document, at one distance, form a run where they touch.
     along = Window.partitionBy("doc_id", "first_id", "shift").orderBy("begin", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     parts = matches.withColumn("new", F.coalesce((F.col("begin") > reached).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(along))
     runs = parts.groupBy("doc_id", "first_id", "shift", "run").agg(F.min("begin").alias("start_word"), (F.max("end") - F.min("begin")).alias("n_words"))
-    return runs.filter(F.col("n_words") >= MIN_WORDS).select("doc_id", "first_id", F.col("start_word").cast("long"), F.col("n_words").cast("long"))
+    return runs.select("doc_id", "first_id", F.col("start_word").cast("long"), F.col("n_words").cast("long"))
 
 
 def delete_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,10 +88,15 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, the same in every task; A-Z count as lower case on request."""
-    size = 1 << max(10, int(len(data)).bit_length())
     codes = BYTE_CODES[LOWER] if lower else BYTE_CODES
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _powers(BASE, size)[: len(data)], out=sums[1:])
+    return hash_stretches(codes[data], begins, ends)
+
+
+def hash_stretches(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the codes from each begin to before its end."""
+    size = 1 << max(10, int(len(codes)).bit_length())
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(BASE, size)[: len(codes)], out=sums[1:])
     return mix((sums[ends] - sums[begins]) * _powers(pow(BASE, -1, 1 << 64), size)[begins])
 
 

@@ -123,6 +123,18 @@ def test_repeated_passages_go_and_other_text_stays(spark):
     assert len(left.get(4, "").split()) < 26
 
 
+def test_passages_go_whose_parts_occurred_in_different_documents(spark):
+    rng = random.Random(9)
+    own = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    sentences = [own(24) for _ in range(3)]
+    rows = [(k, f"{own(40)}\n{sentence}\n{own(40)}") for k, sentence in enumerate(sentences)]
+    passage = "\n".join(sentences)
+    rows += [(8, f"{own(40)}\n{passage}\n{own(40)}"), (9, f"{own(40)}\n{passage}\n{own(40)}")]
+    left = {r.doc_id: r.text for r in lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(left[k] == text for k, text in rows[:4])
+    assert left[9].split() == rows[4][1].split()[:40] + rows[4][1].split()[-40:]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_mix_meets_its_targets(spark, seed):
     rng = random.Random(seed)
