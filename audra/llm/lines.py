@@ -90,7 +90,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def delete_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of their runs."""
+    """Texts without the words of their runs, and the runs."""
     for rows, texts in slices(batches):
         begins, _, offsets = split_words(texts)
         kept = np.ones(len(texts.data), bool)
@@ -102,7 +102,17 @@ def delete_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = np.concatenate([[0], np.cumsum(kept)])[texts.offsets]
         data = texts.data[kept].tobytes()
         out = [data[a:b] if found else None for a, b, found in zip(left[:-1], left[1:], runs, strict=True)]
-        yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(out, pa.binary())], ["document", "left"])
+        yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(out, pa.binary()), rows.column("runs")], ["document", "left", "runs"])
+
+
+def shorten(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as a struct ``document``, the text left without its repeated runs, and these runs (both null where there are none)."""
+    run = F.struct(F.col("first_id").alias("kept_doc_id"), "start_word", "n_words")
+    runs = repeated_runs(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(run).alias("runs"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"))
+    joined = rows.join(runs, F.col("id").eqNullSafe(F.col("of")), "left").select("document", F.when(F.col("runs").isNotNull(), F.col("document.text")).cast("binary").alias("text"), "runs")
+    fields = f"document {rows.schema['document'].dataType.simpleString()}, left binary, runs {joined.schema['runs'].dataType.simpleString()}"
+    return joined.mapInArrow(delete_runs, fields).withColumn("left", F.col("left").cast("string"))
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
@@ -110,14 +120,14 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
 
     Documents that lose all their words to earlier ones are dropped; texts without runs stay as they are.
     """
-    runs = repeated_runs(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("runs"))
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"))
-    joined = rows.join(runs, F.col("id").eqNullSafe(F.col("of")), "left").select("document", F.when(F.col("runs").isNotNull(), F.col("document.text")).cast("binary").alias("text"), "runs")
-    done = joined.mapInArrow(delete_runs, f"document {rows.schema['document'].dataType.simpleString()}, left binary").withColumn("left", F.col("left").cast("string"))
-    kept = done.filter(F.col("left").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    kept = shorten(docs).filter(F.col("left").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
     return kept.select(*(F.coalesce("left", "document.text").alias("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns))
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage to be removed from a document, with the document that keeps it."""
-    return repeated_runs(read_table(spark, data_dir, "documents")).withColumnRenamed("first_id", "kept_doc_id")
+def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without repeated passages, and these passages with the document that keeps each.
+
+    A document that loses all its words stays in the list, without words.
+    """
+    done = shorten(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return done.select("document.doc_id", F.coalesce("left", "document.text").alias("text"), "runs")

@@ -135,6 +135,16 @@ def test_passages_go_whose_parts_occurred_in_different_documents(spark):
     assert left[9].split() == rows[4][1].split()[:40] + rows[4][1].split()[-40:]
 
 
+def test_documents_are_listed_with_shortened_text_and_removed_runs(spark, tmp_path):
+    rng = random.Random(10)
+    text, own = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(2))
+    table = spark.createDataFrame([(1, text), (2, f"{own}\n{text}"), (3, text), (4, None)], "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in lines.deduplicated_documents(spark, str(tmp_path)).collect()}
+    assert (got[1].text, got[2].text.strip(), got[3].text, got[4].text) == (text, own, "", None)
+    assert got[1].runs is None and [tuple(run) for run in got[2].runs] == [(1, 60, 60)] and [tuple(run) for run in got[3].runs] == [(1, 0, 60)]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_mix_meets_its_targets(spark, seed):
     rng = random.Random(seed)
