@@ -127,8 +127,17 @@ def _join_source(left: DataFrame, right: DataFrame, also: Column | None = None,
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """The mixed corpus: every copy that the mix takes, with the columns of ``docs``, shuffled within its shard."""
+    return take_copies(draw_documents(docs, weights, shards, seed), seed)
+
+
+def draw_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """:func:`draw_counts` for whole documents, which are in ``document.row``."""
     sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    drawn = draw_counts(sized, weights, shards, seed)
+    return draw_counts(sized, weights, shards, seed)
+
+
+def take_copies(drawn: DataFrame, seed: int = 0) -> DataFrame:
+    """Every copy of the drawn documents, shuffled within its shard."""
     copies = drawn.select(F.col("document.row").alias("row"), F.posexplode("shards").alias("copy", "shard"))
     order = F.xxhash64(F.lit(seed + 1), F.col("row.doc_id").cast("string"), "copy")
     mixed = copies.withColumn("order", order).repartition("shard").sortWithinPartitions("shard", "order")
@@ -140,6 +149,9 @@ def word_count(text: str) -> Column:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes from each document, beside its source's size and target."""
-    sizes = cut_lineage(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
-    return draw_counts(sizes).select("document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    """Words that the written mix has of each document, beside its source's size and target."""
+    drawn = draw_documents(read_table(spark, data_dir, "documents"))
+    mixed = cut_lineage(take_copies(drawn))
+    taken = mixed.groupBy(F.col("doc_id").alias("id")).agg(F.sum(word_count("text")).alias("taken"))
+    sizes = drawn.select("document.doc_id", "size", "source_size", "target")
+    return sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

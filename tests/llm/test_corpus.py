@@ -159,6 +159,16 @@ def test_mix_meets_its_targets(spark, seed):
     assert sorted(map(repr, out)) == sorted(repr(r.asDict(recursive=True)) for r in again)
 
 
+def test_taken_words_are_those_of_the_mix(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    whole = {r.doc_id: r.taken for r in mixing.mixed_documents(spark, folder).collect()}
+    counts = {r.document.doc_id: r.size * r.copies for r in mixing.draw_documents(spark.read.parquet(f"{folder}/documents.parquet")).collect()}
+    assert whole == counts and any(whole.values())
+    take = mixing.take_copies
+    monkeypatch.setattr(mixing, "take_copies", lambda drawn: take(drawn).filter("doc_id % 2 = 0"))
+    assert {r.doc_id: r.taken for r in mixing.mixed_documents(spark, folder).collect()} == {k: 0 if k % 2 else n for k, n in whole.items()}
+
+
 def test_targets_share_what_full_sources_leave():
     assert mixing.targets([100, 100, 800], [5, 2, 1]) == [300, 300, 400]
     quotas = np.array([40, 0, 7])
