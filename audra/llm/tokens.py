@@ -35,18 +35,19 @@ CACHED_CHUNKS = 900_000
 
 
 class Encoder:
-    """Encodes slices of texts; control strings in a text are ordinary text."""
+    """Encodes slices of texts as the tokenizer itself does whole ones; its control strings in a text give their own ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
         self.marks: dict[bytes, list[int]] = {}
         kind = json.loads(self.tokenizer.to_str())
+        added = [re.escape(token["content"].encode()) for token in kind["added_tokens"]]
+        self.added = re.compile(b"|".join(added) or b"(?!)")
         pre = kind["pre_tokenizer"] or {}
         self.byte_level = not kind["normalizer"] and pre.get("type") == "ByteLevel" and pre.get("use_regex") and not pre.get("add_prefix_space")
 
@@ -83,7 +84,7 @@ class Encoder:
             self.known.clear()
         others = []
         for k in missing:
-            ids = self._encode_word(chunks[k]) if self.byte_level else None
+            ids = self._encode_word(chunks[k]) if self.byte_level and not self.added.search(chunks[k]) else None
             if ids is None:
                 others.append(k)
             else:

@@ -178,7 +178,6 @@ def test_targets_share_what_full_sources_leave():
 @pytest.fixture(scope="module")
 def encoded(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [(r.doc_id, tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()]
 
 
