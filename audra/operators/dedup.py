@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audra.functions.columns import surrogate_key
+from audra.sources.bronze import POSITION
 
 TRACE_ORDER = ("_ingested_at", "_batch_id")
 
@@ -38,7 +39,13 @@ def standardize_entity(
     sk_cols: Sequence[str] | None = None,
     marker: str = "_dbt_utils_surrogate_key_null_",
 ) -> DataFrame:
-    """Latest row per key with its surrogate key ``sk_id`` as first column."""
+    """Latest row per key with its surrogate key ``sk_id`` as first column.
+
+    Rows of the change stream carry their place in the topic and rank above
+    all batch copies, among each other by that place.
+    """
+    if POSITION in df.columns:
+        order_by = (POSITION, *order_by)
     latest = dedup_latest(df, keys, order_by)
     sk = surrogate_key(*(sk_cols or keys), marker=marker)
     return latest.select(sk.alias("sk_id"), *latest.columns)

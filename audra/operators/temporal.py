@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -97,3 +97,39 @@ def overlapping_periods(df: DataFrame, key: str, start: str, end: str) -> DataFr
     b = rows.select(F.col(key).alias("_k"), F.col(start).alias("periode_b_debut"), F.col(end).alias("periode_b_fin"))
     overlap = (F.col("periode_a_debut") < F.col("periode_b_debut")) & (F.col("periode_a_fin") >= F.col("periode_b_debut"))
     return a.join(b, (F.col(key) == F.col("_k")) & overlap).drop("_k")
+
+
+def overlap_counts(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Add how many other periods of the same keys each period overlaps, and where its chain of overlaps begins.
+
+    A shared day overlaps; equal periods do too.  Rows with a null key or bound, or a
+    reversed period, are left out.  No pairs are made: starts and ends are
+    counted per day, and running sums over the days tell how many periods have begun
+    by one's end and ended before its start.  A key brings as many days to its
+    window as the calendar has, however many periods it holds.
+    """
+    rows = df.where(F.col(start) <= F.col(end)).dropna(subset=list(keys))
+    marks = F.array(*(F.struct(F.col(day).alias("_day"), F.lit(s).alias("_s"), F.lit(1 - s).alias("_e")) for day, s in ((start, 1), (end, 0))))
+    days = rows.select(*keys, F.inline(marks)).groupBy(*keys, "_day").agg(F.sum("_s").alias("_s"), F.sum("_e").alias("_e"))
+    along = Window.partitionBy(*keys).orderBy("_day")
+    begun, ended = F.sum("_s").over(along), F.sum("_e").over(along) - F.col("_e")
+    days = days.select(*keys, "_day", "_s", begun.alias("_begun"), ended.alias("_ended"))
+    # A chain begins where no earlier period reaches.
+    first = F.when((F.col("_s") > 0) & (F.col("_begun") - F.col("_s") == F.col("_ended")), F.col("_day"))
+    days = days.withColumn("chain_start", F.last(first, ignorenulls=True).over(along))
+    at_start = days.select(*keys, F.col("_day").alias(start), "_ended", "chain_start")
+    at_end = days.select(*keys, F.col("_day").alias(end), "_begun")
+    joined = rows.join(at_start, [*keys, start]).join(at_end, [*keys, end])
+    return joined.select(*df.columns, (F.col("_begun") - F.col("_ended") - 1).alias("overlaps"), "chain_start")
+
+
+def covered_gaps(periods: DataFrame, key: str, start: str, end: str, first: str, last: str) -> DataFrame:
+    """Longest runs of days between a key's periods that none of them covers: key, ``first`` and ``last`` day.
+
+    Reversed periods and those with a null bound or key cover nothing.  Of periods
+    that start on one day only the longest counts, so a key brings at most one row per day.
+    """
+    rows = periods.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end))).groupBy(key, start).agg(F.max(end).alias(end))
+    before = F.max(end).over(Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1))
+    gaps = rows.withColumn("_reached", before).where(F.datediff(start, "_reached") > 1)
+    return gaps.select(key, F.date_add("_reached", 1).alias(first), F.date_sub(start, 1).alias(last))

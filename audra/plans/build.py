@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.operators import checks as K
-from audra.operators.privacy import access_row, log_access
+from audra.operators.history import scd2_snapshot, state_at
+from audra.operators.privacy import access_row, log_access, residue, subjects
 from audra.plans.gold import FACT_SCHEMA, Gold, build_household_rent, build_monthly_mart, enforce_schema
-from audra.plans.history import permit_history
-from audra.plans.quality import declared_checks, run_checks
-from audra.plans.silver import DESCRIPTIONS, Silver
+from audra.plans.history import PERMIT_CARRIED, PERMIT_TRACKED, permit_history
+from audra.plans.privacy import forget_subjects
+from audra.plans.quality import RESULT_SCHEMA, QualityGateError, declared_checks, run_checks, strict_checks
+from audra.plans.silver import DESCRIPTIONS, Silver, unify_periods
 from audra.session import run_folder
+from audra.sources.bronze import BronzeStore
 from audra.sources.storage import VersionedTable, with_comments
-from audra.sources.tables import BRONZE_TABLES, read_table
+from audra.sources.tables import BRONZE_TABLES, read_bronze, read_table
+from audra.streaming.changes import read_changes, stream_to_bronze
 
 
 class PublishRejected(RuntimeError):
@@ -70,9 +74,62 @@ def publish_audited(spark: SparkSession, fact: DataFrame, table: VersionedTable,
     return table.read(FACT_SCHEMA)
 
 
+GOLD_PARTS = ("payment_fact", "monthly_person_mart", "household_rent_monthly", "permit_history")
+SILVER_TABLES = ("silver_persons", "silver_memberships", "silver_permits", "silver_payments", "coverage_periods")
+
+
+def store_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str, contract: Contract = DEFAULT_CONTRACT) -> Silver:
+    """Write the silver tables and the coverage periods below ``root``, each once, and read them back."""
+    silver = Silver(*(bronze[t] for t in BRONZE_TABLES), contract)
+    stored: list[DataFrame] = []
+    for name in SILVER_TABLES:
+        # Coverage is derived from the stored memberships and permits.
+        df = unify_periods(stored[1], stored[2]) if name == "coverage_periods" else getattr(silver, name.removeprefix("silver_"))
+        table = VersionedTable(spark, f"{root}/silver/{name}")
+        text, comments = DESCRIPTIONS[name]
+        table.replace(with_comments(df, comments))
+        table.describe(text)
+        stored.append(table.read())
+    return Silver.from_stored(*stored, contract)
+
+
+def stage_gold(spark: SparkSession, silver: Silver, bronze: dict[str, DataFrame], root: str, contract: Contract = DEFAULT_CONTRACT, replay: bool = False) -> tuple[VersionedTable, str, Gold]:
+    """Write the fact, both monthly aggregates and the permit history as one version, not yet visible.
+
+    The permit history goes on from the published one by a snapshot of the present
+    permits; without one, or with ``replay``, it is replayed from all of bronze.
+    """
+    table = VersionedTable(spark, f"{root}/gold")
+    version = table.stage(enforce_schema(Gold(silver).fact, FACT_SCHEMA), part="payment_fact")
+    try:
+        fact = table.read_version(version, FACT_SCHEMA, "payment_fact")
+        parts = {"monthly_person_mart": build_monthly_mart(fact, contract), "household_rent_monthly": build_household_rent(fact, contract)}
+        for name, df in parts.items():
+            table.stage(df, version, ("mois",), name)
+            parts[name] = table.read_version(version, part=name).select(*df.columns)
+        earlier = None if replay else table.read(part="permit_history")
+        if earlier is None:
+            history = permit_history(bronze["bronze_permit"], last_run=contract.as_of_ts)
+        else:
+            current = state_at(bronze["bronze_permit"], ["id"], contract.as_of_ts).select("id", *PERMIT_CARRIED, *PERMIT_TRACKED)
+            history = scd2_snapshot(earlier, current, "id", PERMIT_TRACKED, contract.as_of_ts)
+        table.stage(history, version, part="permit_history")
+    except Exception:
+        table.discard(version)
+        raise
+    return table, version, Gold.from_stored(fact, *parts.values(), contract)
+
+
+def build_tables(spark: SparkSession, bronze: dict[str, DataFrame], root: str, contract: Contract = DEFAULT_CONTRACT, replay: bool = False) -> VersionedTable:
+    """Rebuild silver and gold from bronze and publish gold, without the check suite."""
+    table, version, _ = stage_gold(spark, store_silver(spark, bronze, root, contract), bronze, root, contract, replay)
+    table.publish(version)
+    return table
+
+
 def run_build(
     spark: SparkSession,
-    data_dir: str,
+    bronze: dict[str, DataFrame],
     root: str,
     contract: Contract = DEFAULT_CONTRACT,
     role: str | None = None,
@@ -81,11 +138,12 @@ def run_build(
 ) -> DataFrame:
     """Run the pipeline in dependency order; returns one row per step with its status, rows and seconds.
 
-    Steps: freshness, silver (written once), coverage table, staged gold fact and
-    aggregates, the blocking checks and the check suite with severities (failing
-    rows and history stored), publication of gold, permit history, then an
-    access-log row, appended also when a step fails.  A failed blocking check,
-    or any error in strict mode, stops the run and leaves published gold as it was.
+    Steps: freshness, silver (written once), staged gold (fact, aggregates and
+    permit history), the checks with severities (failing rows and history stored),
+    publication of all gold tables at once, then an access-log row, appended also
+    when a step fails.  Every check is judged before an error stops the run, which
+    leaves published gold as it was.  A strict run judges the blocking rules alone,
+    all of them as errors.
     """
     invocation_id = invocation_id or uuid.uuid4().hex
     role = role or contract.default_role
@@ -97,65 +155,32 @@ def run_build(
         steps.append((step, status, rows, round(now - clock[0], 3)))
         clock[0] = now
 
-    bronze = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     try:
         fresh = K.freshness(bronze, "_ingested_at", contract.as_of_ts, contract.freshness_warn_hours, contract.freshness_error_hours)
         stale = fresh.where(F.col("status") == "error").count()
         done("source_freshness", "warn" if stale else "pass", stale)
 
-        silver = Silver(bronze["bronze_person"], bronze["bronze_membership"], bronze["bronze_permit"], bronze["bronze_payment"], contract)
-        stored = {}
-        for name, df in (("silver_persons", silver.persons), ("silver_memberships", silver.memberships), ("silver_permits", silver.permits), ("silver_payments", silver.payments)):
-            t = VersionedTable(spark, f"{root}/silver/{name}")
-            text, comments = DESCRIPTIONS[name]
-            t.replace(with_comments(df, comments))
-            t.describe(text)
-            stored[name] = t.read()
-            done(name, "pass", stored[name].count())
-        coverage = VersionedTable(spark, f"{root}/silver/coverage_periods")
-        coverage.replace(with_comments(silver.coverage, DESCRIPTIONS["coverage_periods"][1]))
-        coverage.describe(DESCRIPTIONS["coverage_periods"][0])
-        done("coverage_periods", "pass", coverage.read().count())
-
-        gold_silver = Silver.from_stored(
-            stored["silver_persons"], stored["silver_memberships"], stored["silver_permits"], stored["silver_payments"], coverage.read(), contract
-        )
-        gold = Gold(gold_silver)
-        tables = {name: VersionedTable(spark, f"{root}/gold/{name}") for name in ("payment_fact", "monthly_person_mart", "household_rent_monthly")}
-        versions: dict[str, str] = {}
-
-        def stage(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-            versions[name] = tables[name].stage(df, partition_by=partition_by)
-            staged = spark.read.parquet(f"{tables[name].path}/versions/{versions[name]}").select(*df.columns)
-            done(name, "pass", staged.count())
-            return staged
+        silver = store_silver(spark, bronze, root, contract)
+        layers = (silver.persons, silver.memberships, silver.permits, silver.payments, silver.coverage)
+        for name, df in zip(SILVER_TABLES, layers, strict=True):
+            done(name, "pass", df.count())
 
+        table, version, gold = stage_gold(spark, silver, bronze, root, contract)
+        for name in GOLD_PARTS:
+            done(name, "pass", table.read_version(version, part=name).count())
         try:
-            fact = stage("payment_fact", enforce_schema(gold.fact, FACT_SCHEMA))
-            monthly = stage("monthly_person_mart", build_monthly_mart(fact, contract), ("mois",))
-            rents = stage("household_rent_monthly", build_household_rent(fact, contract), ("mois",))
-            failed = [r["check_name"] for r in blocking_checks(fact, bronze, contract).where(F.col("failures") > 0).collect()]
-            if failed:
-                raise PublishRejected(f"blocking checks failed on the staged build: {failed}")
-            checks = declared_checks(spark, bronze, None, contract, silver=gold_silver, gold=Gold.from_stored(fact, monthly, rents, contract))
-            results = run_checks(spark, checks, strict=strict, run_id=invocation_id, store=f"{root}/checks", stop_on_error=strict)
+            checks = strict_checks(spark, bronze, contract, silver, gold) if strict else declared_checks(spark, bronze, None, contract, silver=silver, gold=gold)
+            results = run_checks(spark, checks, strict=strict, run_id=invocation_id, store=f"{root}/checks")
         except Exception:
-            for name, version in versions.items():
-                tables[name].discard(version)
+            table.discard(version)
             raise
-        worst = {r["status"] for r in results.collect()}
-        status = "error" if "error" in worst else ("warn" if "warn" in worst else "pass")
-        done("checks", status, results.where(F.col("status") != "pass").count())
-        for name, version in versions.items():
-            tables[name].publish(version)
-        done("publication", "pass", len(versions))
-
-        hist = VersionedTable(spark, f"{root}/history/permit_history")
-        hist.replace(permit_history(bronze["bronze_permit"], last_run=contract.as_of_ts))
-        done("permit_history", "pass", hist.read().count())
-    except Exception as exc:
+        alerts = results.where(F.col("status") != "pass").count()
+        done("checks", "warn" if alerts else "pass", alerts)
+        table.publish(version)
+        done("publication", "pass", len(GOLD_PARTS))
+    except Exception:
         done("failed", "error", 0)
-        raise exc
+        raise
     finally:
         log_access(f"{root}/access_log", access_row(spark, invocation_id, dt.datetime.now(dt.timezone.utc), "build", role, len(steps), contract.pii_roles))
     return spark.createDataFrame(
@@ -163,6 +188,52 @@ def run_build(
     )
 
 
+def erase(spark: SparkSession, store: BronzeStore, root: str, requests: DataFrame, invocation_id: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Erase the requested persons from every layer; returns this run's part of the erasure log (``<root>/erasure_log``).
+
+    Bronze and the quarantine are rewritten, stored check failures purged, silver,
+    gold and the permit history rebuilt, and earlier versions deleted.  Versions
+    that another process made are not deleted but raise a RuntimeError that names
+    them, after everything else is done: they still hold the persons.
+    """
+    log, left = forget_subjects(spark, store, requests, f"{root}/erasure_log", invocation_id)
+    failures = VersionedTable(spark, f"{root}/checks/failures")
+    if failures.current_version():
+        failures.replace(spark.createDataFrame([], RESULT_SCHEMA))
+    gold = build_tables(spark, store.read_all(), root, contract, replay=True)
+    for table in (failures, gold, *(VersionedTable(spark, f"{root}/silver/{name}") for name in SILVER_TABLES)):
+        left += [f"{table.path}/versions/{name}" for name in table.drop_old_versions()]
+    if left:
+        raise RuntimeError(f"earlier versions still hold erased persons; delete {left}")
+    return log
+
+
+def held_rows(store: BronzeStore, root: str, requests: DataFrame) -> DataFrame:
+    """Rows of every stored table that belong to a requested person: table_name, numero_individu, row_count."""
+    gold = VersionedTable(store.spark, f"{root}/gold")
+    tables = store.read_all() | {name: VersionedTable(store.spark, f"{root}/silver/{name}").read() for name in SILVER_TABLES}
+    tables |= {"permit_history_replay": gold.read(part="permit_history")} | {name: gold.read(part=name) for name in ("payment_fact", "monthly_person_mart")}
+    return residue(tables, requests)
+
+
+def certify_erasure(spark: SparkSession, store: BronzeStore, root: str, requests: DataFrame, invocation_id: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Erase the requested persons and certify, per person and table, the rows held before and after.
+
+    The certificate is stored below ``<root>/erasure_certificate`` and has no other personal data.
+    """
+    before = held_rows(store, root, requests).withColumnRenamed("row_count", "rows_before")
+    before = spark.createDataFrame(before.toArrow(), before.schema)  # one row per requested person and table
+    erase(spark, store, root, requests, invocation_id, contract)
+    after = held_rows(store, root, requests).withColumnRenamed("row_count", "rows_after")
+    names = [*BRONZE_TABLES, "permit_history_replay", *SILVER_TABLES, "payment_fact", "monthly_person_mart"]
+    lines = subjects(requests).withColumn("table_name", F.explode(F.array(*map(F.lit, names))))
+    keys = ["numero_individu", "table_name"]
+    lines = lines.join(before, keys, "left").join(after, keys, "left").fillna(0, ["rows_before", "rows_after"])
+    table = VersionedTable(spark, f"{root}/erasure_certificate")
+    table.append(lines.select("numero_individu", "requested_at", "table_name", "rows_before", "rows_after"), invocation_id)
+    return table.read(part=f"load={invocation_id}")
+
+
 # ---- jobs over a data folder -------------------------------------------------
 
 
@@ -176,4 +247,34 @@ def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled build into a fresh folder below the checkpoint directory."""
-    return run_build(spark, data_dir, run_folder(spark, "full_build"))
+    return run_build(spark, read_bronze(spark, data_dir).by_name(), run_folder(spark, "full_build"))
+
+
+def strict_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of every blocking rule on a strict build, which publishes gold only if none has an anomaly."""
+    root, run = run_folder(spark, "strict_build"), uuid.uuid4().hex
+    try:
+        run_build(spark, read_bronze(spark, data_dir).by_name(), root, strict=True, invocation_id=run)
+    except QualityGateError:
+        pass  # the failed run's verdicts are stored
+    verdicts = spark.read.parquet(f"{root}/checks/history")
+    return verdicts.select(F.col("check_name").alias("code"), F.col("failures").alias("nb_anomalies"), F.col("status").alias("statut"))
+
+
+def dual_channel_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment fact built from what the batch copy and the change stream appended to one bronze store."""
+    root = run_folder(spark, "dual_channel_build")
+    store = BronzeStore(spark, f"{root}/bronze")
+    store.append_tables(data_dir, "batch-copy")
+    messages = read_changes(spark, f"{data_dir.rstrip('/')}/cdc_messages.parquet")
+    stream_to_bronze(messages, store.root, f"{root}/checkpoint", available_now=True).awaitTermination()
+    return build_tables(spark, store.read_all(), root).read(FACT_SCHEMA, "payment_fact")
+
+
+def erasure_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows held of each requested person in every table, before their erasure and after the rebuild."""
+    root = run_folder(spark, "erasure_certificate")
+    store = BronzeStore(spark, f"{root}/bronze")
+    store.append_tables(data_dir, "batch-copy")
+    build_tables(spark, store.read_all(), root)
+    return certify_erasure(spark, store, root, read_table(spark, data_dir, "erasure_requests"), "certified-run")

@@ -3,44 +3,33 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audra.contract import DEFAULT_CONTRACT
+from audra.functions.columns import utc_date
 from audra.operators import privacy as P
-from audra.sources.storage import VersionedTable
+from audra.sources.bronze import QUARANTINE, BronzeStore
 from audra.sources.tables import BRONZE_TABLES, read_table
 
 
-def forget_subjects(
-    spark: SparkSession,
-    tables: dict[str, VersionedTable],
-    requests: DataFrame,
-    log_path: str,
-    invocation_id: str,
-    extra: dict[str, VersionedTable] | None = None,
-) -> DataFrame:
-    """Erase the requested subjects from every table and append the erasure log.
-
-    ``tables`` are the bronze tables (their removed rows are counted);
-    ``extra`` are derived stores to purge as well (permit history, stored
-    check failures).  Each table is rewritten as a new version and switched
-    at once.  The log holds the subject key, the earliest request, the rows
-    removed and the run id, and no other personal data.  A second run removes
-    nothing more.
+def forget_subjects(spark: SparkSession, store: BronzeStore, requests: DataFrame, log_path: str, invocation_id: str) -> tuple[DataFrame, list[str]]:
+    """Erase the requested subjects from bronze and from the quarantine, and append the erasure log.
+
+    The log holds the subject key, the earliest request, the rows removed from the
+    bronze tables and the run id, and no other personal data.  A second run removes
+    nothing more.  Returns this run's log, and earlier versions that another process
+    made and that must still be deleted.
     """
-    current = {name: t.read() for name, t in tables.items()}
-    log = P.erasure_log(current, requests).cache()
-    log.count()
-    keys = P.subjects(requests)
-    for name, t in list(tables.items()) + list((extra or {}).items()):
-        df = t.read()
-        if df is not None:
-            t.replace(P.without_subjects(df, keys))
-    log.withColumn("invocation_id", F.lit(invocation_id)).write.mode("append").parquet(log_path)
-    out = spark.read.parquet(log_path).where(F.col("invocation_id") == invocation_id).drop("invocation_id")
-    log.unpersist()
-    return out
+    log = P.erasure_log(store.read_all(), requests).withColumn("invocation_id", F.lit(invocation_id))
+    log.write.mode("append").parquet(log_path)  # from here on, the stream keeps the subjects out
+    left = []
+    for name in (*BRONZE_TABLES, QUARANTINE):
+        old = store.rewrite(name, lambda rows: P.without_subjects(rows, P.subjects(requests)))
+        left += [f"{store.table(name).path}/versions/{version}" for version in old]
+    return spark.read.parquet(log_path).where(F.col("invocation_id") == invocation_id).drop("invocation_id"), left
 
 
 def erasure_residue_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +53,26 @@ def recent_pii_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.recent(read_table(spark, data_dir, "access_log"), 5, only_exposed=True)
 
 
+def access_review(log: DataFrame, pii_roles: Collection[str]) -> DataFrame:
+    """Per month and role, the runs that exposed personal data, contradicted the role's rights, or do not say.
+
+    Entries stored twice count once; roles are compared exactly, and a null role has no rights.
+    """
+    exposed, allowed = F.col("pii_exposees"), F.coalesce(F.col("role_courant").isin(list(pii_roles)), F.lit(False))
+    month = F.trunc(utc_date("executed_at"), "month").alias("mois")
+    return log.distinct().groupBy(month, "role_courant").agg(
+        F.count(F.lit(1)).alias("nb_executions"),
+        F.count_if(exposed).alias("nb_pii_exposees"),
+        F.count_if(exposed != allowed).alias("nb_incoherences"),
+        F.count_if(exposed.isNull()).alias("nb_inconnues"),
+    )
+
+
+def pii_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who saw personal data in each month, and which runs exposed them against the rules."""
+    return access_review(read_table(spark, data_dir, "access_log"), DEFAULT_CONTRACT.pii_roles)
+
+
 def append_access(spark: SparkSession, log_path: str, invocation_id: str, executed_at: dt.datetime, command: str, role: str, nodes: int, pii_roles) -> DataFrame:
     """Append one run to the access log at ``log_path`` and return the log as read after."""
     P.log_access(log_path, P.access_row(spark, invocation_id, executed_at, command, role, nodes, pii_roles))
@@ -88,3 +97,12 @@ SELECT * FROM access_log ORDER BY executed_at DESC, invocation_id DESC LIMIT 5
 RECENT_PII_EXPOSURES_SQL = """
 SELECT * FROM access_log WHERE pii_exposees ORDER BY executed_at DESC, invocation_id DESC LIMIT 5
 """
+
+PII_ACCESS_REVIEW_SQL = """
+WITH l AS (SELECT DISTINCT *, coalesce(role_courant IN ('gestionnaire_dossier', 'dpo', 'auditeur'), false) AS allowed FROM access_log)
+SELECT CAST(date_trunc('month', executed_at) AS DATE) AS mois, role_courant, count(*) AS nb_executions,
+       count(*) FILTER (WHERE pii_exposees) AS nb_pii_exposees,
+       count(*) FILTER (WHERE pii_exposees <> allowed) AS nb_incoherences,
+       count(*) FILTER (WHERE pii_exposees IS NULL) AS nb_inconnues
+FROM l GROUP BY ALL
+"""

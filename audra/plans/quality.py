@@ -20,6 +20,7 @@ from audra.operators.temporal import overlapping_periods
 from audra.plans.gold import Gold, build_calendar
 from audra.plans.silver import Silver, stage_memberships, stage_payments, stage_permits, unify_periods
 from audra.session import cut_lineage, run_folder
+from audra.sources.storage import VersionedTable
 from audra.sources.tables import BRONZE_TABLES, read_table
 
 # Declared column types of the gold fact, as the catalog names them.
@@ -143,6 +144,43 @@ class Check:
     # Optional column of ``failures`` that holds a per-row failing flag; rows
     # where it is false do not count as failures.
     flag: str | None = None
+    # Optional column of ``failures`` whose sum counts as failures, instead of rows.
+    amount: str | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.failures.where(F.col(self.flag)) if self.flag else self.failures
+
+
+def strict_checks(spark: SparkSession, bronze: dict[str, DataFrame], contract: Contract, silver: Silver, gold: Gold) -> list[Check]:
+    """The blocking rules alone, each at error severity, for a build that publishes only clean tables."""
+    calendar = build_calendar(spark, contract.calendar_start, contract.as_of)
+    tables = {"payment_fact": gold.fact, "monthly_person_mart": gold.monthly, "household_rent_monthly": gold.rents}
+    columns = spark.createDataFrame([(table, column) for table, df in tables.items() for column in df.columns], "table_name string, column_name string")
+    stored = ~F.col("table_name").startswith("bronze_")
+    checks = {
+        "RG_06": silver.persons.where(~F.col("is_dates_coherentes")),
+        "RG_09": K.check_in_domain(silver.permits, "permis", contract.permit_types),
+        "RG_10": K.check_in_domain(silver.payments, "type_prestation", contract.payment_types),
+        "RG_13": membership_overlap_pairs(silver),
+        "RG_14": non_positive(silver.payments),
+        "RG_16": allowance_repeats(gold),
+        "RG_17": gold.rents.where(F.col("is_doublon_loyer")),
+        "RG_23": K.orphans(silver.payments, silver.persons, "numero_individu"),
+        "RG_26": gold.fact.where(F.col("is_verse_apres_deces")),
+        "RG_28": silver.persons.where(~F.col("is_navs_valide")),
+        "RG_29": permit_overlap_pairs(silver),
+        "RG_33": columns.where(F.lower("column_name").isin(list(contract.forbidden_gold_columns))),
+        "UNIQUE": unique_violations(bronze["bronze_person"], bronze["bronze_payment"], silver, gold, calendar).where(stored),
+        "UNIQUE_COMBINATION": composite_violations(bronze["bronze_membership"], bronze["bronze_permit"], gold).where(stored),
+        "ACCEPTED_VALUES": K.check_accepted_values(silver.coverage, "source_couverture", ["dossier", "permis"], "coverage_periods"),
+    }
+    return [
+        *(Check(code, "error", rows) for code, rows in checks.items()),
+        Check("RG_24", "error", K.reconcile_counts(bronze["bronze_payment"], gold.fact, contract.reconciliation_tolerance), flag="is_failing"),
+        Check("RG_30", "error", K.row_count_check(bronze, contract.minimums), flag="is_failing"),
+        Check("NOT_NULL", "error", null_violations(bronze["bronze_payment"], silver, gold, calendar).where("null_rows > 0"), amount="null_rows"),
+    ]
 
 
 def declared_checks(
@@ -192,6 +230,14 @@ def declared_checks(
         Check("rg31_volume_anomalie", "warn", K.volume_anomalies(bronze["bronze_payment"], "_ingested_at", (), contract.volume_history_days, contract.volume_z)),
         Check("pk_prestation_not_null", "error", gold.fact.where(F.col("pk_prestation").isNull())),
         Check("pk_prestation_unique", "error", K.check_unique(gold.fact, "pk_prestation", "payment_fact")),
+        Check("montant_not_null", "switch", K.check_not_null(bronze["bronze_payment"], "montant_prestation").select("id", "numero_individu", "_batch_id")),
+        Check("date_fin_not_null", "error", K.check_not_null(silver.memberships, "date_fin_normalisee")),
+        Check("mois_personne_unique", "error", K.check_unique_combination(gold.monthly, ["numero_individu", "mois"], "monthly_person_mart")),
+        Check("mois_dossier_unique", "error", K.check_unique_combination(gold.rents, ["numero_dossier", "mois"], "household_rent_monthly")),
+        *(
+            Check(f"{name}_cle_unique", "error", K.check_unique(df, "sk_id", name))
+            for name, df in (("personnes", silver.persons), ("dossiers", silver.memberships), ("permis", silver.permits), ("prestations", silver.payments))
+        ),
     ]
     if inventory is not None:
         checks.append(Check("rg32_schema_drift", "warn", K.schema_drift(inventory)))
@@ -200,7 +246,11 @@ def declared_checks(
 
 
 class QualityGateError(RuntimeError):
-    """An error-severity check failed; the run stops."""
+    """An error-severity check failed; the run stops.  ``results`` has one row per check."""
+
+    def __init__(self, message: str, results: DataFrame):
+        super().__init__(message)
+        self.results = results
 
 
 def run_checks(spark: SparkSession, checks: list[Check], strict: bool, run_id: str, store: str | None = None, stop_on_error: bool = True) -> DataFrame:
@@ -208,16 +258,16 @@ def run_checks(spark: SparkSession, checks: list[Check], strict: bool, run_id: s
 
     Failure counts of all checks come from one Spark job (a union of per-check
     counts); the result has one row per check, so it is collected.  When
-    ``store`` is given, failing rows of each check are written to
-    ``<store>/failures/<check>/run_id=<run_id>`` and the results are appended
+    ``store`` is given, the failing rows of this run replace those of the last one
+    (``<store>/failures``, one part per check), and the results are appended
     to ``<store>/history``.  An error (or, in strict mode, a switchable
     failure) raises :class:`QualityGateError` after storing, unless
     ``stop_on_error`` is false.
     """
     counts = None
     for c in checks:
-        rows = c.failures.where(F.col(c.flag)) if c.flag else c.failures
-        part = rows.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(c.name).alias("check_name"), "failures")
+        number = F.coalesce(F.sum(c.amount), F.lit(0)) if c.amount else F.count(F.lit(1))
+        part = c.rows.agg(number.alias("failures")).select(F.lit(c.name).alias("check_name"), "failures")
         counts = part if counts is None else counts.unionByName(part)
     failures = {r["check_name"]: r["failures"] for r in counts.collect()}
     result_rows = []
@@ -227,14 +277,16 @@ def run_checks(spark: SparkSession, checks: list[Check], strict: bool, run_id: s
         result_rows.append((run_id, c.name, severity, n, "pass" if n == 0 else severity))
     results = spark.createDataFrame(result_rows, RESULT_SCHEMA)
     if store:
+        table = VersionedTable(spark, f"{store}/failures")
+        version = table.stage(results, part="results")
         for c in checks:
             if failures[c.name] > 0:
-                rows = c.failures.where(F.col(c.flag)) if c.flag else c.failures
-                rows.write.mode("overwrite").parquet(f"{store}/failures/{c.name}/run_id={run_id}")
+                table.stage(c.rows, version, part=c.name)
+        table.publish(version)
         results.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/history")
     errors = sorted(r[1] for r in result_rows if r[4] == "error")
     if errors and stop_on_error:
-        raise QualityGateError(f"blocking checks failed: {errors}")
+        raise QualityGateError(f"blocking checks failed: {errors}", results)
     return results
 
 
@@ -366,14 +418,17 @@ def forbidden_gold_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared suite in warn mode and return one result row per check.
+    """Run the declared suite in warn mode; one result row per check.
 
     Failing rows and the run's history are stored below the checkpoint folder.
+    An error stops the run behind the gate; here it ends in the results.
     """
-    run_id = uuid.uuid4().hex
     bronze = {t: read_table(spark, data_dir, t) for t in BRONZE_TABLES}
     checks = declared_checks(spark, bronze, read_table(spark, data_dir, "column_inventory"))
-    return run_checks(spark, checks, strict=False, run_id=run_id, store=run_folder(spark, "quality_gate"), stop_on_error=False)
+    try:
+        return run_checks(spark, checks, strict=False, run_id=uuid.uuid4().hex, store=run_folder(spark, "quality_gate"))
+    except QualityGateError as stopped:
+        return stopped.results
 
 
 # Reference SQL (DuckDB dialect) for checks whose result can be stated exactly.

@@ -52,6 +52,11 @@ def parse(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_json", F.when(is_object, F.try_parse_json(text)))
 
 
+def person_in_text() -> Column:
+    """The person key that a message's text names, also where the text is cut off behind it; empty without one."""
+    return F.regexp_extract(F.col("value").cast("string"), r'"numero_individu"\s*:\s*"([^"]*)', 1)
+
+
 def unparsable(messages: DataFrame) -> DataFrame:
     """Messages whose non-NULL value is not a complete JSON object (truncated, heartbeats)."""
     return parse(messages).where(F.col("value").isNotNull() & F.col("_json").isNull()).select(

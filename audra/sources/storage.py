@@ -1,8 +1,7 @@
 """Table storage on plain Parquet: appends by batch, and versioned tables that switch at once.
 
 Parquet directories cannot be overwritten while they are read, and an
-overwrite deletes the old files before the new ones exist.  Appends go to one
-folder per load, named by its batch id.  A
+overwrite deletes the old files before the new ones exist.  A
 :class:`VersionedTable` therefore writes every build to its own version
 folder and then creates an empty file that names it; readers take the newest
 such file, so they see either the previous or the new version in full.  Retried appends reuse their
@@ -29,23 +28,6 @@ def stamp_ingestion(df: DataFrame, system: str, batch_id: str, at: dt.datetime)
     )
 
 
-def append_bronze(df: DataFrame, path: str, load_id: str) -> None:
-    """Append one load (a batch or a micro-batch) as folder ``load=<load_id>``.
-
-    A retry with the same ``load_id`` replaces exactly that folder and no
-    other load.  One folder per append keeps the file count proportional to
-    the number of loads, whatever batch ids the rows carry (the change
-    channel has one per row).
-    """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/load={load_id}")
-
-
-def read_bronze_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a bronze table written by :func:`append_bronze` with its declared schema (DDL)."""
-    names = spark.createDataFrame([], ddl).columns
-    return spark.read.schema(ddl).parquet(path).select(*names)
-
-
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     """Attach column descriptions as column metadata; Parquet keeps them with the schema."""
     for name, text in comments.items():
@@ -55,12 +37,18 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
 
 
 class VersionedTable:
-    """A table whose readers switch from one complete version to the next at once."""
+    """A table whose readers switch from one complete version to the next at once.
+
+    A version may hold several tables as named parts, which are then published
+    together, or one folder per load.
+    """
+
+    # Version folders that this process made; no others are ever deleted.
+    _made: set[str] = set()
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._staged: set[str] = set()
 
     def _folder(self, name: str):
         """Hadoop file system and path of a folder of this table."""
@@ -75,38 +63,59 @@ class VersionedTable:
         names = [status.getPath().getName() for status in fs.listStatus(folder)]
         return max(names).split("_", 1)[1] if names else None
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, schema: T.StructType | str | None = None, part: str = "") -> DataFrame | None:
         v = self.current_version()
-        if v is None:
-            return None
+        return None if v is None else self.read_version(v, schema, part)
+
+    def read_version(self, version: str, schema: T.StructType | str | None = None, part: str = "") -> DataFrame:
+        """A version by name, published or not."""
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.path}/versions/{v}")
+        return reader.parquet(f"{self.path}/versions/{version}/{part}".rstrip("/"))
 
-    def stage(self, df: DataFrame, version: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as a new, not yet visible version; returns its name.
+    def stage(self, df: DataFrame, version: str | None = None, partition_by: tuple[str, ...] = (), part: str = "") -> str:
+        """Write ``df`` as a new, not yet visible version, or as a part of ``version``; returns its name.
 
         ``partition_by`` columns become folders, so readers filtering on them
         prune whole partitions.
         """
-        version = version or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        if version is None:
+            version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            self._made.add(f"{self.path}/versions/{version}")
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        self._staged.add(version)
-        writer.parquet(f"{self.path}/versions/{version}")
+        writer.parquet(f"{self.path}/versions/{version}/{part}".rstrip("/"))
         return version
 
+    def append(self, df: DataFrame, load_id: str) -> None:
+        """Add one load to the current version; a retry with the same ``load_id`` replaces only itself."""
+        current = self.current_version()
+        version = self.stage(df, current, part=f"load={load_id}")
+        if current is None:
+            self.publish(version)
+
     def publish(self, version: str) -> None:
         """Make ``version`` the one readers see, by creating one empty file."""
         fs, marker = self._folder(f"_published/{time.time_ns():020d}_{version}")
         if not fs.createNewFile(marker):
             raise RuntimeError(f"version {version} could not be published")
 
-    def discard(self, version: str) -> None:
-        """Delete a version that this object staged and never published."""
-        if version in self._staged and version != self.current_version():
-            fs, folder = self._folder(f"versions/{version}")
-            fs.delete(folder, True)
+    def discard(self, version: str) -> bool:
+        """Delete a version that this process made and readers do not see; tells whether it did."""
+        name = f"{self.path}/versions/{version}"
+        if name not in self._made or version == self.current_version():
+            return False
+        fs, folder = self._folder(f"versions/{version}")
+        fs.delete(folder, True)
+        self._made.discard(name)
+        return True
+
+    def drop_old_versions(self) -> list[str]:
+        """Delete every version but the current one; returns those that another process made, which stay."""
+        fs, folder = self._folder("versions")
+        names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        current = self.current_version()
+        return [name for name in names if name != current and not self.discard(name)]
 
     def describe(self, text: str) -> None:
         """Store the table's description beside its versions."""

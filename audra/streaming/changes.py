@@ -17,17 +17,18 @@ id, whose batches never replace earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions import columns as C
-from audra.operators.privacy import without_subjects
+from audra.operators.privacy import normalised_key
 from audra.plans.ingest import PAYMENT_COLUMNS, PAYMENT_VALUES, payment_versions
 from audra.sources import cdc
 from audra.session import run_folder
-from audra.sources.storage import VersionedTable, append_bronze, read_bronze_table
-from audra.sources.tables import BRONZE_TABLES, bronze_ddl
+from audra.sources.bronze import POSITION, QUARANTINE, QUARANTINE_COUNTS, BronzeStore
+from audra.sources.storage import VersionedTable
+from audra.sources.tables import BRONZE_TABLES, SOURCE_COLUMNS, TRACE_COLUMNS, read_table
 
 
 def read_changes(
@@ -72,6 +73,7 @@ def bronze_batch(parsed: DataFrame, table: str, batch_id: str) -> DataFrame:
         F.current_timestamp().alias("_ingested_at"),
         F.lit("redpanda_cdc").alias("_source_system"),
         F.lit(batch_id).alias("_batch_id"),
+        F.struct("timestamp", "partition", "offset").alias(POSITION),
     )
 
 
@@ -82,47 +84,111 @@ def stream_to_bronze(
     available_now: bool = False,
     erasure_log: str | None = None,
 ):
-    """Continuously append row images to ``<target_root>/<bronze table>``.
+    """Continuously append row images to the :class:`BronzeStore` at ``target_root``.
 
-    Deletes and tombstones append nothing; unreadable messages go to
-    ``<target_root>/cdc_quarantine`` with their count per batch in
-    ``<target_root>/cdc_quarantine_counts``.  With ``erasure_log`` (a table
-    of erased subject keys, read at every micro-batch), rows of erased
-    persons are kept out of bronze.  Returns the started query.
+    Deletes and tombstones append nothing; unreadable messages go to the store's
+    quarantine with their count per batch.  With ``erasure_log`` (a table of
+    erased subject keys, read at every micro-batch), messages about erased
+    persons are dropped before anything is written; a log that cannot be read
+    stops the stream.  Returns the started query.
     """
     spark = stream.sparkSession
+    store = BronzeStore(spark, target_root)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not query_id:
-            raise RuntimeError("the micro-batch names no streaming query")
-        batch_id = f"cdc-{query_id}-{epoch_id:010d}"
-        parsed = cdc.envelope(cdc.parse(batch)).persist()
-        erased = _erased_keys(spark, erasure_log)
+        batch_id = micro_batch_id(spark, epoch_id)
+        parsed = cdc.envelope(cdc.parse(batch))
+        if erasure_log:
+            person = F.when(F.col("_json").isNull(), cdc.person_in_text()).otherwise(image_person())
+            parsed = without_erased(parsed, spark.read.parquet(erasure_log), person)
+        parsed = parsed.persist()
         try:
             for table in BRONZE_TABLES:
-                rows = bronze_batch(parsed, table, batch_id)
-                if erased is not None:
-                    rows = without_subjects(rows, erased)
-                append_bronze(rows, f"{target_root}/{table}", batch_id)
-            bad = parsed.where(F.col("value").isNotNull() & F.col("_json").isNull()).select(
-                "topic", "partition", "offset", "timestamp", "value", F.lit(batch_id).alias("_batch_id")
-            )
-            append_bronze(bad, f"{target_root}/cdc_quarantine", batch_id)
-            counts = bad.agg(F.count(F.lit(1)).alias("unparsable")).select(F.lit(batch_id).alias("_batch_id"), "unparsable")
-            append_bronze(counts, f"{target_root}/cdc_quarantine_counts", batch_id)
+                store.append(table, bronze_batch(parsed, table, batch_id), batch_id)
+            bad = parsed.where(F.col("value").isNotNull() & F.col("_json").isNull())
+            bad = bad.select("topic", "partition", "offset", "timestamp", "value", cdc.person_in_text().alias("numero_individu"), F.lit(batch_id).alias("_batch_id"))
+            store.append(QUARANTINE, bad, batch_id)
+            store.append(QUARANTINE_COUNTS, bad.agg(F.count(F.lit(1)).alias("unparsable")).select(F.lit(batch_id).alias("_batch_id"), "unparsable"), batch_id)
         finally:
             parsed.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def _start(writer, checkpoint: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def micro_batch_id(spark: SparkSession, epoch_id: int) -> str:
+    """Name of the running micro-batch, the same when it is retried."""
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query_id:
+        raise RuntimeError("the micro-batch names no streaming query")
+    return f"cdc-{query_id}-{epoch_id:010d}"
+
+
+def image_person() -> Column:
+    """The person key in a parsed message's row image."""
+    return F.try_variant_get(F.col("_after"), "$.numero_individu", "string")
+
+
+def without_erased(parsed: DataFrame, erased: DataFrame, person: Column) -> DataFrame:
+    """Parsed messages but those whose ``person`` was erased."""
+    keys = erased.select(normalised_key().alias("_erased")).distinct()
+    return parsed.join(keys, F.upper(F.trim(person)) == F.col("_erased"), "left_anti")
+
+
+def stream_without_erased(stream: DataFrame, requests_path: str, sink: str, checkpoint: str, available_now: bool = False):
+    """Pass on the messages of the topic, unchanged, but those about persons whose erasure was requested.
+
+    The requests are read at every micro-batch; if they cannot be read, the stream stops.
+    """
+    spark = stream.sparkSession
+    passed = VersionedTable(spark, sink)
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        kept = without_erased(cdc.envelope(cdc.parse(batch)), spark.read.parquet(requests_path), image_person())
+        passed.append(kept.select(*batch.columns), micro_batch_id(spark, epoch_id))
 
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
-def _erased_keys(spark: SparkSession, erasure_log: str | None) -> DataFrame | None:
-    if not erasure_log:
-        return None
-    return spark.read.parquet(erasure_log).select("numero_individu").distinct()
+
+LAG_DDL = "topic string, heure timestamp, messages bigint, total_s double, greatest_s double"
+
+
+def stream_lag(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = False):
+    """Measure how long changes take from source commit to ingestion.
+
+    Every micro-batch adds sums per topic and clock hour of the broker's time to
+    part ``hours`` of ``sink``, and the same figures by its own processing time to
+    ``batches``.
+    """
+    spark = stream.sparkSession
+    hours, batches = VersionedTable(spark, f"{sink}/hours"), VersionedTable(spark, f"{sink}/batches")
+
+    def sums(delay) -> list:
+        return [F.count(F.lit(1)).alias("messages"), F.sum(delay).alias("total_s"), F.max(delay).alias("greatest_s")]
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        changes = cdc.envelope(cdc.parse(batch)).where(F.col("_after").isNotNull() & F.col("_source_ts").isNotNull())
+        seconds = lambda at: (F.unix_micros(at) - F.unix_micros("_source_ts")) / 1e6
+        name = micro_batch_id(spark, epoch_id)
+        hours.append(changes.groupBy("topic", F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600).alias("heure")).agg(*sums(seconds(F.col("timestamp")))), name)
+        batches.append(changes.groupBy("topic").agg(F.current_timestamp().alias("heure"), *sums(seconds(F.current_timestamp()))), name)
+
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def lag_report(spark: SparkSession, sink: str, part: str = "hours", contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Mean and greatest delay per topic and hour (or micro-batch), graded by the contract's freshness limits."""
+    rows = VersionedTable(spark, f"{sink}/{part}").read(f"{LAG_DDL}, load string")
+    rows = spark.createDataFrame([], LAG_DDL) if rows is None else rows
+    greatest = F.max("greatest_s")
+    status = F.when(greatest <= 3600 * contract.freshness_warn_hours, "pass").when(greatest <= 3600 * contract.freshness_error_hours, "warn").otherwise("error")
+    return rows.groupBy("topic", "heure").agg(
+        F.sum("messages").alias("nb_messages"), (F.sum("total_s") / F.sum("messages")).alias("delai_moyen_s"), greatest.alias("delai_max_s"), status.alias("statut")
+    )
 
 
 def payment_flags(changes: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -204,19 +270,12 @@ def _messages_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/cdc_messages.parquet"
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return read_bronze_table(spark, path, ddl)
-    except Exception:
-        return spark.createDataFrame([], ddl)
-
-
 def cdc_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment rows the change stream appended to bronze."""
     root = run_folder(spark, "cdc_stream_to_bronze")
     q = stream_to_bronze(read_changes(spark, _messages_path(data_dir)), f"{root}/bronze", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
-    return _read_or_empty(spark, f"{root}/bronze/bronze_payment", bronze_ddl("bronze_payment"))
+    return BronzeStore(spark, f"{root}/bronze").read("bronze_payment").select(*SOURCE_COLUMNS["bronze_payment"], *TRACE_COLUMNS)
 
 
 def stream_payment_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,16 +287,30 @@ def stream_payment_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition int, offset bigint, id string, type_prestation string, montant_prestation decimal(12,2), "
         "is_type_valide boolean, is_montant_suspect boolean, is_montant_positif boolean"
     )
-    return _read_or_empty(spark, f"{root}/sink", ddl)
+    return spark.read.schema(ddl).parquet(f"{root}/sink")
 
 
 def cdc_upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payment state after the whole topic was merged into the bronze initial state."""
-    from audra.sources.tables import read_table
-
     root = run_folder(spark, "cdc_upsert_current_state")
     state = VersionedTable(spark, f"{root}/state")
     state.replace(initial_state(read_table(spark, data_dir, "bronze_payment")))
     q = upsert_current_state(read_changes(spark, _messages_path(data_dir)), state, f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
     return state.read().select(*PAYMENT_COLUMNS)
+
+
+def erased_subject_stream_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change topic without messages that would bring erased persons back."""
+    root = run_folder(spark, "erased_subject_stream_filter")
+    requests = f"{data_dir.rstrip('/')}/erasure_requests.parquet"
+    stream_without_erased(read_changes(spark, _messages_path(data_dir)), requests, f"{root}/passed", f"{root}/checkpoint", available_now=True).awaitTermination()
+    passed = VersionedTable(spark, f"{root}/passed").read()
+    return spark.createDataFrame([], cdc.MESSAGE_SCHEMA) if passed is None else passed.drop("load")
+
+
+def stream_current_state_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from source commit to ingestion per topic and hour, as the running stream measured it."""
+    root = run_folder(spark, "stream_current_state_lag")
+    stream_lag(read_changes(spark, _messages_path(data_dir)), f"{root}/lag", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return lag_report(spark, f"{root}/lag")

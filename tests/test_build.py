@@ -1,15 +1,22 @@
 """Write-audit-publish and the scheduled build."""
 
+import glob
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from audra.plans import build
+from audra.plans import build, reports
 from audra.plans.gold import Gold
+from audra.plans.ingest import merge_current_state
 from audra.plans.silver import Silver
+from audra.sources import cdc
+from audra.sources.bronze import BronzeStore
 from audra.sources.storage import VersionedTable
-from audra.sources.tables import BRONZE_TABLES, read_table
+from audra.sources.tables import BRONZE_TABLES, read_bronze, read_table
+from audra.streaming import changes
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +40,7 @@ def test_failed_audit_keeps_the_published_table(spark, sf0001):
 
 def test_build_logs_access_even_when_a_step_fails(spark, sf0001, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-")
-    summary = build.run_build(spark, sf0001, f"{root}/ok", invocation_id="run-ok")
+    summary = build.run_build(spark, read_bronze(spark, sf0001).by_name(), f"{root}/ok", invocation_id="run-ok")
     steps = {r["step"]: r for r in summary.collect()}
     assert {"silver_payments", "payment_fact", "permit_history", "checks"} <= set(steps)
     assert steps["payment_fact"]["rows"] == Silver.from_folder(spark, sf0001).payments.count()
@@ -45,20 +52,78 @@ def test_build_logs_access_even_when_a_step_fails(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(build, "permit_history", boom)
     with pytest.raises(RuntimeError):
-        build.run_build(spark, sf0001, f"{root}/failed", invocation_id="run-failed", role="dpo")
+        build.run_build(spark, read_bronze(spark, sf0001).by_name(), f"{root}/failed", invocation_id="run-failed", role="dpo")
     log = spark.read.parquet(f"{root}/failed/access_log").where(F.col("invocation_id") == "run-failed").collect()
     assert len(log) == 1 and log[0]["pii_exposees"] is True
 
 
 def test_monthly_aggregates_are_stored_by_month(spark, sf0001):
-    import os
-
     root = tempfile.mkdtemp(prefix="run-")
-    build.run_build(spark, sf0001, root, invocation_id="run-months")
-    table = VersionedTable(spark, f"{root}/gold/monthly_person_mart")
-    folder = f"{root}/gold/monthly_person_mart/versions/{table.current_version()}"
+    build.run_build(spark, read_bronze(spark, sf0001).by_name(), root, invocation_id="run-months")
+    table = VersionedTable(spark, f"{root}/gold")
+    folder = f"{root}/gold/versions/{table.current_version()}/monthly_person_mart"
     assert any(name.startswith("mois=") for name in os.listdir(folder))
     expected = sorted(map(tuple, build.build_monthly_mart(Gold(Silver.from_folder(spark, sf0001)).fact).collect()), key=repr)
-    stored = table.read()
+    stored = table.read(part="monthly_person_mart")
     cols = [c for c in build.build_monthly_mart(Gold(Silver.from_folder(spark, sf0001)).fact).columns]
     assert sorted(map(tuple, stored.select(*cols).collect()), key=repr) == expected
+
+
+def test_strict_build_judges_every_rule_and_keeps_gold(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    bronze = read_bronze(spark, sf0001).by_name()
+    published = build.build_tables(spark, bronze, root).current_version()
+    with pytest.raises(build.QualityGateError) as stopped:
+        build.run_build(spark, bronze, root, strict=True, invocation_id="run-strict")
+    assert VersionedTable(spark, f"{root}/gold").current_version() == published
+    assert os.listdir(f"{root}/gold/versions") == [published]
+    found = {r.check_name: (r.failures, r.status) for r in stopped.value.results.collect()}
+    assert len(found) == 18 and all(status == ("error" if n else "pass") for n, status in found.values())
+    rules = {r.code: r.nb_anomalies for r in reports.rule_audit_dashboard(spark, sf0001).collect()}
+    assert {code: n for code, (n, _) in found.items() if code in rules} == {code: rules[code] for code in found if code in rules}
+    assert found["NOT_NULL"][0] == bronze["bronze_payment"].where("montant_prestation IS NULL").count()
+    assert spark.read.parquet(f"{root}/access_log").count() == 1
+
+
+def files_holding(folder, key):
+    """Data files below ``folder`` with a row that names the person."""
+    found = []
+    for path in glob.glob(f"{folder}/**/*.parquet", recursive=True):
+        if os.path.isfile(path) and key in repr(pq.ParquetFile(path).read().to_pylist()).upper():
+            found.append(os.path.relpath(path, folder))
+    return found
+
+
+def test_both_channels_build_erase_and_rebuild_one_store(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    store = BronzeStore(spark, f"{root}/bronze")
+    store.append_tables(sf0001, "batch-copy")
+    messages = read_table(spark, sf0001, "cdc_messages")
+
+    def ingest(**options):
+        stream = spark.readStream.schema(cdc.MESSAGE_SCHEMA).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(f"{root}/topic")
+        changes.stream_to_bronze(stream, store.root, f"{root}/checkpoint", available_now=True, **options).awaitTermination()
+
+    # The later half of the topic arrives first, and part of it again after a restart.
+    messages.where("offset % 2 = 1").coalesce(1).write.parquet(f"{root}/topic/a")
+    ingest()
+    messages.where("offset % 2 = 0 OR offset % 5 = 0").coalesce(1).write.parquet(f"{root}/topic/b")
+    ingest()
+    fact = build.build_tables(spark, store.read_all(), root).read(part="payment_fact")
+    columns = ["numero_individu", "type_prestation", "montant_prestation", "date_debut_prestation", "date_fin_prestation", "date_prestation"]
+    state = merge_current_state(read_table(spark, sf0001, "bronze_payment"), messages)
+    assert sorted(map(repr, fact.select(*columns).collect())) == sorted(map(repr, state.select(*columns).collect()))
+
+    # Made up for the test: a person named by payments and by an unreadable message asks for erasure.
+    key = fact.where("numero_individu LIKE 'IND-%' AND numero_individu <> 'IND-000000000'").first().numero_individu
+    broken = spark.createDataFrame([(b"{}", f'{{"after": {{"numero_individu": "{key}", "id'.encode(), "cdc.src.individu", 9, 1)], "key binary, value binary, topic string, partition int, offset long")
+    broken.selectExpr("*", "timestamp '2026-07-01' AS timestamp", "0 AS timestampType").coalesce(1).write.parquet(f"{root}/topic/c")
+    ingest()
+    requests = spark.createDataFrame([(f" {key.lower()}", None), ("IND-unknown", None)], "numero_individu string, requested_at timestamp")
+    assert len(files_holding(f"{root}/bronze", key)) > 2 and files_holding(f"{root}/gold", key)
+    held = build.certify_erasure(spark, store, root, requests, "run-1").collect()
+    assert len(held) == 24 and sum(r.rows_before for r in held) > 4 and not any(r.rows_after for r in held)
+    assert spark.read.parquet(f"{root}/erasure_log").where("rows_removed > 0").count() == 1
+    messages.coalesce(1).write.parquet(f"{root}/topic/d")
+    ingest(erasure_log=f"{root}/erasure_log")
+    assert not [f for part in ("bronze", "silver", "gold", "checks") for f in files_holding(f"{root}/{part}", key)]

@@ -7,8 +7,7 @@ import os
 import tempfile
 
 from audra.sources import cdc
-from audra.sources.storage import read_bronze_table
-from audra.sources.tables import bronze_ddl
+from audra.sources.bronze import QUARANTINE, BronzeStore
 from audra.streaming.changes import read_changes, stream_to_bronze
 from tests.test_changes import image, msg
 
@@ -21,8 +20,7 @@ def write_files(spark, folder, start, count):
 
 
 def rows_of(spark, root):
-    df = read_bronze_table(spark, f"{root}/bronze_payment", bronze_ddl("bronze_payment"))
-    return sorted((r["id"], r["montant_prestation"]) for r in df.collect())
+    return sorted((r["id"], r["montant_prestation"]) for r in BronzeStore(spark, root).read("bronze_payment").collect())
 
 
 def run(spark, source, root, checkpoint):
@@ -42,7 +40,7 @@ def test_restart_neither_loses_nor_repeats(spark):
     restarted, single = rows_of(spark, f"{base}/a"), rows_of(spark, f"{base}/b")
     assert restarted == single
     assert len(single) == 12
-    quarantined = spark.read.parquet(f"{base}/a/cdc_quarantine").count()
+    quarantined = BronzeStore(spark, f"{base}/a").read(QUARANTINE).count()
     assert quarantined == 4
 
 
@@ -74,7 +72,7 @@ def test_erased_subjects_are_kept_out_of_bronze(spark):
     spark.createDataFrame([("IND-1", None, 0)], "numero_individu string, requested_at timestamp, rows_removed bigint").write.parquet(f"{base}/log")
     stream = spark.readStream.schema(cdc.MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base}/topic")
     stream_to_bronze(stream, f"{base}/out", f"{base}/ck", available_now=True, erasure_log=f"{base}/log").awaitTermination()
-    assert read_bronze_table(spark, f"{base}/out/bronze_payment", bronze_ddl("bronze_payment")).count() == 0
+    assert BronzeStore(spark, f"{base}/out").read("bronze_payment").count() == 0
 
 
 def test_stream_upsert_equals_batch_merge_after_restart(spark, sf001):
