@@ -1,12 +1,13 @@
-"""Remove passages that an earlier document already has, by fingerprints of runs of lines.
-
-From every line on, and up to every line, the fewest whole lines that have
-MIN_WORDS words make one fingerprint, so two documents that share a long enough run of lines share its
-fingerprints whatever surrounds it, and each of them stands for a whole passage
-wherever it occurred first.  Long lines are first wrapped after words that their
-content picks, so that passages set inside a paragraph are found as well.  Each
-fingerprint's positions are joined with its first position in the corpus, and the
-later copies are deleted.
+"""Remove passages that an earlier document already has, by winnowed fingerprints of runs of lines.
+
+From every line on, the fewest whole lines that have MIN_WORDS words are hashed
+together, so that a fingerprint stands for a whole passage wherever it occurred
+first.  Long lines are wrapped before, after words that their content picks, so that
+passages set inside a paragraph are found as well.  Of every WINDOW neighbouring
+hashes the smallest is kept: documents that share a long enough passage keep the
+same ones, whatever surrounds it.  Positions of equal fingerprints are joined with
+the first one in the corpus, each match is extended both ways as far as the words
+agree, and the later copies are deleted.
 """
 
 from __future__ import annotations
@@ -15,71 +16,96 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audra.llm.words import Texts, hash_spans, hash_stretches, slices, split_words
+from audra.llm.words import Texts, hash_spans, hash_stretches, slices, split_words, text_function
 from audra.sources.tables import read_table
 
 WRAP = 4  # a line goes on for this many words on average
 # Words that a run of whole wrapped lines must have.  A repeated passage of more than
-# 50 words has as many, as only its first and last lines are cut.
+# 50 words has room for several such runs.
 MIN_WORDS = 25
+WINDOW = 3
+# Words around a fingerprint that a match may be extended by; the next fingerprint of a longer passage lies nearer.
+REACH = 16
 
 
-def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and next byte, words, and text number of every wrapped line that has a word."""
+def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and next word, first and next byte of every wrapped line that has a word, and the hashes of all words."""
     data, offsets = texts
     begins, ends, of_text = split_words(texts)
+    hashes = hash_spans(data, begins, ends)
     if not len(begins):
-        return begins, ends, begins, begins
+        return begins, ends, begins, ends, hashes
     feeds = np.concatenate([[0], np.cumsum(data == 10)])
     last = np.ones(len(begins), bool)
     last[:-1] = feeds[begins[1:]] > feeds[ends[:-1]]
-    last |= hash_spans(data, begins, ends) % np.uint64(WRAP) == 0
+    last |= hashes % np.uint64(WRAP) == 0
     last[of_text[1:][of_text[1:] > 0] - 1] = True
     stops = np.flatnonzero(last)
     starts = np.concatenate([[0], stops[:-1] + 1])
-    return begins[starts], ends[stops], stops - starts + 1, np.searchsorted(of_text, starts, "right") - 1
+    return starts, stops + 1, begins[starts], ends[stops], hashes
+
+
+def window_minima(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Places of the smallest hash of every WINDOW neighbours in one text, and of all hashes of a text with fewer."""
+    n = max(0, len(hashes) - WINDOW + 1)
+    whole = np.flatnonzero(row[:n] == row[len(row) - n :]) if n else np.zeros(0, np.int64)
+    at = whole + np.argmin(np.stack([hashes[k : k + n] for k in range(WINDOW)])[:, whole], axis=0) if len(whole) else whole
+    few = np.bincount(row, minlength=1)[row] < WINDOW
+    return np.union1d(at, np.flatnonzero(few))
 
 
 def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fewest whole lines with MIN_WORDS words from and up to every line: hash, words before them in the text, and words in them."""
+    """Kept fingerprints: hash, words before them in the text, words in them, and one byte for each of the REACH words before and behind them (0 for none)."""
     for rows, texts in slices(batches):
-        begins, ends, words, row = wrapped_lines(texts)
-        total = np.concatenate([[0], np.cumsum(words)])
-        stops = np.searchsorted(total, total[:-1] + MIN_WORDS)
-        firsts = np.searchsorted(row, np.arange(len(texts.offsets)))
-        at = np.flatnonzero(stops <= firsts[row + 1])
-        # Without those that end at a given line, the end of a passage would stay.
-        back = np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1
-        last = np.flatnonzero((back >= firsts[row]) & (stops[back] != np.arange(1, len(total))))
-        at, stops = np.concatenate([at, back[last]]), np.concatenate([stops[at], last + 1])
-        prints = hash_stretches(hash_spans(texts.data, begins, ends), at, stops)
-        fields = {
-            "print": prints.view(np.int64),
-            "start": (total[at] - total[firsts[row[at]]]).astype(np.int32),
-            "n": (total[stops] - total[at]).astype(np.int32),
-        }
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row[at])), *map(pa.array, fields.values())], ["doc_id", *fields])
+        starts, ends, first_byte, next_byte, hashes = wrapped_lines(texts)
+        of_text = split_words(texts).offsets
+        row = np.searchsorted(of_text, starts, "right") - 1
+        # The line that completes MIN_WORDS words from each line on, where the text has it.
+        last = np.searchsorted(ends, starts + MIN_WORDS)
+        at = np.flatnonzero(last < len(ends))
+        at = at[row[last[at]] == row[at]]
+        prints = hash_stretches(hash_spans(texts.data, first_byte, next_byte), at, last[at] + 1)
+        kept = window_minima(prints, row[at])
+        at, prints = at[kept], prints[kept]
+        begin, end, text = starts[at], ends[last[at]], row[at]
+        signs = np.append((hashes >> np.uint64(40)).astype(np.uint8) | 1, 0).astype(np.uint8)
+        steps = np.arange(REACH)
+        before, behind = begin[:, None] - 1 - steps, end[:, None] + steps
+        around = np.hstack([np.where(before >= of_text[text][:, None], signs[before], 0), np.where(behind < of_text[text + 1][:, None], signs[np.minimum(behind, len(hashes))], 0)])
+        around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REACH), len(at), [None, pa.py_buffer(np.ascontiguousarray(around, np.uint8))])
+        fields = {"print": prints.view(np.int64), "start": (begin - of_text[text]).astype(np.int32), "n": (end - begin).astype(np.int32)}
+        columns = [rows.column("doc_id").take(pa.array(text)), *map(pa.array, fields.values()), around.cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", *fields, "around"])
+
+
+def agreeing(a: str, b: str, begin: int) -> Column:
+    """How many of the REACH words whose bytes begin at ``begin`` agree without a gap."""
+    byte = lambda c, k: F.substring(c, begin + k, 1)
+    ends = F.array(*(F.when((byte(a, k) == byte(b, k)) & (byte(a, k) != F.lit(b"\0")), None).otherwise(k) for k in range(REACH)))
+    return F.coalesce(F.array_min(ends), F.lit(REACH))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of at least MIN_WORDS words that occur earlier in the corpus: doc_id, first_id, start_word, n_words.
 
     "Earlier" is by doc_id (null first) and place in the text.  Null and empty texts
-    have no runs.  Rows that share an id count as one document, so neither copy is the later one.
+    have no runs.  Rows that share an id count as one document, so neither copy is the
+    later one.  A run may take in one more word at either end, in one of 128 cases, as
+    the words around fingerprints are compared by seven bits.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(fingerprints, "doc_id long, print long, start int, n int")
-    first = F.first_value(F.struct("doc_id", "start")).over(Window.partitionBy("print").orderBy("doc_id", "start"))
+    found = texts.mapInArrow(fingerprints, "doc_id long, print long, start int, n int, around binary")
+    first = F.first_value(F.struct("doc_id", "start", "around")).over(Window.partitionBy("print").orderBy("doc_id", "start"))
     later = found.withColumn("first", first).filter(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))))
     matches = later.select(
         "doc_id",
         F.col("first.doc_id").alias("first_id"),
         (F.col("start") - F.col("first.start")).alias("shift"),
-        F.col("start").alias("begin"),
-        (F.col("start") + F.col("n")).alias("end"),
+        (F.col("start") - agreeing("around", "first.around", 1)).alias("begin"),
+        (F.col("start") + F.col("n") + agreeing("around", "first.around", 1 + REACH)).alias("end"),
     )
     # Matches with one earlier document, at one distance, form a run where they touch.
     along = Window.partitionBy("doc_id", "first_id", "shift").orderBy("begin", "end")
@@ -89,20 +115,18 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return runs.select("doc_id", "first_id", F.col("start_word").cast("long"), F.col("n_words").cast("long"))
 
 
-def delete_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of their runs, and the runs."""
-    for rows, texts in slices(batches):
-        begins, _, offsets = split_words(texts)
-        kept = np.ones(len(texts.data), bool)
-        runs = rows.column("runs").to_pylist()
-        for k, found in enumerate(runs):
-            stops = np.append(begins[offsets[k] : offsets[k + 1]], texts.offsets[k + 1])
-            for run in found or ():
-                kept[stops[run["start_word"]] : stops[min(run["start_word"] + run["n_words"], len(stops) - 1)]] = False
-        left = np.concatenate([[0], np.cumsum(kept)])[texts.offsets]
-        data = texts.data[kept].tobytes()
-        out = [data[a:b] if found else None for a, b, found in zip(left[:-1], left[1:], runs, strict=True)]
-        yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(out, pa.binary()), rows.column("runs")], ["document", "left", "runs"])
+def delete_runs(rows: pa.RecordBatch, texts: Texts) -> pa.Array:
+    """Texts without the words of their runs; null where there are none."""
+    begins, _, offsets = split_words(texts)
+    kept = np.ones(len(texts.data), bool)
+    runs = rows.column("1").to_pylist()
+    for k, found in enumerate(runs):
+        stops = np.append(begins[offsets[k] : offsets[k + 1]], texts.offsets[k + 1])
+        for run in found or ():
+            kept[stops[run["start_word"]] : stops[min(run["start_word"] + run["n_words"], len(stops) - 1)]] = False
+    left = np.concatenate([[0], np.cumsum(kept)])[texts.offsets]
+    data = texts.data[kept].tobytes()
+    return pa.array([data[a:b] if found else None for a, b, found in zip(left[:-1], left[1:], runs, strict=True)], pa.binary())
 
 
 def shorten(docs: DataFrame) -> DataFrame:
@@ -110,9 +134,9 @@ def shorten(docs: DataFrame) -> DataFrame:
     run = F.struct(F.col("first_id").alias("kept_doc_id"), "start_word", "n_words")
     runs = repeated_runs(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(run).alias("runs"))
     rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"))
-    joined = rows.join(runs, F.col("id").eqNullSafe(F.col("of")), "left").select("document", F.when(F.col("runs").isNotNull(), F.col("document.text")).cast("binary").alias("text"), "runs")
-    fields = f"document {rows.schema['document'].dataType.simpleString()}, left binary, runs {joined.schema['runs'].dataType.simpleString()}"
-    return joined.mapInArrow(delete_runs, fields).withColumn("left", F.col("left").cast("string"))
+    joined = rows.join(runs, F.col("id").eqNullSafe(F.col("of")), "left")
+    text = F.when(F.col("runs").isNotNull(), F.col("document.text")).cast("binary")
+    return joined.select("document", text_function(delete_runs, "binary")(text, "runs").cast("string").alias("left"), "runs")
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:

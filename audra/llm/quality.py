@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audra.llm.words import SOLID, Texts, hash_runs, hash_spans, mix, slices, split_words
+from audra.llm.words import SOLID, Texts, hash_runs, hash_spans, mix, slices, split_words, text_function
 from audra.sources.tables import read_table
 
 NGRAM = 4  # bytes
@@ -164,18 +164,18 @@ def judge(docs: DataFrame, model: Model) -> DataFrame:
     nor a score below the threshold.  Every row is judged on its own.
     """
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches):
-            begins, ends, offsets = split_words(texts)
-            points = np.concatenate([[0], np.cumsum(SOLID[texts.data] & (texts.data & 0xC0 != 0x80))])[texts.offsets]
-            symbols = np.concatenate([[0], np.cumsum(SYMBOLS[texts.data])])[texts.offsets]
-            columns = (np.diff(offsets), np.diff(points), np.diff(symbols), repeated_lines(texts), repeated_words(hash_spans(texts.data, begins, ends), offsets), mean_scores(texts, model.ratios))
-            names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
-            yield pa.RecordBatch.from_arrays([rows.column("document"), *map(pa.array, columns)], ["document", *names])
-
-    rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("binary").alias("text"))
-    numbers = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
-    measured = rows.mapInArrow(measure, f"document {rows.schema['document'].dataType.simpleString()}, {numbers}")
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"]
+
+    def measure(_: pa.RecordBatch, texts: Texts) -> pa.Array:
+        begins, ends, offsets = split_words(texts)
+        points = np.concatenate([[0], np.cumsum(SOLID[texts.data] & (texts.data & 0xC0 != 0x80))])[texts.offsets]
+        symbols = np.concatenate([[0], np.cumsum(SYMBOLS[texts.data])])[texts.offsets]
+        columns = (np.diff(offsets), np.diff(points), np.diff(symbols), repeated_lines(texts), repeated_words(hash_spans(texts.data, begins, ends), offsets), mean_scores(texts, model.ratios))
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), names)
+
+    fields = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
+    measures = text_function(measure, fields)(F.col("text").cast("binary"))
+    measured = docs.select(F.struct("*").alias("document"), measures.alias("measures")).select("document", *(f"measures.{n}" for n in names))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= model.threshold))
 

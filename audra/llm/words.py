@@ -7,12 +7,14 @@ text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SPACES = b" \t\n\v\f\r"
 SOLID = np.ones(256, bool)
@@ -60,6 +62,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             row = to
 
 
+def text_function(measure: Callable[[pa.RecordBatch, Texts], pa.Array], kind: str) -> Callable[..., Column]:
+    """A column function of a text column (and others) from one that handles slices of rows.
+
+    Only its arguments go to Python, and once; all other columns of a row stay in the JVM.
+    """
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays(list(columns), ["text", *map(str, range(1, len(columns)))])
+        return pa.concat_arrays([measure(rows, texts) for rows, texts in slices(iter([batch]))])
+
+    return F.arrow_udf(apply, kind).asNondeterministic()
+
+
+def count_words(text: Column) -> Column:
+    """Words of each text; null has none."""
+    return text_function(lambda _, texts: pa.array(np.diff(split_words(texts).offsets)), "long")(text.cast("binary"))
+
+
 def split_words(texts: Texts) -> Words:
     data, offsets = texts
     solid = SOLID[data]

@@ -352,3 +352,18 @@ def test_pipeline_runs_in_order(spark, data_root):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["quality rules", "line dedup", "near duplicates", "source mixing", "packing"]
     pieces = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert pieces.filter("length < 1 OR offset + length > 1024").count() == 0 < pieces.count()
+
+
+@pytest.mark.parametrize("length", [51, 60, 80, 150])
+def test_repeated_passages_go_to_their_ends(spark, length):
+    rng = random.Random(length)
+    own = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows, passages = [], []
+    for k in range(150):
+        passages.append(own(length))
+        rows += [(k, f"{own(40)} {passages[-1]} {own(40)}"), (1000 + k, f"{own(30)}\n{passages[-1]} {own(50)}")]
+    left = {r.doc_id: r.text.split() for r in lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    gone = [length + 80 - len(left[1000 + k]) for k in range(150)]
+    assert all(left[k] == rows[2 * k][1].split() for k in range(150))
+    assert sum(gone) >= 0.9 * 150 * length and sum(max(0, n - length) for n in gone) <= 15
+    assert all(left[1000 + k][:20] == rows[2 * k + 1][1].split()[:20] for k in range(150))
