@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from audra.llm.words import Texts, hash_spans, hash_stretches, slices, split_words, text_function
 from audra.sources.tables import read_table
 
-WRAP = 4  # a line goes on for this many words on average
+WRAP = 2  # a line goes on for this many words on average
 # Words that a run of whole wrapped lines must have.  A repeated passage of more than
-# 50 words has room for several such runs.
+# 50 words has room for a window of such runs, and so for a common fingerprint.
 MIN_WORDS = 25
-WINDOW = 3
+WINDOW = 12
 # Words around a fingerprint that a match may be extended by; the next fingerprint of a longer passage lies nearer.
-REACH = 16
+REACH = 20
 
 
 def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
