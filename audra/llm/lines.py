@@ -31,13 +31,13 @@ WINDOW = 12
 REACH = 20
 
 
-def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and next word, first and next byte of every wrapped line that has a word, and the hashes of all words."""
+def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and next word, first and next byte of every wrapped line that has a word; the hashes of all words, and where each text's words begin."""
     data, offsets = texts
     begins, ends, of_text = split_words(texts)
     hashes = hash_spans(data, begins, ends)
     if not len(begins):
-        return begins, ends, begins, ends, hashes
+        return begins, ends, begins, ends, hashes, of_text
     feeds = np.concatenate([[0], np.cumsum(data == 10)])
     last = np.ones(len(begins), bool)
     last[:-1] = feeds[begins[1:]] > feeds[ends[:-1]]
@@ -45,7 +45,7 @@ def wrapped_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     last[of_text[1:][of_text[1:] > 0] - 1] = True
     stops = np.flatnonzero(last)
     starts = np.concatenate([[0], stops[:-1] + 1])
-    return starts, stops + 1, begins[starts], ends[stops], hashes
+    return starts, stops + 1, begins[starts], ends[stops], hashes, of_text
 
 
 def window_minima(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -60,8 +60,7 @@ def window_minima(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
 def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Kept fingerprints: hash, words before them in the text, words in them, and one byte for each of the REACH words before and behind them (0 for none)."""
     for rows, texts in slices(batches):
-        starts, ends, first_byte, next_byte, hashes = wrapped_lines(texts)
-        of_text = split_words(texts).offsets
+        starts, ends, first_byte, next_byte, hashes, of_text = wrapped_lines(texts)
         row = np.searchsorted(of_text, starts, "right") - 1
         # The line that completes MIN_WORDS words from each line on, where the text has it.
         last = np.searchsorted(ends, starts + MIN_WORDS)
@@ -71,11 +70,11 @@ def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = window_minima(prints, row[at])
         at, prints = at[kept], prints[kept]
         begin, end, text = starts[at], ends[last[at]], row[at]
-        signs = np.append((hashes >> np.uint64(40)).astype(np.uint8) | 1, 0).astype(np.uint8)
-        steps = np.arange(REACH)
-        before, behind = begin[:, None] - 1 - steps, end[:, None] + steps
-        around = np.hstack([np.where(before >= of_text[text][:, None], signs[before], 0), np.where(behind < of_text[text + 1][:, None], signs[np.minimum(behind, len(hashes))], 0)])
-        around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REACH), len(at), [None, pa.py_buffer(np.ascontiguousarray(around, np.uint8))])
+        # A zero lies between texts, which ends every comparison.
+        signs = np.insert((hashes >> np.uint64(40)).astype(np.uint8) | 1, of_text, 0)
+        spans = np.lib.stride_tricks.sliding_window_view(np.pad(signs, REACH), REACH)
+        around = np.hstack([spans[begin + text + 1][:, ::-1], spans[end + text + 1 + REACH]])
+        around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REACH), len(at), [None, pa.py_buffer(np.ascontiguousarray(around))])
         fields = {"print": prints.view(np.int64), "start": (begin - of_text[text]).astype(np.int32), "n": (end - begin).astype(np.int32)}
         columns = [rows.column("doc_id").take(pa.array(text)), *map(pa.array, fields.values()), around.cast(pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", *fields, "around"])
