@@ -57,6 +57,13 @@ def check_accepted_values(df: DataFrame, col: str, values: Iterable, table: str)
     )
 
 
+def unexpected_flags(df: DataFrame, expected: dict[str, bool], table: str) -> DataFrame:
+    """As :func:`check_accepted_values` for boolean columns with one accepted value each, all in one scan."""
+    counts = df.agg(*(F.count_if(F.col(c) != F.lit(v)).alias(c) for c, v in expected.items()))
+    rows = (F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(str(not v).lower()).alias("value"), F.col(c).alias("row_count")) for c, v in expected.items())
+    return counts.select(F.inline(F.array(*rows))).where("row_count > 0")
+
+
 def check_in_domain(df: DataFrame, col: str, domain: Iterable[str]) -> DataFrame:
     """Rows whose non-NULL value lies outside the domain (exact, case-sensitive)."""
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(domain)))

@@ -17,7 +17,7 @@ from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.operators import checks as K
 from audra.operators.aggregate import repeated_in_month
 from audra.operators.temporal import overlapping_periods
-from audra.plans.gold import Gold, build_calendar
+from audra.plans.gold import Gold, build_calendar, keys_only
 from audra.plans.silver import Silver, stage_memberships, stage_payments, stage_permits, unify_periods
 from audra.session import cut_lineage, run_folder
 from audra.sources.storage import VersionedTable
@@ -97,17 +97,16 @@ def composite_violations(bronze_membership: DataFrame, bronze_permit: DataFrame,
 
 
 def accepted_value_violations_of(silver: Silver, gold: Gold) -> DataFrame:
-    parts = [
-        K.check_accepted_values(silver.persons, "is_dates_coherentes", [True], "silver_persons"),
-        K.check_accepted_values(silver.persons, "is_navs_valide", [True], "silver_persons"),
-        K.check_accepted_values(silver.coverage, "source_couverture", ["dossier", "permis"], "coverage_periods"),
-        K.check_accepted_values(gold.fact, "is_conforme_couverture", [True], "payment_fact"),
-    ]
-    for flag in ("is_alerte_senior", "is_alerte_lamal_age", "is_verse_apres_deces", "is_migrant_sans_permis", "is_montant_suspect"):
-        parts.append(K.check_accepted_values(gold.fact, flag, [False], "payment_fact"))
-    parts.append(K.check_accepted_values(gold.monthly, "is_plafond_mensuel_depasse", [False], "monthly_person_mart"))
-    parts.append(K.check_accepted_values(gold.rents, "is_doublon_loyer", [False], "household_rent_monthly"))
-    return _union(parts)
+    flags = ("is_alerte_senior", "is_alerte_lamal_age", "is_verse_apres_deces", "is_migrant_sans_permis", "is_montant_suspect")
+    return _union(
+        [
+            K.unexpected_flags(silver.persons, {"is_dates_coherentes": True, "is_navs_valide": True}, "silver_persons"),
+            K.check_accepted_values(silver.coverage, "source_couverture", ["dossier", "permis"], "coverage_periods"),
+            K.unexpected_flags(gold.fact, {"is_conforme_couverture": True, **dict.fromkeys(flags, False)}, "payment_fact"),
+            K.unexpected_flags(gold.monthly, {"is_plafond_mensuel_depasse": False}, "monthly_person_mart"),
+            K.unexpected_flags(gold.rents, {"is_doublon_loyer": False}, "household_rent_monthly"),
+        ]
+    )
 
 
 def domain_rows(permits: DataFrame, payments: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -321,7 +320,7 @@ def payment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bronze payment rows against fact rows; fails when more than the tolerated share is lost."""
-    g = _layers(spark, data_dir)[1]
+    g = keys_only(Silver.from_folder(spark, data_dir))
     return K.reconcile_counts(read_table(spark, data_dir, "bronze_payment"), g.fact, DEFAULT_CONTRACT.reconciliation_tolerance)
 
 
@@ -339,19 +338,19 @@ def _calendar(spark: SparkSession) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every column declared not null across bronze, silver and gold."""
-    s, g = _layers(spark, data_dir, shared=True)
-    return null_violations(read_table(spark, data_dir, "bronze_payment"), s, g, _calendar(spark))
+    s = Silver.from_folder(spark, data_dir)
+    return null_violations(read_table(spark, data_dir, "bronze_payment"), s, keys_only(s), _calendar(spark))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values seen more than once in columns declared unique."""
-    s, g = _layers(spark, data_dir, shared=True)
-    return unique_violations(read_table(spark, data_dir, "bronze_person"), read_table(spark, data_dir, "bronze_payment"), s, g, _calendar(spark))
+    s = Silver.from_folder(spark, data_dir)
+    return unique_violations(read_table(spark, data_dir, "bronze_person"), read_table(spark, data_dir, "bronze_payment"), s, keys_only(s), _calendar(spark))
 
 
 def composite_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated combinations of columns declared unique together."""
-    g = _layers(spark, data_dir, shared=True)[1]
+    g = keys_only(Silver.from_folder(spark, data_dir))
     return composite_violations(read_table(spark, data_dir, "bronze_membership"), read_table(spark, data_dir, "bronze_permit"), g)
 
 

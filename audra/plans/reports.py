@@ -13,7 +13,7 @@ from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions.columns import exact_sum, first_of_month
 from audra.operators.aggregate import largest_groups, next_point, repeated_in_month
 from audra.operators.temporal import attach_profile, day_profile, distinct_points, overlapping_periods
-from audra.plans.gold import Gold, build_household_rent, build_monthly_mart, rent_payments
+from audra.plans.gold import Gold, build_household_rent, build_monthly_mart, keys_only, rent_payments
 from audra.plans.silver import Silver, stage_memberships, stage_payments
 from audra.sources.tables import read_table
 
@@ -236,16 +236,15 @@ def dashboard(silver: Silver, gold: Gold, contract: Contract = DEFAULT_CONTRACT)
     parts = [
         silver.persons.agg(false("is_dates_coherentes").alias("RG_06"), false("is_navs_valide").alias("RG_28")),
         silver.permits.agg(false("is_permis_valide").alias("RG_09")),
-        silver.payments.agg(
-            false("is_type_valide").alias("RG_10"),
-            F.count_if(F.col("montant_prestation") <= 0).alias("RG_14"),
-            true("is_montant_suspect").alias("RG_15"),
-        ),
         repeated_in_month(gold.fact.where(F.col("type_prestation") == F.lit(contract.allowance_type)), "numero_individu", "date_prestation", "n").agg(
             F.count(F.lit(1)).alias("RG_16")
         ),
         gold.rents.agg(true("is_doublon_loyer").alias("RG_17")),
+        # The fact has one row per payment, with the payment's own columns.
         gold.fact.agg(
+            false("is_type_valide").alias("RG_10"),
+            F.count_if(F.col("montant_prestation") <= 0).alias("RG_14"),
+            true("is_montant_suspect").alias("RG_15"),
             false("is_conforme_couverture").alias("RG_18"),
             true("is_alerte_senior").alias("RG_20"),
             true("is_alerte_lamal_age").alias("RG_25"),
@@ -327,7 +326,7 @@ def cap_breaches_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags payments older than the legal retention period; no row is removed."""
-    return retention(_layers(spark, data_dir)[1].fact)
+    return retention(keys_only(Silver.from_folder(spark, data_dir)).fact)
 
 
 def approx_monthly_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
