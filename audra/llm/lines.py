@@ -84,7 +84,10 @@ def agreeing(a: str, b: str, begin: int) -> Column:
     """How many of the REACH words whose bytes begin at ``begin`` agree without a gap."""
     byte = lambda c, k: F.substring(c, begin + k, 1)
     ends = F.array(*(F.when((byte(a, k) == byte(b, k)) & (byte(a, k) != F.lit(b"\0")), None).otherwise(k) for k in range(REACH)))
-    return F.coalesce(F.array_min(ends), F.lit(REACH))
+    # Inside a long passage all of them agree, which one comparison tells.
+    whole = F.substring(a, begin, REACH)
+    same = (whole == F.substring(b, begin, REACH)) & ~F.contains(whole, F.lit(b"\0"))
+    return F.when(same, F.lit(REACH)).otherwise(F.coalesce(F.array_min(ends), F.lit(REACH)))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
