@@ -23,7 +23,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 # Text handled at once by one Python worker; bounds its memory whatever the batch size.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 class Texts(NamedTuple):
