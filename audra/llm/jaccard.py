@@ -11,7 +11,8 @@ chance matches rarely lead to a candidate, and no similar pair is lost.
 Groups of copies are not expanded into pairs.  Of documents with the same set of
 shingles, only the first takes part in the search.  In each group of documents that
 share a shingle, all are verified against one central document at a time, in a
-few rounds; afterwards only pairs that are still not connected are looked at.
+few rounds.  Those still apart are then searched by the shingles that are rare
+among them, so that copies meet only where they share a difference from the others.
 """
 
 from __future__ import annotations
@@ -220,14 +221,13 @@ def find_links(sent: DataFrame, texts: DataFrame, words: int, percent: int) -> D
         # First the document with most matches, likely the original of its copies; then one at random.
         rank = F.struct("hits", (-F.col("doc")).alias("tie")) if number == 0 else F.struct(F.xxhash64("key", "doc", F.lit(number)).alias("hits"), F.col("doc").alias("tie"))
         center = F.max(F.struct(rank.alias("rank"), "doc", "component", "n")).over(by_key)
-        placed = placed.withColumn("center", center).withColumn("apart", F.col("center.component") != F.col("component"))
         if number < ROUNDS:
-            pairs = placed.filter("apart").filter(close(F.col("n"), F.col("center.n"))).select(F.col("center.doc").alias("center"), "doc")
+            apart = placed.withColumn("center", center).filter("center.component <> component")
+            pairs = apart.filter(close(F.col("n"), F.col("center.n"))).select(F.col("center.doc").alias("center"), "doc")
         else:
-            placed = cut_lineage(placed.select("key", "doc", "n", "component", "apart"))
-            other = placed.select("key", F.col("doc").alias("center"), F.col("n").alias("n2"), F.col("component").alias("component2"), F.col("apart").alias("apart2"))
-            met_apart = placed.filter("apart").join(other, "key").filter("component <> component2 AND (NOT apart2 OR doc < center)").filter(close(F.col("n"), F.col("n2")))
-            pairs = met_apart.select(F.greatest("doc", "center").alias("doc"), F.least("doc", "center").alias("center"))
+            open_keys = F.min("component").over(by_key) < F.max("component").over(by_key)
+            left = cut_lineage(placed.withColumn("open", open_keys).filter("open").select("doc", "component").distinct())
+            pairs = met_apart(held.join(left, "doc"), words, percent)
         found = cut_lineage(verify(candidates(pairs), held, words, percent).select(F.col("center").alias("a"), F.col("doc").alias("b")))
         if not found.isEmpty():
             links = links.union(found)
@@ -236,6 +236,36 @@ def find_links(sent: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return links
 
 
+def met_apart(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (center, doc) of ``texts`` (doc, component, text) from different components that may be similar.
+
+    Shingles are ordered anew, by how common they are among these documents alone.  In a
+    group of near copies the rare ones are those in which a copy differs.  The first shingle that two sets of
+    ``n`` and ``m`` share can only stand at ``at`` if ``n - at`` are enough for the overlap that these two sizes need,
+    so each entry has a largest size of partner.  Copies with too many differences of their own meet nobody.
+    """
+    texts = cut_lineage(texts)
+    grades, _ = shingle_grades(texts.select("text"), words)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in slices(batches):
+            sets = list(shingle_sets(part, words))
+            sent = [prefix(x, grades, 0, percent) for x in sets]
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in sent])]).astype(np.int32)
+            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sent).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), rows.column("component"), pa.array([len(x) for x in sets], pa.int64()), keys], ["doc", "component", "n", "keys"])
+
+    entries = texts.mapInArrow(send, "doc long, component long, n long, keys array<long>").select("doc", "component", "n", F.posexplode("keys").alias("at", "key"))
+    by_key = Window.partitionBy("key")
+    entries = entries.withColumn("met", F.min("component").over(by_key) < F.max("component").over(by_key)).filter("met")
+    entries = cut_lineage(entries.select("key", "doc", "component", "n", F.expr(f"(100 * n - {100 + percent} * at) div {percent}").alias("largest")))
+    # Sizes first: most entries have no partner of a size within their reach.
+    sizes = entries.groupBy("key", F.col("n").alias("n2")).agg(F.max("largest").alias("largest2"), F.max("component").alias("last"))
+    reach = entries.join(sizes, "key").filter("n2 <= largest AND n <= largest2 AND component < last").select("key", "n2", F.col("doc").alias("center"), "component", "n")
+    others = entries.select("key", F.col("n").alias("n2"), "doc", F.col("component").alias("component2"), "largest")
+    return reach.join(others, ["key", "n2"]).filter("component < component2 AND n <= largest").select("center", "doc")
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

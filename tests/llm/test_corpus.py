@@ -112,6 +112,29 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert len(set(component.values())) < len(component) - 3
 
 
+def test_a_group_of_near_copies_is_linked_without_all_pairs(spark, monkeypatch):
+    # Made up for the test: copies of one text with up to six words changed, some of them alike.
+    rng = random.Random(8)
+    base = [rng.choice(VOCABULARY) + str(k) for k in range(150)]
+    rows = []
+    for k in range(240):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice((1, 2, 4, 5, 6))):
+            copy[at] = f"new{rng.randrange(2)}" if at < 40 else f"own{k}"
+        rows.append((k, " ".join(copy)))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for _, text in rows for w in [text.split()]]
+    component = list(range(len(rows)))
+    linked = [(a, b) for a, b in itertools.combinations(component, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in rows:
+        for a, b in linked:
+            component[a] = component[b] = min(component[a], component[b])
+    looked_at, search = [], jaccard.met_apart
+    monkeypatch.setattr(jaccard, "met_apart", lambda *a: looked_at.append(search(*a).distinct()) or looked_at[-1])
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(component))
+    assert looked_at[0].count() < 10 * len(rows)
+
+
 def test_repeated_passages_go_and_other_text_stays(spark):
     rng = random.Random(5)
     own = [" ".join(f"{rng.choice(VOCABULARY)}{rng.randrange(999)}" for _ in range(90)) for _ in range(6)]
