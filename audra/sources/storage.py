@@ -5,16 +5,19 @@ overwrite deletes the old files before the new ones exist.  A
 :class:`VersionedTable` therefore writes every build to its own version
 folder and then creates an empty file that names it; readers take the newest
 such file, so they see either the previous or the new version in full.  Retried appends reuse their
-batch id, and dynamic partition overwrite replaces only that batch.
+batch id, and dynamic partition overwrite replaces only that batch.  A
+:class:`BucketedTable` keeps one row per key and writes only what an upsert touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,3 +136,97 @@ class VersionedTable:
         v = self.stage(df, partition_by=partition_by)
         self.publish(v)
         return v
+
+
+BUCKET = "_bucket"
+BUCKET_ROWS = 1_000_000
+
+
+def buckets_for(rows: int) -> int:
+    """How many buckets keep each at about BUCKET_ROWS rows."""
+    return max(1, -(-rows // BUCKET_ROWS))
+
+
+class BucketedTable:
+    """A table of one row per key, in buckets by the key's hash, of which an upsert rewrites only those with changes.
+
+    Each version lists, for every bucket, the version whose files hold it, so
+    readers switch at once and untouched buckets are neither read nor written.
+    Rows without a key are not kept.  The number of buckets is fixed by :meth:`replace`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark = spark
+        self.key = key
+        self.versions = VersionedTable(spark, path)
+
+    def replace(self, df: DataFrame, buckets: int) -> None:
+        """Publish ``df``, which has each key once at most, as the whole table."""
+        self._publish(df.where(F.col(self.key).isNotNull()), {"buckets": buckets, "schema": df.schema.json(), "held": {}})
+
+    def read(self) -> DataFrame | None:
+        """All rows; None only where nothing was published yet."""
+        listing = self._listing()
+        return None if listing is None else self._rows(listing, listing["held"])
+
+    def upsert(self, changes: DataFrame, rank: str) -> int:
+        """Let each row of ``changes`` replace the one with its key if it is greater by column ``rank``.
+
+        Returns the number of buckets rewritten; without changes the published version stays.
+        """
+        listing = self._listing()
+        if listing is None:
+            raise ValueError("the table has no rows to merge into; publish its first version with replace()")
+        changes = changes.where(F.col(self.key).isNotNull())
+        # At most one row for each bucket.
+        touched = [str(row[0]) for row in changes.select(self._bucket(listing)).distinct().collect()]
+        if not touched:
+            return 0
+        rows = self._rows(listing, touched).unionByName(changes)
+        values = [name for name in rows.columns if name not in (self.key, rank)]
+        best = rows.groupBy(self.key).agg(F.max(F.struct(rank, *values)).alias("_best"))
+        self._publish(best.select(*[F.col(name if name == self.key else f"_best.{name}") for name in rows.columns]), listing)
+        return len(touched)
+
+    def drop_unused_versions(self) -> list[str]:
+        """Delete versions that hold no bucket of the published one; returns those that another process made, which stay."""
+        fs, folder = self.versions._folder("versions")
+        listing = self._listing()
+        if listing is None:
+            return []
+        used = {self.versions.current_version(), *listing["held"].values()}
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return [name for name in names if name not in used and not self.versions.discard(name)]
+
+    def _bucket(self, listing: dict) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(listing["buckets"])).cast("int").alias(BUCKET)
+
+    def _rows(self, listing: dict, buckets: Iterable[str]) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(listing["schema"]))
+        held = listing["held"]
+        paths = [f"{self.versions.path}/versions/{held[bucket]}/{BUCKET}={bucket}" for bucket in buckets if bucket in held]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _listing(self) -> dict | None:
+        version = self.versions.current_version()
+        if version is None:
+            return None
+        fs, path = self.versions._folder(f"versions/{version}/_buckets.json")
+        file = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+        finally:
+            file.close()
+
+    def _publish(self, rows: DataFrame, listing: dict) -> None:
+        """Write ``rows`` as new files of their buckets, and publish these with the other buckets of ``listing``."""
+        version = self.versions.stage(rows.withColumn(BUCKET, self._bucket(listing)).repartition(BUCKET), partition_by=(BUCKET,))
+        fs, folder = self.versions._folder(f"versions/{version}")
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        written = {name.split("=")[1]: version for name in names if name.startswith(f"{BUCKET}=")}
+        file = fs.create(self.versions._folder(f"versions/{version}/_buckets.json")[1])
+        try:
+            file.write(bytearray(json.dumps(listing | {"held": listing["held"] | written}).encode()))
+        finally:
+            file.close()
+        self.versions.publish(version)

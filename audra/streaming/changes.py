@@ -27,7 +27,7 @@ from audra.plans.ingest import PAYMENT_COLUMNS, PAYMENT_VALUES, payment_versions
 from audra.sources import cdc
 from audra.session import run_folder
 from audra.sources.bronze import POSITION, QUARANTINE, QUARANTINE_COUNTS, BronzeStore
-from audra.sources.storage import VersionedTable
+from audra.sources.storage import BucketedTable, VersionedTable, buckets_for
 from audra.sources.tables import BRONZE_TABLES, SOURCE_COLUMNS, TRACE_COLUMNS, read_table
 
 
@@ -226,18 +226,17 @@ def initial_state(bronze_payment: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"_b.{c}").alias(c) for c in PAYMENT_VALUES], F.col(f"_b.{STATE_RANK}").alias(STATE_RANK))
 
 
-def upsert_current_state(stream: DataFrame, state: VersionedTable, checkpoint: str, available_now: bool = False):
-    """Merge each micro-batch of payment changes into the versioned state table.
+def upsert_current_state(stream: DataFrame, state: BucketedTable, checkpoint: str, available_now: bool = False):
+    """Merge each micro-batch of payment changes into the state table, which has one row per payment id.
 
     A change replaces a row only when it ranks higher (timestamp, partition,
     offset); the merge is a max per id, so replays and duplicates leave the
-    state unchanged and late messages never overwrite newer ones.  Each
-    micro-batch with payment changes publishes a complete new state version.
+    state unchanged and late messages never overwrite newer ones.  A micro-batch
+    rewrites only the buckets that hold its ids; readers see all of it at once.
     """
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        images = cdc.row_images(batch, "bronze_payment").where(F.col("id").isNotNull())
-        if images.isEmpty():
-            return  # nothing to merge: the published state stays as it is
+        images = cdc.row_images(batch, "bronze_payment")
         changes = images.select(
             *PAYMENT_COLUMNS,
             F.struct(
@@ -250,10 +249,7 @@ def upsert_current_state(stream: DataFrame, state: VersionedTable, checkpoint: s
                 F.lit(None).cast("string").alias("v_source"),
             ).alias(STATE_RANK),
         )
-        current = state.read()
-        merged = current.select(*changes.columns).unionByName(changes)
-        best = merged.groupBy("id").agg(F.max(F.struct(STATE_RANK, *[F.col(c) for c in PAYMENT_VALUES])).alias("_b"))
-        state.replace(best.select("id", *[F.col(f"_b.{c}").alias(c) for c in PAYMENT_VALUES], F.col(f"_b.{STATE_RANK}").alias(STATE_RANK)))
+        state.upsert(changes, STATE_RANK)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -293,8 +289,9 @@ def stream_payment_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payment state after the whole topic was merged into the bronze initial state."""
     root = run_folder(spark, "cdc_upsert_current_state")
-    state = VersionedTable(spark, f"{root}/state")
-    state.replace(initial_state(read_table(spark, data_dir, "bronze_payment")))
+    bronze = read_table(spark, data_dir, "bronze_payment")
+    state = BucketedTable(spark, f"{root}/state", "id")
+    state.replace(initial_state(bronze), buckets_for(bronze.count()))
     q = upsert_current_state(read_changes(spark, _messages_path(data_dir)), state, f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
     return state.read().select(*PAYMENT_COLUMNS)

@@ -79,15 +79,15 @@ def test_stream_upsert_equals_batch_merge_after_restart(spark, sf001):
     from pyspark.sql import functions as F
 
     from audra.plans.ingest import merge_current_state
-    from audra.sources.storage import VersionedTable
+    from audra.sources.storage import BucketedTable
     from audra.sources.tables import read_table
     from audra.streaming.changes import initial_state, upsert_current_state
 
     base = tempfile.mkdtemp(prefix="run-")
     messages = read_table(spark, sf001, "cdc_messages")
     bronze = read_table(spark, sf001, "bronze_payment")
-    state = VersionedTable(spark, f"{base}/state")
-    state.replace(initial_state(bronze))
+    state = BucketedTable(spark, f"{base}/state", "id")
+    state.replace(initial_state(bronze), buckets=7)
 
     def run():
         stream = spark.readStream.schema(cdc.MESSAGE_SCHEMA).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1)
