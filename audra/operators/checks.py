@@ -120,10 +120,9 @@ def volume_anomalies(df: DataFrame, ts: str, dims: Sequence[str] = (), history:
     """
     dims = list(dims)
     daily = df.where(F.col(ts).isNotNull()).groupBy(*dims, utc_date(F.col(ts)).alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    spanned = daily.withColumn("_lo", F.min("day").over(everything)).withColumn("_hi", F.max("day").over(everything))
-    keys = spanned.groupBy(*dims).agg(F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
-    grid = keys.select(*dims, F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    first, last = daily.agg(F.min("day")).scalar(), daily.agg(F.max("day")).scalar()
+    keys = daily.select(*dims).distinct() if dims else daily.agg(F.count(F.lit(1)))
+    grid = keys.select(*dims, F.explode(F.sequence(first, last)).alias("day"))
     counts = daily.select(*[F.col(d).alias(f"_c_{d}") for d in dims], F.col("day").alias("_c_day"), "n")
     cond = F.col("day") == F.col("_c_day")
     for d in dims:

@@ -46,6 +46,19 @@ def day_profile(
     return joined.groupBy(key, at, *point_cols).agg(*aggs)
 
 
+def latest_before(points: DataFrame, starts: DataFrame, key: str, at: str, start: str, value: str) -> DataFrame:
+    """For each (key, day) point, the ``value`` of the key's latest start on or before the day; ties go to the greatest.
+
+    One ordered pass per key over its days and distinct starts, both bounded by
+    the calendar.  Points before every start, and a latest start without a value, give NULL.
+    """
+    begun = starts.where(F.col(key).isNotNull() & F.col(start).isNotNull()).groupBy(key, F.col(start).alias(at)).agg(F.struct(F.max(value).alias(value)).alias("_begun"))
+    days = points.select(key, at, F.lit(None).cast(begun.schema["_begun"].dataType).alias("_begun"), F.lit(True).alias("_asked"))
+    passed = Window.partitionBy(key).orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = days.unionByName(begun.withColumn("_asked", F.lit(False)))
+    return both.withColumn("_last", F.last("_begun", ignorenulls=True).over(passed)).where("_asked").select(key, at, F.col(f"_last.{value}").alias(value))
+
+
 def attach_profile(facts: DataFrame, profile: DataFrame, key: str, at: str) -> DataFrame:
     """Left-join a (key, day) profile back to the facts, NULL keys matching NULL keys."""
     prof = profile.withColumnRenamed(key, "_k").withColumnRenamed(at, "_d")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions.columns import exact_sum, first_of_month
 from audra.operators.aggregate import largest_groups, next_point, repeated_in_month
-from audra.operators.temporal import attach_profile, day_profile, distinct_points, overlapping_periods
+from audra.operators.temporal import attach_profile, distinct_points, latest_before, overlapping_periods
 from audra.plans.gold import Gold, build_household_rent, build_monthly_mart, keys_only, rent_payments
 from audra.plans.silver import Silver, stage_memberships, stage_payments
 from audra.sources.tables import read_table
@@ -186,13 +186,7 @@ def ghost_household_rents(payments: DataFrame, memberships: DataFrame, contract:
         (F.col("type_prestation") == F.lit(contract.rent_type)) & F.col("numero_individu").isNotNull() & F.col("date_prestation").isNotNull()
     )
     pts = distinct_points(rents, "numero_individu", "date_prestation")
-    # "Latest start on or before the day" is a range join against periods
-    # that never end, so the hot-key split of day_profile applies.
-    starts = memberships.where(F.col("date_debut").isNotNull()).select(
-        "numero_individu", "numero_dossier", "date_debut", F.lit(contract.open_end).alias("_open")
-    )
-    latest = F.max(F.struct("p_date_debut", "p_numero_dossier"))["p_numero_dossier"]
-    last = day_profile(pts, starts, "numero_individu", "date_prestation", "date_debut", "_open", [latest.alias("numero_dossier")])
+    last = latest_before(pts, memberships, "numero_individu", "date_prestation", "date_debut", "numero_dossier")
     last = last.where(F.col("numero_dossier").isNotNull())
     ends = memberships.where(F.col("numero_dossier").isNotNull()).groupBy("numero_dossier").agg(F.max("date_fin_normalisee").alias("household_end"))
     ghosts = last.join(ends, "numero_dossier").where(F.col("household_end") < F.col("date_prestation"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from audra.operators import checks as K
 from audra.operators.dedup import dedup_latest
-from audra.operators.temporal import overlapping_periods
+from audra.operators.temporal import latest_before, overlapping_periods
 
 
 def test_dedup_total_order_nulls_lowest(spark):
@@ -214,3 +214,12 @@ def test_attribute_period_and_flag_covered(spark):
     assert got == {"f1": "H2", "f2": "H2", "f3": "H1", "f4": None, "f5": None}
     cov = {r["fid"]: r["covered"] for r in flag_covered(facts, periods, "k", "at", "s", "e", "covered").collect()}
     assert cov == {"f1": True, "f2": True, "f3": True, "f4": False, "f5": False}
+
+
+def test_latest_before(spark):
+    points = spark.sql("SELECT * FROM VALUES ('a', DATE'2024-01-01'), ('a', DATE'2024-02-01'), ('a', DATE'2024-03-05'), ('a', DATE'2024-05-01'), ('b', DATE'2024-01-01'), (NULL, DATE'2024-04-01') AS t(who, day)")
+    starts = spark.sql(
+        "SELECT * FROM VALUES ('a', DATE'2024-02-01', 'H1'), ('a', DATE'2024-02-01', 'H2'), ('a', DATE'2024-03-01', 'H0'), ('a', DATE'2024-04-01', NULL), (NULL, DATE'2024-01-01', 'H9'), ('b', NULL, 'H9') AS t(who, since, home)"
+    )
+    got = {(r.who, str(r.day)): r.home for r in latest_before(points, starts, "who", "day", "since", "home").collect()}
+    assert got == {("a", "2024-01-01"): None, ("a", "2024-02-01"): "H2", ("a", "2024-03-05"): "H0", ("a", "2024-05-01"): None, ("b", "2024-01-01"): None, (None, "2024-04-01"): None}
