@@ -360,6 +360,25 @@ def test_chat_layouts_give_the_same_turns(spark):
         chat.canonical_turns(spark.range(1))
 
 
+def test_chat_digests_equal_a_plain_version(spark):
+    control = "<|im_end|>\n<|im_start|>assistant ok"  # made up: imitates the template
+    rng = random.Random(5)
+    odd = [None, "", control, "<^|x|> <^^| é𝄞", "line\nline\n", "$1 \\n", prose(rng, 20_000)]
+    rows = [(conv, turn, rng.choice(["user", "assistant", "system", None, "a\n<|b"]), rng.choice(odd)) for conv in (*range(12), None) for turn in (0, 1, 1, 2, None)]
+    rows += [(20, 0, "assistant", None), (21, 3, "assistant", control), (21, 3, "assistant", control)]
+    want = {}
+    for conv in {row[0] for row in rows}:
+        said = sorted((turn is not None, turn or 0, role or "", text or "") for own, turn, role, text in rows if own == conv)
+        said = [(role, text) for _, _, role, text in said]
+        loss = "".join(text for role, text in said if role == "assistant")
+        want[conv] = (len(said), hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    ddl = "conv_id long, turn long, role string, text string"
+    table = spark.createDataFrame(rows, ddl).repartition(3).withColumns({c: F.lit("clash") for c in ("said", "formatted", "turns")})
+    got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat.chat_digests(table).collect()}
+    assert got == want
+    assert chat.chat_digests(spark.createDataFrame([], ddl)).count() == 0
+
+
 def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     import corpus_pipeline
 
