@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from audra.functions.columns import utc_timestamp
 from audra.operators.dedup import dedup_latest
+from audra.session import run_folder
 from audra.sources import cdc
+from audra.sources.bronze import QUARANTINE, BronzeStore
 from audra.sources.storage import VersionedTable
 from audra.sources.tables import SOURCE_COLUMNS, read_table
 
@@ -67,13 +69,6 @@ def merge_current_state(bronze_payment: DataFrame, messages: DataFrame) -> DataF
     return best.select("id", *[F.col(f"_b.{c}").alias(c) for c in PAYMENT_VALUES])
 
 
-def quarantine_unparsable(messages: DataFrame, target: str, run_id: str) -> DataFrame:
-    """Write unreadable messages to their own table under ``run_id`` and return them."""
-    bad = cdc.unparsable(messages).withColumn("run_id", F.lit(run_id))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(target)
-    return bad.drop("run_id")
-
-
 def high_water_mark(bronze: DataFrame, cursor: str, channel: str, before: dt.datetime) -> DataFrame:
     """One row: the greatest ``cursor`` loaded by ``channel`` before ``before``."""
     loaded = bronze.where((F.col("_source_system") == F.lit(channel)) & (F.col("_ingested_at") < utc_timestamp(before)))
@@ -156,8 +151,11 @@ def change_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsable_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change messages whose value is not one complete JSON object, kept apart for inspection."""
-    return cdc.unparsable(read_table(spark, data_dir, "cdc_messages"))
+    """Change messages whose value is not one complete JSON object, as the quarantine of this run keeps them beside their count."""
+    root = run_folder(spark, "unparsable_change_messages")
+    store = BronzeStore(spark, root)
+    store.quarantine(cdc.unparsable(read_table(spark, data_dir, "cdc_messages")), root.rsplit("/", 1)[1])
+    return store.read(QUARANTINE).select("topic", "partition", "offset", "timestamp", "value")
 
 
 def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from audra.sources import cdc
 from audra.sources.storage import VersionedTable
 from audra.sources.tables import BRONZE_TABLES, bronze_ddl, read_table
 
@@ -45,6 +47,13 @@ class BronzeStore:
         for name in BRONZE_TABLES:
             self.append(name, read_table(self.spark, data_dir, name), load_id)
 
+    def quarantine(self, unreadable: DataFrame, load_id: str) -> None:
+        """Keep change messages that cannot be read, and how many this load had; a retry replaces both."""
+        kept = unreadable.select("topic", "partition", "offset", "timestamp", "value", cdc.person_in_text().alias("numero_individu"), F.lit(load_id).alias("_batch_id"))
+        self.append(QUARANTINE, kept, load_id)
+        stored = self.read(QUARANTINE).where(F.col("_batch_id") == load_id)
+        self.append(QUARANTINE_COUNTS, stored.agg(F.count(F.lit(1)).alias("unparsable")).select(F.lit(load_id).alias("_batch_id"), "unparsable"), load_id)
+
     def read(self, name: str) -> DataFrame:
         """All loads of a table; no rows where nothing was loaded yet."""
         rows = self.table(name).read(f"{DDL[name]}, load string")

@@ -26,7 +26,7 @@ from audra.operators.privacy import normalised_key
 from audra.plans.ingest import PAYMENT_COLUMNS, PAYMENT_VALUES, payment_versions
 from audra.sources import cdc
 from audra.session import run_folder
-from audra.sources.bronze import POSITION, QUARANTINE, QUARANTINE_COUNTS, BronzeStore
+from audra.sources.bronze import POSITION, BronzeStore
 from audra.sources.storage import BucketedTable, VersionedTable, buckets_for
 from audra.sources.tables import BRONZE_TABLES, SOURCE_COLUMNS, TRACE_COLUMNS, read_table
 
@@ -105,10 +105,7 @@ def stream_to_bronze(
         try:
             for table in BRONZE_TABLES:
                 store.append(table, bronze_batch(parsed, table, batch_id), batch_id)
-            bad = parsed.where(F.col("value").isNotNull() & F.col("_json").isNull())
-            bad = bad.select("topic", "partition", "offset", "timestamp", "value", cdc.person_in_text().alias("numero_individu"), F.lit(batch_id).alias("_batch_id"))
-            store.append(QUARANTINE, bad, batch_id)
-            store.append(QUARANTINE_COUNTS, bad.agg(F.count(F.lit(1)).alias("unparsable")).select(F.lit(batch_id).alias("_batch_id"), "unparsable"), batch_id)
+            store.quarantine(parsed.where(F.col("value").isNotNull() & F.col("_json").isNull()), batch_id)
         finally:
             parsed.unpersist()
 

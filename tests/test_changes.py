@@ -7,11 +7,13 @@ tombstone, truncated JSON and a heartbeat.
 import base64
 import datetime as dt
 import json
+import tempfile
 from decimal import Decimal
 
 import pytest
 
 from audra.sources import cdc
+from audra.sources.bronze import QUARANTINE, QUARANTINE_COUNTS, BronzeStore
 from audra.plans.ingest import merge_current_state
 
 TOPIC = "cdc.src.prestation"
@@ -60,6 +62,15 @@ def test_unparsable_are_kept_apart(spark):
     assert bad == [4, 5]
 
 
+def test_quarantine_counts_each_load_once(spark):
+    store = BronzeStore(spark, tempfile.mkdtemp(prefix="run-"))
+    unreadable = cdc.unparsable(messages(spark))
+    for load, rows in (("one", unreadable), ("one", unreadable), ("two", unreadable.limit(1)), ("none", unreadable.limit(0))):
+        store.quarantine(rows, load)
+    assert store.read(QUARANTINE).count() == 3
+    assert {tuple(r) for r in store.read(QUARANTINE_COUNTS).collect()} == {("one", 2), ("two", 1), ("none", 0)}
+
+
 def test_merge_latest_message_wins_and_deletes_never_remove(spark):
     bronze = spark.createDataFrame(
         [("P-1", "IND-1", "LOYER", Decimal("1.00"), None, None, None, dt.datetime(2026, 7, 1), "postgres_src", "b1"),
