@@ -112,6 +112,25 @@ def overlapping_periods(df: DataFrame, key: str, start: str, end: str) -> DataFr
     return a.join(b, (F.col(key) == F.col("_k")) & overlap).drop("_k")
 
 
+def count_overlapping(df: DataFrame, key: str, start: str, end: str, out: str) -> DataFrame:
+    """One row: the number of pairs that :func:`overlapping_periods` would return, counted without making them.
+
+    Each start meets the periods of its key that began on an earlier day and have not
+    ended before it; running sums over the key's days tell how many these are.
+    """
+    lasting = F.coalesce(F.col(start) <= F.col(end), F.lit(False)).cast("long")
+    zero = F.lit(0).cast("long")
+    marks = F.array(
+        F.struct(F.col(start).alias("_day"), F.lit(1).cast("long").alias("_starts"), lasting.alias("_begun"), zero.alias("_ended")),
+        F.struct(F.col(end).alias("_day"), zero.alias("_starts"), zero.alias("_begun"), lasting.alias("_ended")),
+    )
+    days = df.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(key, F.inline(marks)).where(F.col("_day").isNotNull())
+    days = days.groupBy(key, "_day").agg(*(F.sum(c).alias(c) for c in ("_starts", "_begun", "_ended")))
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    open_periods = F.sum(F.col("_begun") - F.col("_ended")).over(before)
+    return days.select((F.col("_starts") * open_periods).alias("_pairs")).agg(F.coalesce(F.sum("_pairs"), zero).alias(out))
+
+
 def overlap_counts(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Add how many other periods of the same keys each period overlaps, and where its chain of overlaps begins.
 

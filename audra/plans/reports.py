@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions.columns import exact_sum, first_of_month
 from audra.operators.aggregate import largest_groups, next_point, repeated_in_month
-from audra.operators.temporal import attach_profile, distinct_points, latest_before, overlapping_periods
+from audra.operators.temporal import attach_profile, count_overlapping, distinct_points, latest_before
 from audra.plans.gold import Gold, build_household_rent, build_monthly_mart, keys_only, rent_payments
 from audra.plans.silver import Silver, stage_memberships, stage_payments
 from audra.sources.tables import read_table
@@ -246,7 +246,7 @@ def dashboard(silver: Silver, gold: Gold, contract: Contract = DEFAULT_CONTRACT)
             true("is_migrant_sans_permis").alias("RG_27"),
         ),
         gold.monthly.agg(true("is_plafond_mensuel_depasse").alias("RG_19")),
-        overlapping_periods(silver.permits, "numero_individu", "date_debut", "date_fin_normalisee").agg(F.count(F.lit(1)).alias("RG_29")),
+        count_overlapping(silver.permits, "numero_individu", "date_debut", "date_fin_normalisee", "RG_29"),
     ]
     labels = dict(DASHBOARD_RULES)
     rows = None

@@ -1,6 +1,7 @@
 """Operators on small rows built here: deduplication, overlaps, volume anomalies, reconciliation."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from audra.operators import checks as K
 from audra.operators.dedup import dedup_latest
-from audra.operators.temporal import latest_before, overlapping_periods
+from audra.operators.temporal import count_overlapping, latest_before, overlapping_periods
 
 
 def test_dedup_total_order_nulls_lowest(spark):
@@ -223,3 +224,14 @@ def test_latest_before(spark):
     )
     got = {(r.who, str(r.day)): r.home for r in latest_before(points, starts, "who", "day", "since", "home").collect()}
     assert got == {("a", "2024-01-01"): None, ("a", "2024-02-01"): "H2", ("a", "2024-03-05"): "H0", ("a", "2024-05-01"): None, ("b", "2024-01-01"): None, (None, "2024-04-01"): None}
+
+
+def test_overlaps_are_counted_as_their_pairs(spark):
+    rng = random.Random(3)
+    day = lambda: rng.choice([None, *(dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(12))])
+    rows = [(rng.choice(["a", "b", "c", None]), day(), day()) for _ in range(200)]  # reversed and open periods included
+    periods = spark.createDataFrame(rows, "who string, since date, until date")
+    pairs = overlapping_periods(periods, "who", "since", "until").count()
+    assert pairs > 1000
+    assert count_overlapping(periods, "who", "since", "until", "n").first().n == pairs
+    assert count_overlapping(periods.limit(0), "who", "since", "until", "n").first().n == 0
