@@ -22,6 +22,8 @@ from audra.sources.tables import SOURCE_COLUMNS, read_table
 
 PAYMENT_COLUMNS = SOURCE_COLUMNS["bronze_payment"]
 PAYMENT_VALUES = PAYMENT_COLUMNS[1:]
+# Fields of a version's rank that come before its values.
+RANK_PLACE = ("channel", "at", "batch", "partition", "offset")
 
 
 def payment_versions(bronze_payment: DataFrame, messages: DataFrame) -> DataFrame:
@@ -62,11 +64,21 @@ def merge_current_state(bronze_payment: DataFrame, messages: DataFrame) -> DataF
     """One row per non-NULL payment id: the seven source columns of its highest-ranked version.
 
     Deletes, tombstones and unreadable messages carry no row image and never
-    remove a key.  A single struct-max aggregation, combined map-side.
+    remove a key.
     """
-    versions = payment_versions(bronze_payment, messages).where(F.col("id").isNotNull())
-    best = versions.groupBy("id").agg(F.max(F.struct("_rank", *[F.col(c) for c in PAYMENT_VALUES])).alias("_b"))
-    return best.select("id", *[F.col(f"_b.{c}").alias(c) for c in PAYMENT_VALUES])
+    return newest_versions(payment_versions(bronze_payment, messages)).select(*PAYMENT_COLUMNS)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The highest-ranked of :func:`payment_versions` per non-NULL id, with the fields of its rank that are not values.
+
+    Each value is held once, at its place in the rank.  Versions are dealt by id before
+    they are compared, so a task sorts its share of the ids and not a whole input split.
+    """
+    place = [F.col(f"_rank.{c}").alias(c) for c in RANK_PLACE]
+    ranked = F.struct(*place, *PAYMENT_VALUES, F.col("_rank.v_source").alias("v_source"))
+    dealt = versions.where(F.col("id").isNotNull()).select("id", ranked.alias("_version")).repartition("id")
+    return dealt.groupBy("id").agg(F.max("_version").alias("_version")).select("id", "_version.*")
 
 
 def high_water_mark(bronze: DataFrame, cursor: str, channel: str, before: dt.datetime) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from audra.contract import DEFAULT_CONTRACT, Contract
 from audra.functions import columns as C
 from audra.operators.privacy import normalised_key
-from audra.plans.ingest import PAYMENT_COLUMNS, PAYMENT_VALUES, payment_versions
+from audra.plans.ingest import PAYMENT_COLUMNS, PAYMENT_VALUES, RANK_PLACE, newest_versions, payment_versions
 from audra.sources import cdc
 from audra.session import run_folder
 from audra.sources.bronze import POSITION, BronzeStore
@@ -218,9 +218,8 @@ STATE_RANK = "_rank"
 def initial_state(bronze_payment: DataFrame) -> DataFrame:
     """Latest bronze version per payment id, with a rank below every change message."""
     versions = payment_versions(bronze_payment, bronze_payment.sparkSession.createDataFrame([], cdc.MESSAGE_SCHEMA))
-    versions = versions.where(F.col("id").isNotNull())
-    best = versions.groupBy("id").agg(F.max(F.struct(STATE_RANK, *[F.col(c) for c in PAYMENT_VALUES])).alias("_b"))
-    return best.select("id", *[F.col(f"_b.{c}").alias(c) for c in PAYMENT_VALUES], F.col(f"_b.{STATE_RANK}").alias(STATE_RANK))
+    values = [F.col(c).alias(f"v_{c}") for c in PAYMENT_VALUES]
+    return newest_versions(versions).select(*PAYMENT_COLUMNS, F.struct(*RANK_PLACE, *values, "v_source").alias(STATE_RANK))
 
 
 def upsert_current_state(stream: DataFrame, state: BucketedTable, checkpoint: str, available_now: bool = False):

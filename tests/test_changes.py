@@ -15,6 +15,7 @@ import pytest
 from audra.sources import cdc
 from audra.sources.bronze import QUARANTINE, QUARANTINE_COUNTS, BronzeStore
 from audra.plans.ingest import merge_current_state
+from audra.sources.tables import bronze_ddl
 
 TOPIC = "cdc.src.prestation"
 
@@ -82,6 +83,18 @@ def test_merge_latest_message_wins_and_deletes_never_remove(spark):
     assert got == {"P-1": Decimal("1.00"), "P-2": Decimal("-50.00"), "P-9": Decimal("2.00")}
 
 
+def test_merge_compares_versions_only_after_they_are_dealt_by_id(spark):
+    row = ("LOYER", Decimal("1.00"), None, None, None, dt.datetime(2026, 7, 1), "postgres_src", "b1")
+    # One id twice with equal stamps: the greater person key wins.
+    bronze = spark.createDataFrame([("P-8", "IND-1", *row), ("P-8", "IND-2", *row), (None, "IND-3", *row)], bronze_ddl("bronze_payment"))
+    merged = merge_current_state(bronze, messages(spark))
+    assert {r["id"]: r["numero_individu"] for r in merged.collect()}["P-8"] == "IND-2"
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    before_exchange = plan[plan.index("Exchange hashpartitioning(id") :]
+    assert "Aggregate" not in before_exchange and "Sort" not in before_exchange
+    assert "Aggregate" in plan
+
+
 def test_only_complete_objects_are_read_and_oversized_amounts_are_null(spark):
     from audra.sources import cdc
 
