@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -98,8 +99,21 @@ def daily_rate(amount: ColumnOrName, start: ColumnOrName, end: ColumnOrName) ->
 
     Rounded half away from zero to two places, as DECIMAL(12,2).
     """
-    days = F.greatest(F.datediff(_col(end), _col(start)) + F.lit(1), F.lit(1))
-    return F.round(_col(amount) / days.cast("decimal(10,0)"), 2).cast("decimal(12,2)")
+    days = F.greatest(F.datediff(_col(end), _col(start)) + F.lit(1), F.lit(1)).cast("long")
+    cents = unscaled(amount)
+    # Whole cents, rounded by adding half a day's share before the integer division.
+    rounded = F.call_function("div", F.abs(cents) * 2 + days, days * 2)
+    return rescaled(F.when(cents < 0, -rounded).otherwise(rounded), precision=12)
+
+
+def unscaled(c: ColumnOrName, scale: int = 2) -> Column:
+    """A DECIMAL(p, ``scale``) column as whole units of its last place (cents for scale 2)."""
+    return (_col(c) * F.lit(10**scale)).cast("long")
+
+
+def rescaled(units: Column, scale: int = 2, precision: int = 22) -> Column:
+    """The DECIMAL(``precision``, ``scale``) of a number of units of the last place; a product, as decimal divisions are slow."""
+    return (units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
 
 
 def exact_sum(c: ColumnOrName, scale: int = 2, precision: int = 22) -> Column:
@@ -110,8 +124,7 @@ def exact_sum(c: ColumnOrName, scale: int = 2, precision: int = 22) -> Column:
     are ignored and an all-NULL group gives NULL.  An overflow of the 64-bit
     sum raises under ANSI mode instead of wrapping.
     """
-    unscaled = (_col(c) * F.lit(10**scale)).cast("long")
-    return (F.sum(unscaled).cast(f"decimal({precision},0)") / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
+    return rescaled(F.sum(unscaled(c, scale)), scale, precision)
 
 
 def first_of_month(d: ColumnOrName) -> Column:

@@ -74,3 +74,10 @@ def test_age_band_birthdays(spark):
     rows = [(dt.date(2000, 5, 10), dt.date(2018, 5, 9)), (dt.date(2000, 5, 10), dt.date(2018, 5, 10)), (dt.date(2000, 5, 10), dt.date(2026, 5, 9)),
             (dt.date(2000, 5, 10), dt.date(2026, 5, 10)), (dt.date(1960, 5, 10), dt.date(2025, 5, 9)), (dt.date(1960, 5, 10), dt.date(2025, 5, 10))]
     assert one(spark, "b date, a date", rows, X.age_in_years("b", F.col("a"))) == [17, 18, 25, 26, 64, 65]
+
+
+def test_amounts_are_rescaled_without_decimal_division(spark):
+    df = spark.createDataFrame([("a", Decimal("-9999999999.99")), ("a", Decimal("0.01")), ("b", None)], "k string, a decimal(12,2)")
+    sums = df.groupBy("k").agg(X.exact_sum("a").alias("s"))
+    assert {r["k"]: r["s"] for r in sums.collect()} == {"a": Decimal("-9999999999.98"), "b": None}
+    assert " / " not in sums._jdf.queryExecution().optimizedPlan().toString()
