@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from audra.llm import chat, exact, jaccard, lines, mixing, packing, pii, quality, suffix_tree, token_files
-from audra.llm.tokens import encoder, tokenizer_path
+from audra.llm.tokens import Encoder, KnownChunks, encoder, tokenizer_path
 from audra.llm.words import Texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -213,6 +214,29 @@ def test_words_get_the_ids_of_whole_texts():
     assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_known_words_take_little_memory():
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    own = Encoder(tokenizer_path(None))
+    tracemalloc.start()
+    for k in range(0, 850_000, 50_000):
+        number = np.arange(k, k + 50_000)[:, None] // 26 ** np.arange(5) % 26
+        data = np.hstack([np.full((50_000, 1), ord(" "), np.uint8), letters[number]]).ravel()
+        own.encode(Texts(data, np.array([0, len(data)])))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 70e6
+
+
+def test_words_that_share_a_place_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(KnownChunks, "PLACE_BITS", 3)
+    rng = random.Random(5)
+    own, whole = Encoder(tokenizer_path(None)), Tokenizer.from_file(tokenizer_path(None))
+    for _ in range(20):
+        text = " ".join([prose(rng, 30), "a" * rng.randrange(20, 27), "0" * rng.randrange(1, 30), "\0" * rng.randrange(1, 4)])
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert own.encode(Texts(data, np.array([0, len(data)])))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, docs, encoded, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "ids"))
     got = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
