@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audra.llm.words import Texts, hash_runs, hash_spans, slices, split_words
+from audra.llm.words import Texts, hash_runs, hash_spans, in_bitmap, make_bitmap, slices, split_words
 from audra.session import cut_lineage
 from audra.sources.tables import read_table
 
@@ -39,6 +39,8 @@ ROUNDS = 2
 # Counters of the frequency sketch, which orders shingles; its size does not depend on the corpus.
 SKETCH_BITS = 22
 SKETCH_PARTS = 64
+# Leading bits of a document's hash that number its bit among those whose texts are needed.
+WANTED_BITS = 24
 # Documents verified in one go against one copy of a central document.
 MEMBERS = 500
 
@@ -206,7 +208,8 @@ def find_links(sent: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     lists = cut_lineage(met.groupBy("doc").agg(F.collect_list("key").alias("keys"), F.max("n").alias("n"), F.max("shared").alias("shared")))
     used = met.filter("rank > spare").select("key", "doc", "n", F.count("*").over(Window.partitionBy("doc")).alias("hits"))
     used = cut_lineage(met_by_like_size(used).drop("times"))
-    held = cut_lineage(texts.join(used.select("doc").distinct(), "doc", "left_semi"))
+    wanted = used.select("doc").distinct()
+    held = cut_lineage(likely_among(texts, wanted).join(wanted, "doc", "left_semi"))
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Of ``pairs`` (center, doc), those of like size that share as many prefix shingles as they must."""
@@ -236,6 +239,19 @@ def find_links(sent: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return links
 
 
+def likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``texts`` whose doc ``wanted`` has, and few others.
+
+    Told by a bitmap of fixed size where the texts are read, so that a join need not send those that it drops.
+    """
+    bitmap = make_bitmap(wanted.select(F.xxhash64("doc").alias("key")), WANTED_BITS)
+
+    def is_likely(keys: pa.Array) -> pa.Array:
+        return pa.array(in_bitmap(bitmap, keys.to_numpy().view(np.uint64)))
+
+    return texts.filter(F.arrow_udf(is_likely, "boolean")(F.xxhash64("doc")))
+
+
 def met_apart(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (center, doc) of ``texts`` (doc, component, text) from different components that may be similar.
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audra.llm.words import Texts, hash_spans, mix, slices, split_words
+from audra.llm.words import Texts, hash_spans, in_bitmap, make_bitmap, mix, slices, split_words
 from audra.session import cut_lineage
 from audra.sources.tables import read_table
 
@@ -71,11 +71,6 @@ def join_runs(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         return mix(contexts * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
 def longer_runs(hashes: np.ndarray, offsets: np.ndarray, bitmaps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of two words, three words and so on: where they begin, hash, context and last word.
 
@@ -112,10 +107,10 @@ def learn(docs: DataFrame) -> tuple[Tree, DataFrame]:
     no_gain = F.lit(0.0).alias("gain")
     weights = [level.select("key", F.col("n").alias("seen"), F.col("n").alias("times"), F.col("score").alias("base"), no_gain)]
     none = F.lit(None).cast("long")
-    bitmaps = [_bitmap(level.filter(F.col("n") >= LEAST))]
+    bitmaps = [make_bitmap(level.filter(F.col("n") >= LEAST), BITMAP_BITS)]
     for _ in range(DEPTH):
         found = cut_lineage(_transitions(docs, level, bitmaps))
-        bitmaps.append(_bitmap(found))
+        bitmaps.append(make_bitmap(found, BITMAP_BITS))
         states = cut_lineage(_diverging(found))
         own = F.log10((F.col("n") + PRIOR * F.pow(F.lit(10.0), "shorter")) / (F.col("size") + PRIOR))
         level = found.join(states.select(F.col("context").alias("state"), "rest"), F.col("context") == F.col("state"), "left")
@@ -146,16 +141,6 @@ def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]], name: str) -> Iterat
     yield send()
 
 
-def _bitmap(runs: DataFrame) -> np.ndarray:
-    """One bit for each value of the leading bits of a hash, set where ``runs`` has such a key."""
-    bit = F.shiftrightunsigned("key", 64 - BITMAP_BITS) + 1
-    parts = runs.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    out = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():
-        out[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
 def _transitions(docs: DataFrame, shorter: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
     """Words that follow a context LEAST times or more, for contexts one word longer than those of ``shorter``.
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = b" \t\n\v\f\r"
@@ -136,3 +136,19 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
         for k in range(length):
             out = mix(out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n])
     return out
+
+
+def make_bitmap(rows: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each value of the leading ``bits`` bits of a 64-bit hash, set where ``rows`` (key) has such a hash."""
+    bit = F.shiftrightunsigned("key", 64 - bits) + 1
+    parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    for part, found in parts.toLocalIterator():
+        out[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, np.uint8)
+    return out
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each hash's bit, which may be another hash's too."""
+    bit = keys >> np.uint64(65 - (8 * len(bitmap)).bit_length())
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0

@@ -113,6 +113,13 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert len(set(component.values())) < len(component) - 3
 
 
+def test_few_texts_without_a_match_are_sent(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("doc"), F.lit(b"text").alias("text"))
+    got = {r.doc for r in jaccard.likely_among(texts, texts.filter("doc % 100 = 7").select("doc")).collect()}
+    assert got >= set(range(7, 20_000, 100))
+    assert len(got) < 220
+
+
 def test_a_group_of_near_copies_is_linked_without_all_pairs(spark, monkeypatch):
     # Made up for the test: copies of one text with up to six words changed, some of them alike.
     rng = random.Random(8)
