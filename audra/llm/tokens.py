@@ -2,7 +2,7 @@
 
 A tokenizer's pre-tokenisation always starts a new piece where white space
 follows a solid character, so a text's ids are the ids of its (white space,
-word) chunks end to end.  Each distinct chunk is encoded once per worker; texts
+word) chunks end to end.  Workers keep the ids of chunks they have met; texts
 holding white space outside ASCII are encoded in one piece.
 """
 
